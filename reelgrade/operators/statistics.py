@@ -20,7 +20,7 @@ def estimate_distinct(rows: DataFrame, fields: Mapping[str, str]) -> DataFrame:
     Null and empty values are left out. One scan fills a sketch per field and partition; the
     sketches are merged in two steps, so that no task receives all of them.
     """
-    lists = ", ".join(f"struct('{name}', {values})" for name, values in fields.items())
+    lists = ", ".join(f"struct('{name}', {items} AS items)" for name, items in fields.items())
     values = (
         rows.selectExpr(f"inline(array({lists})) AS (field, items)")
         .selectExpr("field", "explode(items) AS value")

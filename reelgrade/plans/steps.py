@@ -70,7 +70,7 @@ def second_lead_genders(spark: SparkSession, locations: Locations) -> DataFrame:
     return parse_credits(spark, locations).select("movie_id", "second_cast_gender")
 
 
-def company_names(spark: SparkSession, locations: Locations) -> DataFrame:
+def company_name_lists(spark: SparkSession, locations: Locations) -> DataFrame:
     """Show each movie's production companies as JSON and as joined names."""
     movies = read_table(spark, locations, "movies")
     return movies.selectExpr("id", "production_companies", f"{COMPANY_NAMES} AS company_names")

@@ -16,17 +16,38 @@ or a mapping from table name to a file or folder."""
 _CSV_SUFFIXES = (".csv", ".csv.gz", ".csv.bz2")
 
 
+class SourceError(ValueError):
+    """A source table cannot be found, or lacks a column."""
+
+
+def tables_in(spark: SparkSession, folder: str | PathLike) -> dict[str, str]:
+    """The locations of those source tables that a folder holds."""
+    return {table: path for table in SCHEMAS if (path := _find(spark, folder, table))}
+
+
 def locate(spark: SparkSession, locations: Locations, table: str) -> str:
     """The file or folder that holds a table."""
-    if isinstance(locations, Mapping):
-        if table not in locations:
-            raise FileNotFoundError(f"no location was given for the {table} table")
-        return str(locations[table]).rstrip("/")
-    for suffix in (".parquet", *_CSV_SUFFIXES, ""):
-        path = f"{str(locations).rstrip('/')}/{table}{suffix}"
-        if any_path_matches(spark, path):
-            return path
-    raise FileNotFoundError(f"{locations} holds neither {table}.parquet nor {table}.csv")
+    path = locations.get(table) if isinstance(locations, Mapping) else _find(spark, locations, table)
+    if path is None:
+        raise SourceError(f"found no {table} table in {locations}")
+    return str(path).rstrip("/")
+
+
+def check_columns(spark: SparkSession, locations: Locations, table: str) -> None:
+    """Fail unless a table has all its declared columns.
+
+    Parquet is read with the declared schema, which takes no job but fills a missing column with
+    nulls. Run this check on a delivery whose layout may have changed.
+    """
+    path = locate(spark, locations, table)
+    if not any_path_matches(spark, path):
+        raise SourceError(f"found no {table} table at {path}")
+    if _holds_csv(spark, path):
+        found = read_csv(spark, path).withColumnsRenamed(CSV_ALIASES).columns
+    else:
+        found = spark.read.parquet(path).columns
+    if missing := [name for name in SCHEMAS[table].names if name not in found]:
+        raise SourceError(f"{path} lacks the columns {', '.join(missing)}")
 
 
 def read_table(spark: SparkSession, locations: Locations, table: str) -> DataFrame:
@@ -54,6 +75,12 @@ def stream_table(
     return reader.schema(SCHEMAS[table]).parquet(pattern)
 
 
+def _find(spark: SparkSession, folder: str | PathLike, table: str) -> str | None:
+    stem = f"{str(folder).rstrip('/')}/{table}"
+    candidates = (stem + suffix for suffix in (".parquet", *_CSV_SUFFIXES, ""))
+    return next((path for path in candidates if any_path_matches(spark, path)), None)
+
+
 def _holds_csv(spark: SparkSession, path: str) -> bool:
     if path.endswith(".parquet"):
         return False
