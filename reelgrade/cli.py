@@ -45,7 +45,8 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 def _session() -> SparkSession:
     """The launcher's session. Unless it says otherwise, stream state goes to disk, not the heap."""
-    spark = SparkSession.builder.appName("reelgrade").config("spark.ui.enabled", False).getOrCreate()
+    builder = SparkSession.builder.appName("reelgrade").config("spark.ui.enabled", False)
+    spark = builder.getOrCreate()
     if spark.conf.get(_STATE_STORE_SETTING, None) is None:
         spark.conf.set(_STATE_STORE_SETTING, _ROCKSDB_STATE)
     return spark

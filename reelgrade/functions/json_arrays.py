@@ -33,7 +33,7 @@ def json_names(cell: str) -> str:
 
 
 def json_genders(cell: str) -> str:
-    """The integer ``gender`` code of every record in order, with null for a record that has none."""
+    """The integer ``gender`` of every record in order, with null for a record that has none."""
     return f"{json_records(cell, 'gender:int')}.gender"
 
 

@@ -13,12 +13,12 @@ BAND_START = 81_000_000
 BAND_WIDTH = 200_000_000
 BAND_COUNT = 10
 
-_LOWEST_BIGINT = -(2**63)
+_LOWEST_BIGINT = f"{-(2**63)}L"
 
 
 def profit(revenue: str = "revenue", budget: str = "budget") -> str:
     """Revenue minus a positive budget. A loss beyond 64 bits is held at the lowest bigint."""
-    return f"greatest({revenue}, {_LOWEST_BIGINT}L + {budget}) - {budget}"
+    return f"if({revenue} < {_LOWEST_BIGINT} + {budget}, {_LOWEST_BIGINT}, {revenue} - {budget})"
 
 
 def profitable(revenue: str = "revenue", budget: str = "budget") -> str:

@@ -1,35 +1,24 @@
 """Whole numbers and date parts from text, and sums that do not overflow."""
 
 _PLAIN = r"r'^ *[+-]?\d+(?:\.\d*)? *\z'"
-_DECIMAL = r"r'^ *[+-]?(?:\d++\.?\d*|\.\d+)(?:[eE][+-]?\d+)? *\z'"
-_BIGINT_DIGITS = 19
+# An exponent above 9999 counts as overflow.
+_DECIMAL = r"r'^ *[+-]?(?:\d++\.?\d*|\.\d+)(?:[eE](?:-\d+|\+?0*\d{1,4}))? *\z'"
+_LONG_CARRY = r"r'((?:9\.?){19})[5-9]'"
 
 
 def whole_number(text: str, sql_type: str = "bigint") -> str:
     """Decimal text truncated toward zero; null for other text or overflow of ``sql_type``.
 
-    A sign, a fraction, an exponent and outer spaces are allowed. The digits are cut as text,
-    because a detour through a double loses large values and one through a decimal turns
-    7.99999999999999999999 into 8.
+    A sign, a fraction, an exponent and outer spaces are allowed. Plain numbers are simply cut at
+    the point. The others go through a decimal, guarded against its two weaknesses: extreme
+    exponents make it hang or fail, and a long run of nines would carry into the whole part.
     """
-    return (
-        f"try_cast(CASE WHEN {text} RLIKE {_PLAIN} THEN substring_index({text}, '.', 1)"
-        f" WHEN {text} RLIKE {_DECIMAL} THEN {_apply_exponent(text)} END AS {sql_type})"
-    )
-
-
-def _apply_exponent(text: str) -> str:
-    """The digits before the point, found by cutting or padding those of the mantissa.
-
-    As a lambda, this rare case stays out of the generated code, which would otherwise grow too long
-    for the JVM to compile once a projection reads five numbers.
-    """
-    point = "length(substring_index(part[0], '.', 1)) + double(part[1])"
-    width = f"int(greatest(0, least({point}, length(part[0]) + {_BIGINT_DIGITS})))"
-    # With the '.0', a bare sign or no digit at all reads as zero.
-    digits = f"rpad(replace(part[0], '.', ''), {width}, '0') || '.0'"
-    whole = f"string(try_cast({digits} AS decimal({_BIGINT_DIGITS})))"
-    return f"transform(array(split(trim({text}) || 'e0', '[eE]')), part -> {whole})[0]"
+    decimal = f"try_cast(regexp_replace({text}, {_LONG_CARRY}, '$10') AS decimal(38, 19))"
+    return f"""CASE
+        WHEN {text} RLIKE {_PLAIN} THEN try_cast(substring_index({text}, '.', 1) AS {sql_type})
+        WHEN {text} RLIKE {_DECIMAL}
+            THEN if(abs(double({text})) < 0.5D, 0, try_cast({decimal} AS {sql_type}))
+        END"""
 
 
 def year_part(date: str) -> str:

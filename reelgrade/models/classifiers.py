@@ -60,7 +60,7 @@ class ForestModel:
         return scored.selectExpr(*vectors.columns, f"array({', '.join(shares)}) AS {name}")
 
     def importances(self) -> dict[int, float]:
-        """Each used slot's share of the decrease in impurity, averaged over the trees that split."""
+        """Each used slot's share of the decrease in impurity, averaged over trees that split."""
         splitting = [sum(tree.numNodes > 1 for tree in grove.trees) for grove in self.groves]
         if not any(splitting):
             return {}
@@ -108,7 +108,8 @@ class RandomForest:
             for grove in range(n_groves if examples.n_rows else 0)
         ]
         fits = (partial(estimator.fit, examples.rows) for estimator in estimators)
-        return ForestModel(concurrently(examples.rows.sparkSession, fits), len(examples.class_sizes))
+        groves = concurrently(examples.rows.sparkSession, fits)
+        return ForestModel(groves, len(examples.class_sizes))
 
 
 @dataclass(frozen=True)
@@ -163,7 +164,7 @@ class OneVsRestModel:
 class OneVsRest:
     """One logistic model per class, fitted side by side.
 
-    PySpark's own ``OneVsRest`` scores through row-at-a-time Python functions; this stays in the JVM.
+    PySpark's own ``OneVsRest`` scores row by row in Python; this one stays in the JVM.
     """
 
     name: ClassVar[str] = "logistic_one_vs_rest"

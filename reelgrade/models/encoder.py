@@ -30,7 +30,7 @@ class FeatureSet:
 
 
 def indicators(matches: str, n_slots: int, present: str = "1") -> str:
-    """An array with ``present`` in the slots that ``Vocabulary.look_up`` matched and 0 elsewhere."""
+    """An array with ``present`` in the slots that ``Vocabulary.look_up`` matched, else 0."""
     is_set = f"array_contains({matches}.slot, place)"
     return f"transform(array_repeat(0, {n_slots}), (zero, place) -> if({is_set}, {present}, zero))"
 
@@ -49,7 +49,7 @@ class Encoder:
 
     @classmethod
     def fit(cls, rows: DataFrame, features: FeatureSet) -> "Encoder":
-        """Learn spreads and categories for scaled, normalised vectors. Scans ``rows`` repeatedly."""
+        """Learn spreads and categories for scaled, normalised vectors, in several scans."""
         steps = [partial(fit_spreads, rows, features.numeric), *_vocabulary_fits(rows, features)]
         spreads, *vocabularies = concurrently(rows.sparkSession, steps)
         return cls(spreads, vocabularies, normalized=True)
@@ -157,7 +157,8 @@ class Encoder:
         tables = {"settings": small_table(spark, [(json.dumps(settings),)], "settings string")}
         tables.update({f"categories-{v.source.column}": v.table for v in self.vocabularies})
         concurrently(
-            spark, [partial(table.write.parquet, f"{folder}/{name}") for name, table in tables.items()]
+            spark,
+            (partial(table.write.parquet, f"{folder}/{name}") for name, table in tables.items()),
         )
 
     @classmethod

@@ -59,5 +59,5 @@ def _label(class_number: str, n_classes: int) -> Column:
 
 
 def _partitions_for(n_rows: int) -> int:
-    """Every partition sends full statistics in each pass of a fit, so few and large ones are best."""
+    """Every partition sends full statistics in each pass of a fit, so few large ones are best."""
     return max(math.isqrt(n_rows) // 100 + 1, math.ceil(n_rows / _MAX_ROWS_PER_PARTITION))

@@ -46,7 +46,8 @@ class Predictor:
     def predict(self, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
         """The kept columns, the model's ``scores`` by class and the ``predicted`` class."""
         scored = self.model.score(self.encoder.vectors(rows, keep), "scores")
-        return scored.selectExpr(*keep, "scores", f"{self.target.best_class('scores')} AS predicted")
+        predicted = self.target.best_class("scores")
+        return scored.selectExpr(*keep, "scores", f"{predicted} AS predicted")
 
 
 @dataclass(frozen=True)

@@ -1,11 +1,14 @@
 """Equi-joins in which one key may hold a large share of the rows."""
 
 from collections.abc import Collection, Mapping, Sequence
+from functools import reduce
+from itertools import chain
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelgrade.functions.literals import literal_list
+from reelgrade.functions.literals import literal, literal_list
+from reelgrade.operators.rows import named
 from reelgrade.sources.storage import SMALL_TABLE_BYTES, stored_bytes
 
 HotKeys = Mapping[int, float]
@@ -13,23 +16,42 @@ HotKeys = Mapping[int, float]
 
 # A key is hot from one row in a hundred, so a table has at most a hundred hot keys.
 MAX_HOT_KEYS = 100
+# Rows worth this many stored bytes are sampled: thousands, however large the table is.
+_SAMPLE_BYTES = 2**21
+# Salts are hashed to partitions; several for each partition even out the collisions.
+_SALTS_PER_PARTITION = 4
 
 
-def find_hot_keys(scan: DataFrame, key: str) -> HotKeys:
-    """Estimate the hot values of a key expression from a sample of a source table.
+def find_hot_keys(*keys: tuple[DataFrame, str]) -> list[HotKeys]:
+    """For each pair of a source table and a key expression, estimate the hot values from a sample.
 
-    Only the key's columns are read, and nothing at all of a small table, whose keys cannot overload
-    a task. The estimate steers the layout of a join, never its result.
+    One job reads the key columns of all large tables. A small table is not read, since its keys
+    cannot overload a task. The estimates steer the layout of a join, never its result.
     """
-    size = stored_bytes(scan)
-    if size <= SMALL_TABLE_BYTES:
+    hot = [{} for _ in keys]
+    samples = []
+    for source, (scan, key) in enumerate(keys):
+        if (size := stored_bytes(scan)) > SMALL_TABLE_BYTES:
+            fraction = min(1.0, _SAMPLE_BYTES / size)
+            fields = {"source": str(source), "key": f"xxhash64({key})", "n": literal(1 / fraction)}
+            samples.append(scan.sample(fraction, seed=0).selectExpr(*named(fields)))
+    if samples:
+        sampled = reduce(DataFrame.union, samples)
+        counts = sampled.groupBy("source", "key").agg(F.expr("sum(n) AS n"))
+        shares = counts.selectExpr("*", "n / sum(n) OVER (PARTITION BY source) AS share")
+        for row in shares.where(f"share >= 1 / {MAX_HOT_KEYS}").collect():
+            hot[row.source][row.key] = row.n
+    return hot
+
+
+def inherited_hot_keys(scan: DataFrame, key: str, join_key: str, partner: HotKeys) -> HotKeys:
+    """The values of ``key`` that turn hot once the table is joined to a partner with hot keys."""
+    if not partner:
         return {}
-    fraction = SMALL_TABLE_BYTES / size
-    sample = scan.selectExpr(f"xxhash64({key}) AS key").sample(fraction, seed=0)
-    total_and_top = sample.rollup("key").count().orderBy(F.desc("count")).take(MAX_HOT_KEYS + 1)
-    counts = dict(total_and_top)
-    total = counts.pop(None, 0)
-    return {key: count / fraction for key, count in counts.items() if count * MAX_HOT_KEYS >= total}
+    partner_rows = f"map({literal_list(chain(*partner.items()))})[xxhash64({join_key})]"
+    multiplied = scan.where(_is_among(join_key, partner)).groupBy(F.expr(f"xxhash64({key})"))
+    counts = multiplied.agg(F.expr(f"sum({partner_rows}) AS n"))
+    return dict(counts.orderBy(F.desc("n")).take(MAX_HOT_KEYS))
 
 
 def salted_join(
@@ -53,23 +75,35 @@ def salted_join(
         return left.join(right, list(on), how)
     split_left = {key for key, rows in hot_left.items() if rows >= hot_right.get(key, 0)}
     split_right = hot_right.keys() - split_left
-    salts = 4 * int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    left = _with_salt(left, on[0], salts, split=split_left, copy=split_right)
-    right = _with_salt(right, on[0], salts, split=split_right, copy=split_left)
+    in_stream = left.isStreaming or right.isStreaming
+    left = _with_salt(left, on[0], split=split_left, copy=split_right, in_stream=in_stream)
+    right = _with_salt(right, on[0], split=split_right, copy=split_left, in_stream=in_stream)
     return left.join(right, [*on, "_salt"], how).drop("_salt")
 
 
 def _with_salt(
-    rows: DataFrame, key: str, salts: int, split: Collection[int], copy: Collection[int]
+    rows: DataFrame, key: str, split: Collection[int], copy: Collection[int], in_stream: bool
 ) -> DataFrame:
-    def among(hashes: Collection[int]) -> str:
-        return f"xxhash64({key}) IN ({literal_list(sorted(hashes))})"
-
-    # The partition number separates identical rows. Unlike a random salt, it gives every row the
-    # same salt again when a lost task is rerun with its rows in another order.
-    spread = f"pmod(xxhash64(struct(*), spark_partition_id()), {salts})"
-    rows = rows.withColumn("_salt", F.expr(f"if({among(split)}, {spread}, 0)" if split else "0L"))
-    if not copy:
-        return rows
-    copies = f"explode(if({among(copy)}, sequence(0L, {salts - 1}), array(_salt)))"
-    return rows.withColumn("_salt", F.expr(copies))
+    """Deal the salts in turn to the rows of ``split`` keys, and give all of them to ``copy`` keys.
+
+    A lost task may be rerun with its rows in another order. Sorting the hot rows by content first
+    gives each the same salt again, so that none is lost or doubled. A streaming query can neither
+    sort nor count rows, so there the salt comes from a row's content and partition.
+    """
+    salts = _SALTS_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    is_split = _is_among(key, split)
+    rows = rows.selectExpr("*", f"if({is_split}, xxhash64(struct(*)), 0) AS _salt")
+    if split:
+        turn = "xxhash64(_salt, spark_partition_id())"
+        if not in_stream:
+            rows = rows.sortWithinPartitions("_salt")
+            turn = "monotonically_increasing_id() + hash(spark_partition_id())"
+        rows = rows.withColumn("_salt", F.expr(f"if({is_split}, pmod({turn}, {salts}), 0)"))
+    if copy:
+        copies = f"if({_is_among(key, copy)}, sequence(0L, {salts - 1}), array(_salt))"
+        rows = rows.withColumn("_salt", F.expr(f"explode({copies})"))
+    return rows
+
+
+def _is_among(key: str, hashes: Collection[int]) -> str:
+    return f"xxhash64({key}) IN ({literal_list(sorted(hashes))})" if hashes else "false"

@@ -31,11 +31,12 @@ def upsert(stored: DataFrame, updates: DataFrame, key: str, version: Sequence[st
     """
     was_updated = f"{version[0]} IS NOT NULL"
     winners = newest_versions(updates.unionByName(stored.where(was_updated)), key, version)
+    (hot_stored_keys,) = find_hot_keys((stored, key))
     untouched = salted_join(
         stored.where(f"NOT ({was_updated})"),
         updates.where(f"{key} != ''").select(key).distinct(),
         [key],
         "left_anti",
-        hot_left=find_hot_keys(stored, key),
+        hot_left=hot_stored_keys,
     )
     return untouched.unionByName(winners)

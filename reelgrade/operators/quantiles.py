@@ -40,7 +40,9 @@ class _Search(NamedTuple):
     position: int
 
 
-def exact_quantiles(rows: DataFrame, columns: Sequence[str], shares: Sequence[Fraction]) -> Quantiles:
+def exact_quantiles(
+    rows: DataFrame, columns: Sequence[str], shares: Sequence[Fraction]
+) -> Quantiles:
     """Each column's values at positions ``ceil(share * n)``, without interpolation."""
     return values_at(rows, columns, lambda n_rows: [math.ceil(share * n_rows) for share in shares])
 
@@ -66,9 +68,8 @@ def values_at(
     while unsettled := sorted({search for search in searches if search.low < search.high}):
         narrowed = dict(zip(unsettled, _split_buckets(rows, unsettled)))
         searches = [narrowed.get(search, search) for search in searches]
-    return Quantiles(
-        n_rows, {name: [found.low for found in searches if found.column == name] for name in columns}
-    )
+    values = {name: [found.low for found in searches if found.column == name] for name in columns}
+    return Quantiles(n_rows, values)
 
 
 def _split_buckets(rows: DataFrame, searches: Sequence[_Search]) -> list[_Search]:

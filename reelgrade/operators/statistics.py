@@ -33,7 +33,10 @@ def estimate_distinct(rows: DataFrame, fields: Mapping[str, str]) -> DataFrame:
         values.union(every_field)
         .selectExpr("*", f"spark_partition_id() % {_SKETCH_MERGERS} AS merger")
         .groupBy("field", "merger")
-        .agg(F.expr("count(value) AS n"), F.expr(f"hll_sketch_agg(value, {_SKETCH_BITS}) AS sketch"))
+        .agg(
+            F.expr("count(value) AS n"),
+            F.expr(f"hll_sketch_agg(value, {_SKETCH_BITS}) AS sketch"),
+        )
         .groupBy("field")
         .agg(
             F.expr("sum(n) AS n_values"),
@@ -76,7 +79,8 @@ def chi_squares(cells: DataFrame, n_rows: int, n_positive: int) -> DataFrame:
     every factor's cells add up to the given totals. Both statistics are null if only one value or
     one outcome occurs.
     """
-    surplus = f"CAST(n_positive AS decimal(19)) * {n_rows} - CAST(n_rows AS decimal(19)) * {n_positive}"
+    # The suffix BD makes a constant a decimal, so the products neither overflow nor lose digits.
+    surplus = f"n_positive * {n_rows}BD - n_rows * {n_positive}BD"
     outcome_pairs = float(n_positive * (n_rows - n_positive))
     statistic = f"try_divide(sum(pow({surplus}, 2) / n_rows), {literal(outcome_pairs)})"
     return (

@@ -79,7 +79,9 @@ def preparation_funnel(spark: SparkSession, locations: Locations) -> DataFrame:
         F.expr(f"count_if(complete AND {KNOWN_BUDGET}) AS budgeted_ratings"),
     )
     matches = salted_join(movies, credits_by_id, ["id"], hot_left=raw.hot_movie_ids)
-    matches = salted_join(matches, ratings_by_title, ["title"], "left", hot_left=raw.hot_movie_titles)
+    matches = salted_join(
+        matches, ratings_by_title, ["title"], "left", hot_left=raw.hot_movie_titles
+    )
     stages = [
         raw.movies.selectExpr("1", "'movies'", "count(*)"),
         raw.credits.selectExpr("2", "'credits'", "count(*)"),
@@ -101,8 +103,10 @@ def rejected_rows(spark: SparkSession, locations: Locations) -> DataFrame:
     The reasons are the names of the null columns or, if there are none, 'low_budget'.
     """
     fields = {**TRAINING.rating_fields, "movie_imdb_link": "nullif(movie_imdb_link, '')"}
-    triples = Sources.read(spark, locations).parsed(replace(TRAINING, rating_fields=fields)).joined()
-    null_names = ", ".join(f"if({name} IS NULL, '{name}', NULL)" for name in sorted(TRAINING.columns))
+    with_links = replace(TRAINING, rating_fields=fields)
+    triples = Sources.read(spark, locations).parsed(with_links).joined()
+    names = sorted(TRAINING.columns)
+    null_names = ", ".join(f"if({name} IS NULL, '{name}', NULL)" for name in names)
     return (
         triples.selectExpr("*", f"concat_ws(',', {null_names}) AS missing")
         .where(f"missing != '' OR NOT ({KNOWN_BUDGET})")
@@ -164,4 +168,5 @@ def approx_distinct_counts(spark: SparkSession, locations: Locations) -> DataFra
         "genre": split_list("genres"),
     }
     in_movies = estimate_distinct(read_table(spark, locations, "movies"), movie_fields)
-    return in_movies.union(estimate_distinct(read_table(spark, locations, "ratings"), rating_fields))
+    in_ratings = estimate_distinct(read_table(spark, locations, "ratings"), rating_fields)
+    return in_movies.union(in_ratings)

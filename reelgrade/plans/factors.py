@@ -123,11 +123,12 @@ def revenue_by_distributor(spark: SparkSession, locations: Locations) -> DataFra
         hot_rating_titles={},
     )
     top_grossing = read_table(spark, locations, "top_grossing")
+    (hot_listed_titles,) = find_hot_keys((top_grossing, "title"))
     entries = salted_join(
         listed_revenues(top_grossing).distinct(),
         keys.joined().select("title").distinct(),
         ["title"],
-        hot_left=find_hot_keys(top_grossing, "title"),
+        hot_left=hot_listed_titles,
     )
     bands = materialize(
         entries.groupBy("distributor", "band").agg(
@@ -166,7 +167,9 @@ def single_factor_accuracy(spark: SparkSession, locations: Locations) -> DataFra
     )
 
 
-def _grade_counts(spark: SparkSession, locations: Locations, factors: Mapping[str, str]) -> DataFrame:
+def _grade_counts(
+    spark: SparkSession, locations: Locations, factors: Mapping[str, str]
+) -> DataFrame:
     graded = grade_movies(read_outcomes(spark, locations), keep=GUESSING_FACTORS).rows
     return (
         graded.selectExpr(f"inline({_factor_values(factors)})", "grade")

@@ -62,7 +62,9 @@ def index_category(spark: SparkSession, locations: Locations) -> DataFrame:
 def category_vocabulary(spark: SparkSession, locations: Locations) -> DataFrame:
     """Number the genres from 0 by how often they occur, which fixes each genre's slot."""
     genres = Vocabulary.fit(prepare_training(spark, locations), GENRES).table
-    return genres.selectExpr("category AS genre", "occurrences", "n_rows", "int(slot) AS genre_index")
+    return genres.selectExpr(
+        "category AS genre", "occurrences", "n_rows", "int(slot) AS genre_index"
+    )
 
 
 def one_hot(spark: SparkSession, locations: Locations) -> DataFrame:
@@ -119,7 +121,7 @@ def scaler_quartiles(spark: SparkSession, locations: Locations) -> DataFrame:
     categories = _assembler(movies).slots(spark).where("n_rows IS NOT NULL")
     of_indicators = categories.selectExpr("slot", "feature", *indicator_quartiles("n_rows", n_rows))
     return of_numbers.union(of_indicators).selectExpr(
-        "*", "upper_quartile - lower_quartile AS spread", "upper_quartile = lower_quartile AS erased"
+        "*", "upper_quartile - lower_quartile AS spread", "spread = 0 AS erased"
     )
 
 
@@ -131,7 +133,8 @@ def approx_scaler_quartiles(spark: SparkSession, locations: Locations) -> DataFr
     return small_table(
         spark,
         [(name, n_rows, lower, upper, upper - lower) for name, (lower, upper) in quartiles.items()],
-        "feature string, n_rows bigint, lower_quartile bigint, upper_quartile bigint, spread bigint",
+        """feature string, n_rows bigint, lower_quartile bigint, upper_quartile bigint,
+           spread bigint""",
     )
 
 
@@ -144,7 +147,7 @@ def robust_scale(spark: SparkSession, locations: Locations) -> DataFrame:
 
 
 def fit_feature_matrix(movies: DataFrame) -> tuple[DataFrame, Encoder]:
-    """Grade rows that have a ``profit``, and fit the encoder that scales every one of their slots."""
+    """Grade rows that have a ``profit``, and fit the encoder that scales all of their slots."""
     graded, n_rows = grade_movies(movies, keep=["movie_id", *MOVIE_FEATURES.columns])
     encoder = Encoder.fit(graded, MOVIE_FEATURES)
     return graded, encoder.without_implied_slots().with_scaled_indicators(n_rows)

@@ -42,7 +42,8 @@ categories AS (
                || list_transform(known, lambda name: 'genres=' || name) AS names,
            *
     FROM (
-        SELECT (SELECT list(content_rating ORDER BY category_index) FROM rating_index)[:-2] AS ratings,
+        SELECT (SELECT list(content_rating ORDER BY category_index) FROM rating_index)[:-2]
+                   AS ratings,
                (SELECT list(genre ORDER BY genre_index) FROM genre_index) AS known, *
         FROM graded)
 ),
@@ -98,7 +99,9 @@ SELECT movie_id, production_companies, (SELECT count(*) FROM companies) AS n_slo
 FROM entries LEFT JOIN slot_lists USING (entry)
 """
 
-ASSEMBLE_FEATURES = f"{WITH_FEATURES} SELECT movie_id, features::DOUBLE[] AS features FROM assembled"
+ASSEMBLE_FEATURES = f"""{WITH_FEATURES}
+SELECT movie_id, features::DOUBLE[] AS features FROM assembled
+"""
 
 FEATURE_SLOTS = f"""{WITH_FEATURES}
 SELECT slot::INTEGER AS slot, feature, split_part(feature, '=', 1) AS source_column FROM (

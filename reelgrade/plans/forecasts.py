@@ -68,7 +68,9 @@ def parse_submissions(submissions: DataFrame) -> DataFrame:
     readings = {**TRAINING.movie_fields, **TRAINING.rating_fields}
     fields = {name: readings[name] for name in MOVIE_FEATURES.columns if name in readings}
     return summarize_people(submissions, keep=["submission_id", *named(fields)]).selectExpr(
-        "submission_id", *MOVIE_FEATURES.columns, f"{all_present(MOVIE_FEATURES.columns)} AS scorable"
+        "submission_id",
+        *MOVIE_FEATURES.columns,
+        f"{all_present(MOVIE_FEATURES.columns)} AS scorable",
     )
 
 
@@ -92,7 +94,7 @@ class MovieScorer:
         return cls(experiment.encoder, of_grade.model, of_profit.model)
 
     def score(self, parsed: DataFrame) -> DataFrame:
-        """Score parsed submissions, which may be a stream. Those that are not scorable get nulls."""
+        """Score parsed submissions, which may be a stream. Unscorable ones get nulls."""
         vectors = self.encoder.vectors(parsed.fillna(0), keep=["submission_id", "scorable"])
         scored = self.profit_forest.score(self.grade_forest.score(vectors, "grades"), "outcomes")
         return scored.selectExpr(
@@ -105,7 +107,8 @@ class MovieScorer:
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Write the encoder and both forests to a new folder."""
-        writes = (partial(part.save, spark, f"{folder}/{name}") for name, part in vars(self).items())
+        parts = vars(self).items()
+        writes = (partial(part.save, spark, f"{folder}/{name}") for name, part in parts)
         concurrently(spark, writes)
 
     @classmethod

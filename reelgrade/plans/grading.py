@@ -92,7 +92,8 @@ def grade_profit_ranges(spark: SparkSession, locations: Locations) -> DataFrame:
     """Find the size and the lowest and highest profit of each grade."""
 
     def outer_ranks(n_rows: int) -> set[int]:
-        return {ranks[end] for ranks in even_grade_ranks(n_rows).values() if ranks for end in (0, -1)}
+        filled = filter(None, even_grade_ranks(n_rows).values())
+        return {rank for ranks in filled for rank in (ranks[0], ranks[-1])}
 
     n_rows, profit_at = _profits_at(read_outcomes(spark, locations), outer_ranks)
     ranges = [

@@ -32,7 +32,9 @@ def with_label(graded: str) -> str:
     """
 
 
-GLOBAL_RANK = f"SELECT profit_rank, movie_id, title, budget, num_voted_users, profit FROM ({GRADED})"
+GLOBAL_RANK = f"""
+SELECT profit_rank, movie_id, title, budget, num_voted_users, profit FROM ({GRADED})
+"""
 
 TOP_PROFIT_MOVIES = f"""
 SELECT (profit_rank + 1)::INTEGER AS place, movie_id, title, release_year, revenue, budget, profit

@@ -20,7 +20,8 @@ def texts(*columns: str) -> str:
 
 
 def json_array(column: str) -> str:
-    return rf"CASE WHEN json_valid({column}) AND regexp_matches({column}, '^\s*\[') THEN {column} END"
+    is_array = rf"json_valid({column}) AND regexp_matches({column}, '^\s*\[')"
+    return f"CASE WHEN {is_array} THEN {column} END"
 
 
 def _date_part(start: int, length: int) -> str:

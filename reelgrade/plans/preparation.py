@@ -11,7 +11,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame, SparkSession
 
 from reelgrade.functions.labels import revenue_band
-from reelgrade.operators.joins import HotKeys, find_hot_keys, salted_join
+from reelgrade.operators.joins import HotKeys, find_hot_keys, inherited_hot_keys, salted_join
 from reelgrade.operators.rows import all_present, complete_rows, named, spread
 from reelgrade.plans.parsing import (
     COMPANY_NAMES,
@@ -156,15 +156,12 @@ class Sources:
     @classmethod
     def of(cls, movies: DataFrame, credits: DataFrame, ratings: DataFrame) -> "Sources":
         """Start from three raw, all-text tables."""
-        return cls(
-            movies,
-            spread(credits),
-            ratings,
-            hot_movie_ids=find_hot_keys(movies, "id"),
-            hot_movie_titles=find_hot_keys(movies, "title"),
-            hot_credit_ids=find_hot_keys(credits, "movie_id"),
-            hot_rating_titles=find_hot_keys(ratings, RATINGS_TITLE),
+        movie_ids, movie_titles, credit_ids, rating_titles = find_hot_keys(
+            (movies, "id"), (movies, "title"), (credits, "movie_id"), (ratings, RATINGS_TITLE)
         )
+        movie_titles = {**movie_titles, **inherited_hot_keys(movies, "title", "id", credit_ids)}
+        hot_keys = (movie_ids, movie_titles, credit_ids, rating_titles)
+        return cls(movies, spread(credits), ratings, *hot_keys)
 
     @classmethod
     def read(cls, spark: SparkSession, locations: Locations) -> "Sources":
@@ -244,12 +241,13 @@ def top_grossing_catalog(spark: SparkSession, locations: Locations) -> DataFrame
     """Join the top-grossing list to the catalog by title, adding distributor and revenue band."""
     sources = Sources.read(spark, locations)
     top_grossing = read_table(spark, locations, "top_grossing")
+    (hot_listed_titles,) = find_hot_keys((top_grossing, "title"))
     matches = salted_join(
         sources.prepared(TYPED_CATALOG),
         listed_revenues(top_grossing),
         ["title"],
         hot_left={**sources.hot_movie_titles, **sources.hot_rating_titles},
-        hot_right=find_hot_keys(top_grossing, "title"),
+        hot_right=hot_listed_titles,
     )
     movie_id, title, *features = TYPED_CATALOG.columns
     return matches.selectExpr(movie_id, title, "distributor", *features, "world_revenue", "band")
@@ -287,11 +285,12 @@ def _link_ratings(
     """Join movies and ratings on the title and on any field that both sides name."""
     movies = read_table(spark, locations, "movies")
     ratings = read_table(spark, locations, "ratings")
+    hot_in_movies, hot_in_ratings = find_hot_keys((movies, "title"), (ratings, RATINGS_TITLE))
     pairs = salted_join(
         movies.selectExpr(*named(movie_fields)),
         ratings.selectExpr(*named({"title": RATINGS_TITLE, **rating_fields})),
         ["title", *(name for name in rating_fields if name in movie_fields)],
-        hot_left=find_hot_keys(movies, "title"),
-        hot_right=find_hot_keys(ratings, RATINGS_TITLE),
+        hot_left=hot_in_movies,
+        hot_right=hot_in_ratings,
     )
     return pairs.selectExpr(*{**movie_fields, **rating_fields})

@@ -51,7 +51,9 @@ FIRST_LEAD_GENDERS = f"SELECT movie_id, first_cast_gender FROM ({PARSE_CREDITS})
 
 SECOND_LEAD_GENDERS = f"SELECT movie_id, second_cast_gender FROM ({PARSE_CREDITS})"
 
-COMPANY_NAME_LISTS = f"SELECT id, production_companies, {COMPANY_NAMES} AS company_names FROM movies"
+COMPANY_NAME_LISTS = f"""
+SELECT id, production_companies, {COMPANY_NAMES} AS company_names FROM movies
+"""
 
 RELEASE_YEARS = f"SELECT id, release_date, {YEAR} AS release_year FROM movies"
 

@@ -221,7 +221,9 @@ def _grade_sections(experiment: Experiment) -> dict[str, dict[str, float | None]
     held_out = experiment.held_out([forest, logistic], keep=["movie_id"])
     in_no_order = held_out.where(f"model = '{forest.name}'").orderBy(F.xxhash64("movie_id"))
     for row in in_no_order.take(_SHOWN_PREDICTIONS):
-        logger.info("held-out movie %s: grade %s, predicted %s", row.movie_id, row.actual, row.predicted)
+        logger.info(
+            "held-out movie %s: grade %s, predicted %s", row.movie_id, row.actual, row.predicted
+        )
     scores = accuracies(held_out)
     return {
         "accuracy": {model.name: scores.get(model.name) for model in (forest, logistic)},

@@ -27,8 +27,7 @@ _BEFORE_AND_AFTER = replace(
 
 def merge_updates(movies: DataFrame, updates: DataFrame) -> DataFrame:
     """Apply updates to the raw movies table, or to the result of an earlier merge."""
-    versioned = movies.unionByName(updates.limit(0), allowMissingColumns=True)
-    return upsert(versioned.select(*MOVIE_COLUMNS, *UPDATE_ORDER), updates, "id", UPDATE_ORDER)
+    return upsert(movies.to(SCHEMAS["movie_updates"]), updates, "id", UPDATE_ORDER)
 
 
 def upsert_movies(spark: SparkSession, locations: Locations, store: str | None = None) -> DataFrame:

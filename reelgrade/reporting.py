@@ -12,7 +12,7 @@ from reelgrade.sources.storage import materialize
 
 @dataclass(frozen=True)
 class Report:
-    """The schema of a result and its counts: all rows and, if it has that label, profitable ones."""
+    """A result's schema and its counts: of all rows and, if so labelled, of profitable ones."""
 
     schema: StructType
     counts: dict[str, int]

@@ -27,7 +27,8 @@ def tables_in(spark: SparkSession, folder: str | PathLike) -> dict[str, str]:
 
 def locate(spark: SparkSession, locations: Locations, table: str) -> str:
     """The file or folder that holds a table."""
-    path = locations.get(table) if isinstance(locations, Mapping) else _find(spark, locations, table)
+    is_folder = not isinstance(locations, Mapping)
+    path = _find(spark, locations, table) if is_folder else locations.get(table)
     if path is None:
         raise SourceError(f"found no {table} table in {locations}")
     return str(path).rstrip("/")

@@ -4,6 +4,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from reelgrade.operators import joins, vocabulary
 from tests import made_up
 
 
@@ -41,7 +42,7 @@ def empty_tables(tmp_path_factory) -> str:
 
 
 @pytest.fixture
-def settings(spark):
+def configure(spark):
     """Changes session settings until the test ends."""
     before = {}
 
@@ -59,11 +60,18 @@ def settings(spark):
 
 
 @pytest.fixture
-def many_partitions(settings):
+def many_partitions(configure):
     """Makes Spark plan small tables as it would large ones: no broadcasts, no merged partitions."""
-    settings(
+    configure(
         {
             "spark.sql.adaptive.coalescePartitions.enabled": "false",
             "spark.sql.autoBroadcastJoinThreshold": "-1",
         }
     )
+
+
+@pytest.fixture
+def as_if_large(many_partitions, monkeypatch):
+    """Also makes the library take its paths for large input: salted joins, joined vocabularies."""
+    monkeypatch.setattr(joins, "SMALL_TABLE_BYTES", 0)
+    monkeypatch.setattr(vocabulary, "HEAD_SIZE", 3)

@@ -143,7 +143,8 @@ def dirty_rows(n_movies: int = 150) -> dict:
 
     def rated(number):
         spellings = f"FILM {number}", f"Film {number} {NBSP}", f"{NBSP}Film", f"Film {number}"
-        return rating(number, movie_title=mostly(f"Film {number}{NBSP} ", *spellings), **rating_cells())
+        title = mostly(f"Film {number}{NBSP} ", *spellings)
+        return rating(number, movie_title=title, **rating_cells())
 
     def listed(number):
         distributor = mostly(pick.choice(["North", "North", "South", "south"]))

@@ -1,5 +1,7 @@
 """Comparing results with DuckDB, and brute-force versions of the statistics."""
 
+from importlib import import_module
+from importlib.util import find_spec
 from itertools import product
 from pathlib import Path
 
@@ -12,6 +14,12 @@ from reelgrade.sources.schemas import SCHEMAS
 _SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int"}
 
 
+def sql_of(job) -> str | None:
+    """The SQL that states a job's result, kept beside the job under its name in capitals."""
+    module = f"{job.__module__}_sql"
+    return getattr(import_module(module), job.__name__.upper(), None) if find_spec(module) else None
+
+
 def run_sql(sql: str, folder: str) -> duckdb.DuckDBPyConnection:
     """Run DuckDB SQL with the folder's tables as views."""
     database = duckdb.connect()
@@ -25,7 +33,8 @@ def run_sql(sql: str, folder: str) -> duckdb.DuckDBPyConnection:
 def assert_matches_sql(result: DataFrame, sql: str, folder: str) -> None:
     """Same column names, types and rows, in any order."""
     expected = run_sql(sql, folder)
-    assert result.dtypes == [(name, _spark_type(str(kind))) for name, kind, *_ in expected.description]
+    columns = [(name, _spark_type(str(kind))) for name, kind, *_ in expected.description]
+    assert result.dtypes == columns
     assert_same_rows(result.collect(), expected.fetchall())
 
 
@@ -46,7 +55,8 @@ def assert_same_rows(actual, expected) -> None:
 
 def _flat(row) -> list:
     """The cells of a row, with each array replaced by its length and its elements."""
-    return [item for cell in row for item in ([len(cell), *cell] if isinstance(cell, list) else [cell])]
+    parts = ([len(cell), *cell] if isinstance(cell, list) else [cell] for cell in row)
+    return [item for part in parts for item in part]
 
 
 def _sort_key(row) -> list[str]:

@@ -1,18 +1,9 @@
 """Every job whose result can be stated exactly must agree with its DuckDB SQL."""
 
-from importlib import import_module
-from importlib.util import find_spec
-
 import pytest
 
 from reelgrade.jobs import JOBS
-from tests.support import assert_matches_sql
-
-
-def sql_of(job) -> str | None:
-    module = f"{job.__module__}_sql"
-    return getattr(import_module(module), job.__name__.upper(), None) if find_spec(module) else None
-
+from tests.support import assert_matches_sql, sql_of
 
 EXACT_JOBS = [name for name, job in JOBS.items() if sql_of(job)]
 
@@ -23,7 +14,7 @@ def test_on_sample_tables(spark, sample_tables, name):
 
 
 @pytest.mark.parametrize("name", EXACT_JOBS)
-def test_on_dirty_tables_planned_as_if_large(spark, dirty_tables, many_partitions, name):
+def test_on_dirty_tables_planned_as_if_large(spark, dirty_tables, as_if_large, name):
     assert_matches_sql(JOBS[name](spark, dirty_tables), sql_of(JOBS[name]), dirty_tables)
 
 
