@@ -7,6 +7,7 @@ from functools import partial
 from typing import ClassVar, Protocol
 
 import numpy as np
+from pyspark.ml import Estimator
 from pyspark.ml.classification import (
     LogisticRegression,
     LogisticRegressionModel,
@@ -103,11 +104,12 @@ class RandomForest:
                 numTrees=len(range(grove, self.trees, n_groves)),
                 maxDepth=self.max_depth,
                 seed=seeds.getrandbits(48),
+                cacheNodeIds=True,
                 **_RAW_OUTPUT_ONLY,
             )
             for grove in range(n_groves if examples.n_rows else 0)
         ]
-        fits = (partial(estimator.fit, examples.rows) for estimator in estimators)
+        fits = (partial(_fit, estimator, examples.rows) for estimator in estimators)
         groves = concurrently(examples.rows.sparkSession, fits)
         return ForestModel(groves, len(examples.class_sizes))
 
@@ -145,7 +147,7 @@ class Logistic:
             regParam=self.l2_penalty,
             **_RAW_OUTPUT_ONLY,
         )
-        return estimator.fit(examples.one_against_rest(number))
+        return _fit(estimator, examples.one_against_rest(number))
 
 
 @dataclass(frozen=True)
@@ -178,6 +180,17 @@ class OneVsRest:
         return OneVsRestModel([models.get(number) for number in range(len(examples.class_sizes))])
 
 
+def _fit(estimator: Estimator, rows: DataFrame):
+    """Fit a Spark ML model and detach its training summary.
+
+    The summary holds the session and would travel with the model to every task. In Spark 4.1 that
+    fails as soon as anything in the session has used an ``Observation``.
+    """
+    model = estimator.fit(rows)
+    model._java_obj.setSummary(getattr(rows.sparkSession._jvm, "scala.Option").empty())
+    return model
+
+
 def _with_raw_outputs(vectors: DataFrame, models: Sequence) -> tuple[DataFrame, list[str | None]]:
     """Apply each model that is not None; also return the array columns that hold their outputs."""
     names = [None if model is None else f"_raw_{number}" for number, model in enumerate(models)]

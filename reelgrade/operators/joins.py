@@ -20,6 +20,7 @@ MAX_HOT_KEYS = 100
 _SAMPLE_BYTES = 2**21
 # Salts are hashed to partitions; several for each partition even out the collisions.
 _SALTS_PER_PARTITION = 4
+_MAX_ROWS_TO_COPY = 100_000
 
 
 def find_hot_keys(*keys: tuple[DataFrame, str]) -> list[HotKeys]:
@@ -66,21 +67,26 @@ def salted_join(
     """``left.join(right, on, how)``, with the hot values of the first key spread over all tasks.
 
     The side with more rows of a hot key is split by a salt, and the other side's rows of that key
-    are copied once per salt. Any milder skew is left to adaptive execution.
+    are copied once per salt. Milder skew, and keys with too many rows on both sides to copy, are
+    left to adaptive execution, which splits the partitions that turn out large.
     """
     hot_left, hot_right = hot_left or {}, hot_right or {}
     if how not in ("inner", "left", "left_semi", "left_anti") or (hot_right and how != "inner"):
         raise ValueError(f"copying rows would change the result of a {how} join")
-    if not hot_left and not hot_right:
+    split_left = _worth_splitting(hot_left, hot_right)
+    split_right = _worth_splitting(hot_right, hot_left) - split_left
+    if not split_left and not split_right:
         return left.join(right, list(on), how)
-    split_left = {key for key, rows in hot_left.items() if rows >= hot_right.get(key, 0)}
-    split_right = hot_right.keys() - split_left
     in_stream = left.isStreaming or right.isStreaming
     left = _with_salt(left, on[0], split=split_left, copy=split_right, in_stream=in_stream)
     right = _with_salt(right, on[0], split=split_right, copy=split_left, in_stream=in_stream)
     return left.join(right, [*on, "_salt"], how).drop("_salt")
 
 
+def _worth_splitting(hot: HotKeys, other_side: HotKeys) -> set[int]:
+    return {key for key, n in hot.items() if other_side.get(key, 0) <= min(n, _MAX_ROWS_TO_COPY)}
+
+
 def _with_salt(
     rows: DataFrame, key: str, split: Collection[int], copy: Collection[int], in_stream: bool
 ) -> DataFrame:

@@ -1,13 +1,29 @@
-"""Merging versions of keyed rows, so that the newest wins whatever order they arrive in."""
+"""Merging repeated deliveries and versions of keyed rows, whatever order they arrive in."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelgrade.operators.joins import find_hot_keys, salted_join
 
 
+def first_deliveries(stream: DataFrame, key: Sequence[str], *, many_copies: bool) -> DataFrame:
+    """Pass on one row per key of a stream in which rows with equal keys are identical.
+
+    Streaming deduplication sends all rows of a key to one task. If one row is known to come in very
+    many copies, they are thinned out where they are read, one Arrow batch at a time.
+    """
+
+    def distinct_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.schema.names).aggregate([]).to_batches()
+
+    thinned = stream.mapInArrow(distinct_rows, stream.schema) if many_copies else stream
+    return thinned.dropDuplicates(list(key))
+
+
 def newest_versions(rows: DataFrame, key: str, version: Sequence[str]) -> DataFrame:
     """The row with the greatest ``version`` for each non-empty key. The rows may be a stream.
 

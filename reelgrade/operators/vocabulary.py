@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from reelgrade.functions.literals import literal, literal_list
-from reelgrade.functions.text import blank_to_null, split_list
+from reelgrade.functions.text import split_list
 from reelgrade.operators.ordering import number_rows
 from reelgrade.operators.rows import small_table
 from reelgrade.sources.storage import materialize
@@ -32,7 +32,7 @@ class Categorical:
     def tokens(self) -> str:
         """The cell's categories as a SQL array, compared as exact text; none for an empty cell."""
         if self.separator is None:
-            return f"array_compact(array({blank_to_null(self.column)}))"
+            return f"if({self.column} != '', array({self.column}), array())"
         tokens = f"coalesce({split_list(self.column, self.separator)}, array())"
         return tokens if self.keep_empty else f"array_remove({tokens}, '')"
 
@@ -89,7 +89,7 @@ class Vocabulary:
         The rows of a stream cannot be gathered again after a join, so a stream gets the whole
         vocabulary as a constant. That is meant for scoring, where the model is as wide already.
         """
-        tokens = f"array_distinct({self.source.tokens})"
+        tokens = self.source.tokens
         if self.n_slots <= HEAD_SIZE:
             entries = self._head
         elif rows.isStreaming:
@@ -117,7 +117,7 @@ class Vocabulary:
         """Join the rare tokens to their slots and gather them again under a stored row id."""
         keyed = materialize(rows.selectExpr("*", "monotonically_increasing_id() AS _row"))
         rare_matches = (
-            keyed.selectExpr("_row", f"explode({tokens}) AS category")
+            keyed.selectExpr("_row", f"explode(array_distinct({tokens})) AS category")
             .transform(self._without_head)
             .join(self._tail, "category")
             .groupBy("_row")
@@ -137,5 +137,5 @@ def _matches_among(entries: Sequence[Row], tokens: str) -> str:
     if not entries:
         return f"CAST(array() AS {_MATCHES_TYPE})"
     slot_of = f"map({', '.join(f'{literal(category)}, {slot}L' for slot, category in entries)})"
-    matches = f"transform({tokens}, token -> struct({slot_of}[token] AS slot, token AS category))"
-    return f"filter({matches}, match -> match.slot IS NOT NULL)"
+    known = f"array_intersect(array({literal_list(name for _, name in entries)}), {tokens})"
+    return f"transform({known}, token -> struct({slot_of}[token] AS slot, token AS category))"

@@ -1,5 +1,7 @@
 """Shared storage for intermediate results, on any file system that Spark can reach."""
 
+import atexit
+import shutil
 import tempfile
 import uuid
 
@@ -21,12 +23,19 @@ def shared_folder(spark: SparkSession) -> str:
     if folder is None:
         if context.master.partition("[")[0] != "local":
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors reach")
-        folder = tempfile.mkdtemp(prefix="reelgrade-")
+        folder = _temporary_folder()
     if in_use is None:
         context.setCheckpointDir(folder)
     return folder
 
 
+def _temporary_folder() -> str:
+    """A new folder on this machine, which lasts as long as the process."""
+    own_folder = tempfile.mkdtemp(prefix="reelgrade-")
+    atexit.register(shutil.rmtree, own_folder, ignore_errors=True)
+    return own_folder
+
+
 def fresh_folder(spark: SparkSession, purpose: str) -> str:
     """A path in the shared folder that no other run uses."""
     return f"{shared_folder(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"

@@ -6,7 +6,7 @@ from os import PathLike
 from pyspark.sql import DataFrame, SparkSession
 
 from reelgrade.sources.csv_files import CSV_READ_OPTIONS, read_csv
-from reelgrade.sources.schemas import CSV_ALIASES, SCHEMAS
+from reelgrade.sources.schemas import CSV_ALIASES, OPTIONAL_COLUMNS, SCHEMAS
 from reelgrade.sources.storage import any_path_matches
 
 Locations = str | PathLike | Mapping[str, str | PathLike]
@@ -47,7 +47,7 @@ def check_columns(spark: SparkSession, locations: Locations, table: str) -> None
         found = read_csv(spark, path).withColumnsRenamed(CSV_ALIASES).columns
     else:
         found = spark.read.parquet(path).columns
-    if missing := [name for name in SCHEMAS[table].names if name not in found]:
+    if missing := sorted({*SCHEMAS[table].names} - {*found, *OPTIONAL_COLUMNS}):
         raise SourceError(f"{path} lacks the columns {', '.join(missing)}")
 
 
@@ -89,9 +89,11 @@ def _holds_csv(spark: SparkSession, path: str) -> bool:
 
 
 def _declared_columns(text: DataFrame, table: str) -> DataFrame:
-    return text.withColumnsRenamed(CSV_ALIASES).selectExpr(
+    renamed = text.withColumnsRenamed(CSV_ALIASES)
+    return renamed.selectExpr(
         *(
             f"CAST({field.name} AS {field.dataType.simpleString()}) AS {field.name}"
             for field in SCHEMAS[table]
+            if field.name in renamed.columns
         )
     )

@@ -9,14 +9,15 @@ from pyspark.sql import functions as F
 from reelgrade.functions.labels import revenue_band
 from reelgrade.functions.numbers import total_amount
 from reelgrade.models.encoder import Encoder
-from reelgrade.operators.merging import newest_versions
+from reelgrade.operators.joins import find_hot_keys
+from reelgrade.operators.merging import first_deliveries, newest_versions
 from reelgrade.plans.features import MOVIE_FEATURES
 from reelgrade.plans.forecasts import MovieScorer, parse_submissions
 from reelgrade.plans.parsing import number_field
 from reelgrade.plans.preparation import TRAINING, Sources, prepare_training
 from reelgrade.plans.updates import UPDATE_ORDER
 from reelgrade.sources.storage import fresh_folder, materialize
-from reelgrade.sources.tables import Locations, stream_table
+from reelgrade.sources.tables import Locations, read_table, stream_table
 from reelgrade.sources.versions import Versions
 from reelgrade.streaming.store import FILES_PER_BATCH, append_all, keep_summary
 
@@ -58,8 +59,8 @@ def stream_score_new_rows(
         scorer.save(spark, version)
         models.publish(scorer.encoder.slots(spark), version)
     arriving = parse_submissions(stream_table(spark, locations, "submissions", files_per_batch))
-    first_deliveries = arriving.dropDuplicates(["submission_id"])
-    return append_all(MovieScorer.load(spark, models.latest()).score(first_deliveries), store)
+    submitted = _once_each(arriving, ["submission_id"], locations)
+    return append_all(MovieScorer.load(spark, models.latest()).score(submitted), store)
 
 
 def stream_unseen_categories(
@@ -85,7 +86,8 @@ def stream_unseen_categories(
         ).transform(known.unknown)
         for known in Encoder.fit_unscaled(prepared, MOVIE_FEATURES).vocabularies
     )
-    sightings = reduce(DataFrame.union, by_column).dropDuplicates()
+    unseen = reduce(DataFrame.union, by_column)
+    sightings = _once_each(unseen, unseen.columns, locations)
     return (
         append_all(sightings, store or fresh_folder(spark, "unseen-categories"))
         .groupBy("submitted_day", "source_column", "category")
@@ -93,6 +95,13 @@ def stream_unseen_categories(
     )
 
 
+def _once_each(of_submissions: DataFrame, key: list[str], locations: Locations) -> DataFrame:
+    """Drop repeated deliveries, after checking the files at hand for a message that floods them."""
+    at_hand = read_table(of_submissions.sparkSession, locations, "submissions")
+    (flooding,) = find_hot_keys((at_hand, "submission_id"))
+    return first_deliveries(of_submissions, key, many_copies=bool(flooding))
+
+
 def stream_revenue_bands(
     spark: SparkSession,
     locations: Locations,

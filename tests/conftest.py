@@ -1,11 +1,23 @@
 import os
+from contextlib import ExitStack
 from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
-from reelgrade.operators import joins, vocabulary
 from tests import made_up
+from tests.support import MANY_PARTITIONS, planned_as_if_large, session_settings
+
+# The tests run thousands of tiny jobs, so planning and compiling take most of their time.
+_QUICK_PLANNING = {
+    "spark.driver.extraJavaOptions": (
+        "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+    ),
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.ui.explainMode": "simple",
+}
 
 
 @pytest.fixture(scope="session")
@@ -16,6 +28,7 @@ def spark(tmp_path_factory):
         .config("spark.driver.memory", "6g")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
+        .config(map=_QUICK_PLANNING)
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
         .getOrCreate()
@@ -44,34 +57,16 @@ def empty_tables(tmp_path_factory) -> str:
 @pytest.fixture
 def configure(spark):
     """Changes session settings until the test ends."""
-    before = {}
-
-    def change(values):
-        for key, value in values.items():
-            before.setdefault(key, spark.conf.get(key, None))
-            spark.conf.set(key, value)
-
-    yield change
-    for key, value in before.items():
-        if value is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, value)
+    with ExitStack() as changes:
+        yield lambda values: changes.enter_context(session_settings(spark, values))
 
 
 @pytest.fixture
 def many_partitions(configure):
-    """Makes Spark plan small tables as it would large ones: no broadcasts, no merged partitions."""
-    configure(
-        {
-            "spark.sql.adaptive.coalescePartitions.enabled": "false",
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-        }
-    )
+    configure(MANY_PARTITIONS)
 
 
 @pytest.fixture
-def as_if_large(many_partitions, monkeypatch):
-    """Also makes the library take its paths for large input: salted joins, joined vocabularies."""
-    monkeypatch.setattr(joins, "SMALL_TABLE_BYTES", 0)
-    monkeypatch.setattr(vocabulary, "HEAD_SIZE", 3)
+def as_if_large(spark):
+    with planned_as_if_large(spark):
+        yield

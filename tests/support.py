@@ -1,5 +1,8 @@
-"""Comparing results with DuckDB, and brute-force versions of the statistics."""
+"""Running jobs in tests, and comparing their results with DuckDB or brute force."""
 
+from collections.abc import Callable, Iterable
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from importlib import import_module
 from importlib.util import find_spec
 from itertools import product
@@ -9,10 +12,47 @@ import duckdb
 import pytest
 from pyspark.sql import DataFrame
 
+from reelgrade.operators import joins, vocabulary
 from reelgrade.sources.schemas import SCHEMAS
 
 _SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int"}
 
+# Makes Spark plan small tables as it would large ones: no broadcasts, no merged partitions.
+MANY_PARTITIONS = {
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+}
+
+
+@contextmanager
+def session_settings(spark, values: dict[str, str]):
+    before = {key: spark.conf.get(key, None) for key in values}
+    for key, value in values.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
+@contextmanager
+def planned_as_if_large(spark):
+    """Also makes the library take its paths for large input: salted joins, joined vocabularies."""
+    with session_settings(spark, MANY_PARTITIONS), pytest.MonkeyPatch.context() as patch:
+        patch.setattr(joins, "SMALL_TABLE_BYTES", 0)
+        patch.setattr(vocabulary, "HEAD_SIZE", 3)
+        yield
+
+
+def run_side_by_side(run: Callable[[str], object], names: Iterable[str]) -> dict[str, Future]:
+    """A job on small tables keeps about one core busy, so several are run at once."""
+    with ThreadPoolExecutor(6) as pool:
+        return {name: pool.submit(run, name) for name in names}
+
 
 def sql_of(job) -> str | None:
     """The SQL that states a job's result, kept beside the job under its name in capitals."""

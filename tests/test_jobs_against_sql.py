@@ -1,23 +1,27 @@
 """Every job whose result can be stated exactly must agree with its DuckDB SQL."""
 
+from contextlib import nullcontext
+
 import pytest
 
 from reelgrade.jobs import JOBS
-from tests.support import assert_matches_sql, sql_of
-
-EXACT_JOBS = [name for name, job in JOBS.items() if sql_of(job)]
+from tests.support import assert_matches_sql, planned_as_if_large, run_side_by_side, sql_of
 
 
-@pytest.mark.parametrize("name", EXACT_JOBS)
-def test_on_sample_tables(spark, sample_tables, name):
-    assert_matches_sql(JOBS[name](spark, sample_tables), sql_of(JOBS[name]), sample_tables)
+@pytest.fixture(scope="module", params=["sample_tables", "dirty_tables", "empty_tables"])
+def comparisons(request, spark):
+    """Compares the selected jobs on one set of tables; on the dirty ones, as if they were large."""
+    folder = request.getfixturevalue(request.param)
+    cases = (item.callspec.params for item in request.session.items if item.path == request.path)
+    selected = [case["name"] for case in cases if case["comparisons"] == request.param]
 
+    def compare(name):
+        assert_matches_sql(JOBS[name](spark, folder), sql_of(JOBS[name]), folder)
 
-@pytest.mark.parametrize("name", EXACT_JOBS)
-def test_on_dirty_tables_planned_as_if_large(spark, dirty_tables, as_if_large, name):
-    assert_matches_sql(JOBS[name](spark, dirty_tables), sql_of(JOBS[name]), dirty_tables)
+    with planned_as_if_large(spark) if request.param == "dirty_tables" else nullcontext():
+        return run_side_by_side(compare, selected)
 
 
-@pytest.mark.parametrize("name", EXACT_JOBS)
-def test_on_empty_tables(spark, empty_tables, name):
-    assert_matches_sql(JOBS[name](spark, empty_tables), sql_of(JOBS[name]), empty_tables)
+@pytest.mark.parametrize("name", [name for name, job in JOBS.items() if sql_of(job)])
+def test_job_agrees_with_its_sql(comparisons, name):
+    comparisons[name].result()

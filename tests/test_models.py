@@ -2,6 +2,8 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
 
 from reelgrade.models.classifiers import ForestModel, Logistic, OneVsRest, RandomForest
 from reelgrade.models.encoder import Encoder, FeatureSet
@@ -86,6 +88,13 @@ def test_models_find_the_signal(planted, predictors):
     assert min(scores.values()) > 0.85
 
 
+def test_models_score_in_a_session_that_observes_metrics(planted, predictors):
+    for predictor in predictors:
+        seen = Observation()
+        scored = predictor.predict(planted.test, []).observe(seen, F.count("*").alias("n"))
+        assert len(scored.collect()) == seen.get["n"] > 0
+
+
 def test_the_planted_feature_is_the_most_important(predictors):
     shares = predictors[0].model.importances()
     assert sum(shares.values()) == pytest.approx(1)

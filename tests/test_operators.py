@@ -19,6 +19,7 @@ from reelgrade.operators.rows import complete_rows, small_table
 from reelgrade.operators.sampling import shuffle, with_split
 from reelgrade.operators.statistics import chi_squares, correlations, estimate_distinct
 from reelgrade.operators.vocabulary import Categorical, Vocabulary
+from reelgrade.sources.storage import materialize
 from tests.support import assert_same_rows, pairwise_auc
 
 pytestmark = pytest.mark.usefixtures("many_partitions")
@@ -65,6 +66,16 @@ class TestSaltedJoin:
         assert largest_partition_share(salted.where("key = 0")) < 0.4
         assert largest_partition_share(salted.where("key = 1")) < 0.4
 
+    def test_a_task_rerun_in_another_order_sends_every_row_the_same_way(self, sides):
+        left, right, _, hot_right = sides
+
+        def destinations(order):
+            reordered = materialize(right.sortWithinPartitions(order))
+            joined = salted_join(left, reordered, ["key"], hot_right=hot_right)
+            return joined.select("a", "b", F.spark_partition_id()).collect()
+
+        assert_same_rows(destinations(F.asc("b")), destinations(F.desc("b")))
+
     @pytest.mark.parametrize("how", ["left", "left_semi", "left_anti"])
     def test_left_joins_are_whole(self, sides, how):
         left, right, hot_left, hot_right = sides

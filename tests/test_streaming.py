@@ -1,6 +1,7 @@
 """Streams and merges give the same result however their input is cut up, ordered and replayed."""
 
 import random
+from datetime import date
 from pathlib import Path
 
 import pytest
@@ -53,7 +54,7 @@ def test_streams_resume_after_a_crash(spark, tmp_path, job, table, sql):
     assert_matches_sql(job(spark, data, str(store)), sql, data)
 
 
-def test_scoring_resumes_with_the_saved_models(spark, tmp_path, monkeypatch):
+def test_scoring_resumes_with_the_saved_models(spark, tmp_path, as_if_large, monkeypatch):
     data, store = tmp_path / "data", tmp_path / "store"
     first, *later = in_deliveries(data, "submissions")
     add_file(data, "submissions", first)
@@ -69,6 +70,16 @@ def test_scoring_resumes_with_the_saved_models(spark, tmp_path, monkeypatch):
     assert sorted(resumed.collect()) == in_one_batch
 
 
+def test_a_flood_of_one_message_counts_once(spark, tmp_path, as_if_large):
+    ordinary = [made_up.submission(number, genres="Drama|New|New") for number in range(200)]
+    write_tables(tmp_path, submissions=ordinary, **made_up.matching_rows([1]))
+    assert feeds.stream_unseen_categories(spark, tmp_path, f"{tmp_path}/store").first()[-1] == 200
+
+    add_file(tmp_path, "submissions", [ordinary[0], made_up.submission(200, genres="New")] * 15_000)
+    counts = feeds.stream_unseen_categories(spark, tmp_path, f"{tmp_path}/store").collect()
+    assert counts == [(date(2024, 1, 1), "genres", "New", 201)]
+
+
 def test_a_corrected_movie_leaves_its_band_and_a_late_version_changes_nothing(spark, tmp_path):
     def bands_after(*updates):
         add_file(tmp_path, "movie_updates", updates)

@@ -2,7 +2,6 @@
 
 import logging
 from collections import Counter
-from functools import cache
 
 import numpy as np
 import pandas as pd
@@ -15,16 +14,49 @@ from reelgrade.plans.features import MOVIE_FEATURES
 from reelgrade.plans.forecasts import BAND_FEATURES, PRERELEASE_FEATURES
 from reelgrade.plans.studies import profit_study, tune_classifiers
 from tests import made_up
-from tests.support import assert_same_rows, pairwise_auc, run_sql
+from tests.support import assert_same_rows, pairwise_auc, run_side_by_side, run_sql
 
 GRADE_JOBS = {"random_forest": "forest_multiclass", "logistic_one_vs_rest": "logistic_one_vs_rest"}
 PROFIT_JOBS = {"random_forest": "forest_binary", "logistic": "logistic_binary"}
+SAMPLE_JOBS = [
+    *GRADE_JOBS.values(),
+    *PROFIT_JOBS.values(),
+    "compare_binary",
+    "compare_multiclass",
+    "feature_importance",
+    "grade_confusion",
+    "grade_profit_ranges",
+    "held_out_predictions",
+    "importance_ranking",
+    "logistic_coefficients",
+    "prerelease_forecast",
+    "revenue_band_study",
+    "score_new_rows",
+]
+ROWS_FOR_EMPTY_TABLES = {
+    "profit_study": 22,
+    "compare_multiclass": 2,
+    "compare_binary": 2,
+    "grade_confusion": 50,
+    "feature_importance": 12,
+    "logistic_coefficients": 13,
+    "revenue_band_study": 2,
+    "prerelease_forecast": 0,
+    "stream_score_new_rows": 0,
+}
 
 
 @pytest.fixture(scope="module")
 def result(spark, sample_tables):
-    """Runs a job on the sample tables, once for all tests."""
-    return cache(lambda name: JOBS[name](spark, sample_tables).toArrow().to_pandas())
+    """Gives a job's result on the sample tables. Each job trains its own models."""
+    runs = run_side_by_side(lambda name: JOBS[name](spark, sample_tables).toArrow(), SAMPLE_JOBS)
+    return lambda name: runs[name].result().to_pandas()
+
+
+@pytest.fixture(scope="module")
+def results_of_nothing(spark, empty_tables):
+    names = ROWS_FOR_EMPTY_TABLES
+    return run_side_by_side(lambda name: JOBS[name](spark, empty_tables).collect(), names)
 
 
 @pytest.fixture(scope="module")
@@ -170,23 +202,10 @@ def test_tuning_tries_only_the_best_candidate_on_the_test_rows(spark, sample_tab
     assert blind.cv_accuracy < able.cv_accuracy and able.test_accuracy > 0.35
 
 
-@pytest.mark.parametrize(
-    ("name", "n_rows"),
-    [
-        ("profit_study", 22),
-        ("compare_multiclass", 2),
-        ("compare_binary", 2),
-        ("grade_confusion", 50),
-        ("feature_importance", 12),
-        ("logistic_coefficients", 13),
-        ("revenue_band_study", 2),
-        ("prerelease_forecast", 0),
-        ("stream_score_new_rows", 0),
-    ],
-)
-def test_empty_tables_give_results_without_figures(spark, empty_tables, name, n_rows):
-    rows = JOBS[name](spark, empty_tables).collect()
-    assert len(rows) == n_rows
+@pytest.mark.parametrize("name", ROWS_FOR_EMPTY_TABLES)
+def test_empty_tables_give_results_without_figures(results_of_nothing, name):
+    rows = results_of_nothing[name].result()
+    assert len(rows) == ROWS_FOR_EMPTY_TABLES[name]
     assert not any(cell for row in rows for cell in row if not isinstance(cell, str))
 
 
