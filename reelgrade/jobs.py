@@ -6,6 +6,8 @@ from reelgrade.plans import (
     features,
     forecasts,
     grading,
+    importances,
+    overview,
     parsing,
     preparation,
     steps,
@@ -63,17 +65,19 @@ TOPICS = {
         features.feature_vectors,
     ),
     "Studies": (
-        studies.profit_study,
+        overview.profit_study,
         studies.compare_multiclass,
         studies.compare_binary,
-        studies.importance_ranking,
-        studies.feature_importance,
+        importances.importance_ranking,
+        importances.feature_importance,
+        importances.permutation_importance,
         studies.grade_confusion,
+        studies.profit_calibration,
         studies.forest_multiclass,
         studies.logistic_one_vs_rest,
         studies.forest_binary,
         studies.logistic_binary,
-        studies.logistic_coefficients,
+        importances.logistic_coefficients,
         studies.tune_classifiers,
     ),
     "Forecasts": (

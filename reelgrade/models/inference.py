@@ -44,8 +44,9 @@ def logistic_estimates(
 ) -> dict[str, Estimate]:
     """The maximum-likelihood estimate for each predictor expression and for the intercept.
 
-    Newton's method needs about a dozen scans of ``rows``, each reduced to one row of sums. Where no
-    unique finite maximum exists, the result is one of the best fits found, without errors.
+    Newton's method needs about a dozen scans of ``rows``, each reduced to one row of sums.
+    Collinear predictors give one of the equally good fits, without errors. If the classes can be
+    separated perfectly there is no finite maximum, which shows as enormous errors.
     """
     if rows.isEmpty():
         return {}

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from reelgrade.operators.ordering import number_rows
+from reelgrade.operators.ordering import Numbered, number_rows
 
 SEED = 42
 TRAIN_PERCENT = 80
@@ -29,8 +29,8 @@ def with_split(
 
 def shuffle(
     rows: DataFrame, name: str, keep: Sequence[str] | None = None, seed: int = SEED
-) -> DataFrame:
+) -> Numbered:
     """Put the rows in the order of a hash of all their columns, numbered from 0 in ``name``."""
     keep = rows.columns if keep is None else keep
     hashed = rows.selectExpr(*keep, f"xxhash64({seed}, struct(*)) AS _hash")
-    return number_rows(hashed, ["_hash", *keep], name, keep).rows
+    return number_rows(hashed, ["_hash", *keep], name, keep)

@@ -44,7 +44,7 @@ _QUARTILE_RANK_ERROR = 0.0005
 def shuffle_rows(spark: SparkSession, locations: Locations, seed: int = SEED) -> DataFrame:
     """Put the prepared rows in a pseudo-random order that depends only on them and the seed."""
     keep = ["movie_id", "num_voted_users", "profit"]
-    return shuffle(read_outcomes(spark, locations), "shuffle_position", keep, seed)
+    return shuffle(read_outcomes(spark, locations), "shuffle_position", keep, seed).rows
 
 
 def train_test_split(spark: SparkSession, locations: Locations, seed: int = SEED) -> DataFrame:

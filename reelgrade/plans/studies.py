@@ -1,13 +1,11 @@
-"""Train and compare classifiers of profit grade and profitability, and rank the factors.
+"""Train and compare classifiers of profit grade and profitability.
 
 Movies are labelled over the whole table and then split by id. Spreads, categories and models come
 from the train rows only. Votes and popularity are known only after release, so these studies
 explain profit; ``prerelease_forecast`` is the one that forecasts it.
 """
 
-import logging
 from collections.abc import Sequence
-from functools import partial
 from itertools import product
 
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -15,22 +13,16 @@ from pyspark.sql import functions as F
 
 from reelgrade.functions.labels import GRADES
 from reelgrade.models.classifiers import Classifier, Logistic, OneVsRest, RandomForest
-from reelgrade.models.encoder import Encoder
-from reelgrade.models.experiment import Experiment, Predictor, Target, accuracies
-from reelgrade.models.inference import INTERCEPT, Estimate, logistic_estimates
+from reelgrade.models.experiment import Experiment, Target, accuracies
 from reelgrade.models.tuning import cross_validate
-from reelgrade.operators.concurrency import concurrently
 from reelgrade.operators.metrics import roc_areas
 from reelgrade.operators.rows import small_table
 from reelgrade.operators.sampling import with_split
-from reelgrade.operators.scaling import fit_spreads, scaled
 from reelgrade.plans.features import MOVIE_FEATURES
 from reelgrade.plans.grading import grade_movies, read_outcomes
 from reelgrade.sources.storage import materialize
 from reelgrade.sources.tables import Locations
 
-logger = logging.getLogger(__name__)
-
 GRADE = Target("grade", GRADES)
 PROFITABLE = Target("profitable", (0, 1))
 
@@ -50,7 +42,6 @@ TUNING_CANDIDATES = (
 )
 
 _STUDY_COLUMNS = ("movie_id", "revenue", "profit", "profitable", "split", *MOVIE_FEATURES.columns)
-_SHOWN_PREDICTIONS = 5
 
 
 def grade_experiment(spark: SparkSession, locations: Locations) -> Experiment:
@@ -126,13 +117,25 @@ def compare_multiclass(spark: SparkSession, locations: Locations) -> DataFrame:
     )
 
 
+def profit_model_areas(experiment: Experiment) -> dict[str, dict[str, float | None]]:
+    """Train both profit-or-loss models; give held-out ``auc`` and ``auc_hard``, each by model."""
+    predictors = experiment.fit(PROFITABLE, PROFIT_FOREST, PROFIT_LOGISTIC)
+    held_out = experiment.held_out(predictors)
+    scored = held_out.selectExpr("model", "scores[1] AS score", "actual AS label")
+    areas = {row.model: row.asDict() for row in roc_areas(scored, "model").collect()}
+    return {
+        section: {model.name: areas.get(model.name, {}).get(section) for model in predictors}
+        for section in ("auc", "auc_hard")
+    }
+
+
 def compare_binary(spark: SparkSession, locations: Locations) -> DataFrame:
     """Train both profit-or-loss models on one split and compare their held-out ROC areas.
 
     ``auc`` ranks the test rows by probability, and ``auc_hard`` by predicted class.
     """
     experiment = profit_experiment(spark, locations)
-    areas = _profit_sections(experiment)
+    areas = profit_model_areas(experiment)
     counts = _row_counts(experiment)
     return small_table(
         spark,
@@ -142,6 +145,22 @@ def compare_binary(spark: SparkSession, locations: Locations) -> DataFrame:
     )
 
 
+def profit_calibration(spark: SparkSession, locations: Locations) -> DataFrame:
+    """Check whether the two models' chances of a profit come true on the held-out rows.
+
+    Rows are grouped by probability in steps of 10%. Where ``mean_probability`` is close to
+    ``profitable_share``, a predicted chance can be taken at its word.
+    """
+    experiment = profit_experiment(spark, locations)
+    held_out = experiment.held_out(experiment.fit(PROFITABLE, PROFIT_FOREST, PROFIT_LOGISTIC))
+    step = F.expr("10 * least(int(10 * scores[1]), 9) AS from_percent")
+    return held_out.groupBy("model", step).agg(
+        F.expr("count(*) AS n_rows"),
+        F.expr("avg(scores[1]) AS mean_probability"),
+        F.expr("avg(actual) AS profitable_share"),
+    )
+
+
 def grade_confusion(spark: SparkSession, locations: Locations) -> DataFrame:
     """Count which grades each five-grade model mistakes for which on the held-out rows."""
     experiment = grade_experiment(spark, locations)
@@ -159,107 +178,6 @@ def grade_confusion(spark: SparkSession, locations: Locations) -> DataFrame:
     )
 
 
-def _ranked_factors(forest: Predictor) -> list[tuple[str, float]]:
-    """Every source column with the summed importance of its slots, the most important first."""
-    totals = dict.fromkeys(MOVIE_FEATURES.columns, 0.0)
-    for slot, share in forest.model.importances().items():
-        totals[forest.encoder.source_column(slot)] += share
-    return sorted(totals.items(), key=lambda total: (-total[1], total[0]))
-
-
-def feature_importance(spark: SparkSession, locations: Locations) -> DataFrame:
-    """Give the five-grade forest's importance of every number, content rating and genre."""
-    experiment = grade_experiment(spark, locations)
-    (forest,) = experiment.fit(GRADE, GRADE_FOREST)
-    shares = small_table(spark, forest.model.importances().items(), "slot int, importance double")
-    used = experiment.encoder.slots(spark).join(shares, "slot").select("feature", "importance")
-    features = Encoder.fit_unscaled(experiment.rows, MOVIE_FEATURES).slots(spark)
-    return features.join(used, "feature", "left").selectExpr(
-        "feature", "source_column", "coalesce(importance, 0D) AS importance"
-    )
-
-
-def importance_ranking(spark: SparkSession, locations: Locations) -> DataFrame:
-    """Rank the 14 factors by how much they matter to the profit grade: the study's answer."""
-    (forest,) = grade_experiment(spark, locations).fit(GRADE, GRADE_FOREST)
-    ranking = [(*factor, rank) for rank, factor in enumerate(_ranked_factors(forest), start=1)]
-    return small_table(spark, ranking, "feature string, importance double, importance_rank int")
-
-
-def profit_study(spark: SparkSession, locations: Locations) -> DataFrame:
-    """Run the whole study on one preparation: counts, grade ranges, model scores and importances.
-
-    Five held-out predictions of the grade forest are logged beside their labels.
-    """
-    experiment = grade_experiment(spark, locations)
-    parts = (_exact_sections, _grade_sections, _profit_sections)
-    exact, of_grades, of_profit = concurrently(spark, (partial(part, experiment) for part in parts))
-    figures = [
-        (section, item, value, None) if section in exact else (section, item, None, value)
-        for section, items in {**exact, **of_grades, **of_profit}.items()
-        for item, value in items.items()
-    ]
-    schema = "section string, item string, exact_value bigint, learned_value double"
-    return small_table(spark, figures, schema)
-
-
-def _exact_sections(experiment: Experiment) -> dict[str, dict[str, int]]:
-    summaries = ("count(*) AS n", "sum(profitable) AS n_profitable", "min(profit)", "max(profit)")
-    grades = sorted(experiment.rows.groupBy("grade").agg(*map(F.expr, summaries)).collect())
-    return {
-        "rows": {
-            "prepared": sum(row.n for row in grades),
-            "profitable": sum(row.n_profitable for row in grades),
-        },
-        "min_profit": {row.grade: row["min(profit)"] for row in grades},
-        "max_profit": {row.grade: row["max(profit)"] for row in grades},
-    }
-
-
-def _grade_sections(experiment: Experiment) -> dict[str, dict[str, float | None]]:
-    forest, logistic = experiment.fit(GRADE, GRADE_FOREST, GRADE_LOGISTIC)
-    held_out = experiment.held_out([forest, logistic], keep=["movie_id"])
-    in_no_order = held_out.where(f"model = '{forest.name}'").orderBy(F.xxhash64("movie_id"))
-    for row in in_no_order.take(_SHOWN_PREDICTIONS):
-        logger.info(
-            "held-out movie %s: grade %s, predicted %s", row.movie_id, row.actual, row.predicted
-        )
-    scores = accuracies(held_out)
-    return {
-        "accuracy": {model.name: scores.get(model.name) for model in (forest, logistic)},
-        "importance": dict(_ranked_factors(forest)),
-    }
-
-
-def _profit_sections(experiment: Experiment) -> dict[str, dict[str, float | None]]:
-    """``auc`` and ``auc_hard`` of the two profit-or-loss models."""
-    predictors = experiment.fit(PROFITABLE, PROFIT_FOREST, PROFIT_LOGISTIC)
-    held_out = experiment.held_out(predictors)
-    scored = held_out.selectExpr("model", "scores[1] AS score", "actual AS label")
-    areas = {row.model: row.asDict() for row in roc_areas(scored, "model").collect()}
-    return {
-        section: {model.name: areas.get(model.name, {}).get(section) for model in predictors}
-        for section in ("auc", "auc_hard")
-    }
-
-
-def logistic_coefficients(spark: SparkSession, locations: Locations) -> DataFrame:
-    """Tell in which direction, and how surely, each numeric factor moves the odds of a profit.
-
-    A coefficient is the change in log-odds per interquartile range; null if that range is 0.
-    """
-    numeric = MOVIE_FEATURES.numeric
-    movies = materialize(read_outcomes(spark, locations).selectExpr("profitable", *numeric))
-    spreads = fit_spreads(movies, numeric)
-    predictors = {column: scaled(column, spread) for column, spread in spreads.items() if spread}
-    estimates = logistic_estimates(movies, "profitable", predictors)
-    return small_table(
-        spark,
-        [(name, *estimates.get(name, Estimate())) for name in (*numeric, INTERCEPT)],
-        "feature string, coefficient double, std_error double",
-    )
-
-
 def tune_classifiers(
     spark: SparkSession,
     locations: Locations,

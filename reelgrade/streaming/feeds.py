@@ -18,8 +18,7 @@ from reelgrade.plans.preparation import TRAINING, Sources, prepare_training
 from reelgrade.plans.updates import UPDATE_ORDER
 from reelgrade.sources.storage import fresh_folder, materialize
 from reelgrade.sources.tables import Locations, read_table, stream_table
-from reelgrade.sources.versions import Versions
-from reelgrade.streaming.store import FILES_PER_BATCH, append_all, keep_summary
+from reelgrade.streaming.store import FILES_PER_BATCH, append_all, keep_summary, make_once
 
 _UNKNOWN_BAND = 0
 
@@ -32,12 +31,14 @@ def stream_training_rows(
 ) -> DataFrame:
     """Keep the table of ``prepare_training`` growing as ratings arrive.
 
-    Movies and credits are parsed and joined once per run, not once per batch.
+    Movies and credits are fixed: the first run parses and joins them into the store.
     """
+    store = store or fresh_folder(spark, "training-rows")
     arriving = stream_table(spark, locations, "ratings", files_per_batch)
     sources = replace(Sources.read(spark, locations), ratings=arriving).cleaned(TRAINING)
-    prepared = sources.with_ratings(materialize(sources.movies_with_credits()))
-    store = store or fresh_folder(spark, "training-rows")
+    movies = sources.movies_with_credits()
+    saved = make_once(spark, f"{store}/movies", lambda _: movies)
+    prepared = sources.with_ratings(spark.read.schema(movies.schema).parquet(f"{saved}/table"))
     return append_all(prepared.selectExpr(*TRAINING.columns), store)
 
 
@@ -52,15 +53,17 @@ def stream_score_new_rows(
     The first run trains the models and saves them in the store. Every run scores with the saved
     ones, so a restart neither trains again nor changes a score.
     """
+
+    def train(folder: str) -> DataFrame:
+        trained = MovieScorer.train(spark, locations)
+        trained.save(spark, folder)
+        return trained.encoder.slots(spark)
+
     store = store or fresh_folder(spark, "scores")
-    models = Versions(spark, f"{store}/models")
-    if models.latest() is None:
-        scorer, version = MovieScorer.train(spark, locations), models.begin()
-        scorer.save(spark, version)
-        models.publish(scorer.encoder.slots(spark), version)
+    scorer = MovieScorer.load(spark, make_once(spark, f"{store}/models", train))
     arriving = parse_submissions(stream_table(spark, locations, "submissions", files_per_batch))
     submitted = _once_each(arriving, ["submission_id"], locations)
-    return append_all(MovieScorer.load(spark, models.latest()).score(submitted), store)
+    return append_all(scorer.score(submitted), store)
 
 
 def stream_unseen_categories(
@@ -71,11 +74,19 @@ def stream_unseen_categories(
 ) -> DataFrame:
     """Count by day the submissions with a genre or content rating that the prepared table lacks.
 
-    Rising counts are a sign to train again. Known categories are dropped before repeats are, so the
-    state and the store hold only the sightings of unseen ones.
+    Rising counts are a sign to train again. The first run saves the known categories in the store.
+    They are dropped before repeats are, so the state holds only the sightings of unseen ones.
     """
-    columns = [source.column for source in MOVIE_FEATURES.categorical]
-    prepared = materialize(prepare_training(spark, locations).select(*columns))
+
+    def learn_categories(folder: str) -> DataFrame:
+        columns = [source.column for source in MOVIE_FEATURES.categorical]
+        prepared = materialize(prepare_training(spark, locations).select(*columns))
+        learned = Encoder.fit_unscaled(prepared, MOVIE_FEATURES)
+        learned.save(spark, folder)
+        return learned.slots(spark)
+
+    store = store or fresh_folder(spark, "unseen-categories")
+    encoder = Encoder.load(spark, make_once(spark, f"{store}/known", learn_categories))
     arriving = stream_table(spark, locations, "submissions", files_per_batch)
     by_column = (
         arriving.selectExpr(
@@ -84,12 +95,12 @@ def stream_unseen_categories(
             f"'{known.source.column}' AS source_column",
             f"explode({known.source.tokens}) AS category",
         ).transform(known.unknown)
-        for known in Encoder.fit_unscaled(prepared, MOVIE_FEATURES).vocabularies
+        for known in encoder.vocabularies
     )
     unseen = reduce(DataFrame.union, by_column)
     sightings = _once_each(unseen, unseen.columns, locations)
     return (
-        append_all(sightings, store or fresh_folder(spark, "unseen-categories"))
+        append_all(sightings, store)
         .groupBy("submitted_day", "source_column", "category")
         .agg(F.expr("count(*) AS n_submissions"))
     )

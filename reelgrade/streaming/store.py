@@ -2,7 +2,7 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from reelgrade.operators.rows import small_table
@@ -12,6 +12,18 @@ from reelgrade.sources.versions import Versions
 FILES_PER_BATCH = 10_000
 
 
+def make_once(spark: SparkSession, folder: str, make: Callable[[str], DataFrame]) -> str:
+    """Return the folder of something that a stream's first run makes and its later runs reuse.
+
+    ``make`` may write files to that folder, and returns the rows to store there as ``table``.
+    """
+    versions = Versions(spark, folder)
+    if versions.latest() is None:
+        version = versions.begin()
+        versions.publish(make(version), version)
+    return versions.latest()
+
+
 def append_all(stream: DataFrame, store: str) -> DataFrame:
     """Append the stream's rows to a Parquet table, and return the table.
 

@@ -10,6 +10,7 @@ from reelgrade.models.encoder import Encoder, FeatureSet
 from reelgrade.models.examples import Examples
 from reelgrade.models.experiment import Experiment, Target, accuracies
 from reelgrade.models.inference import INTERCEPT, logistic_estimates
+from reelgrade.models.permutation import accuracy_drops
 from reelgrade.models.tuning import cross_validate
 from reelgrade.operators.rows import small_table
 from reelgrade.operators.sampling import with_split
@@ -102,6 +103,13 @@ def test_the_planted_feature_is_the_most_important(predictors):
     assert FEATURES.numeric.index("flat") not in shares
 
 
+def test_only_scrambling_the_planted_feature_ruins_the_accuracy(planted, predictors):
+    drops = accuracy_drops(predictors[0], planted.test, FEATURES.columns)
+    assert drops.pop("signal") > 0.5
+    assert drops.pop("flat") == 0
+    assert drops == pytest.approx(dict.fromkeys(["noise", "kind", "tags"], 0), abs=0.1)
+
+
 def test_groves_add_up_to_one_forest(planted, predictors):
     forest = predictors[0]
     trees = [tree for grove in forest.model.groves for tree in grove.trees]

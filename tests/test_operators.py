@@ -173,13 +173,13 @@ class TestSampling:
 
     def test_shuffle_is_a_repeatable_permutation(self, spark):
         rows = spark.range(3000).selectExpr("id DIV 2 AS x")
-        shuffled = shuffle(rows, "place").collect()
+        shuffled = shuffle(rows, "place").rows.collect()
         places, values = zip(*shuffled)
         assert places == tuple(range(3000))
         assert sorted(values) == [row.x for row in rows.collect()]
         assert abs(np.corrcoef(places, values)[0, 1]) < 5 / math.sqrt(3000)
-        assert shuffle(rows.repartition(5), "place").collect() == shuffled
-        assert shuffle(rows, "place", seed=7).collect() != shuffled
+        assert shuffle(rows.repartition(5), "place").rows.collect() == shuffled
+        assert shuffle(rows, "place", seed=7).rows.collect() != shuffled
 
 
 class TestMetrics:

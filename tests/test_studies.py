@@ -12,7 +12,8 @@ from reelgrade.models.classifiers import RandomForest
 from reelgrade.plans import features_sql, forecasts_sql, grading_sql, preparation_sql
 from reelgrade.plans.features import MOVIE_FEATURES
 from reelgrade.plans.forecasts import BAND_FEATURES, PRERELEASE_FEATURES
-from reelgrade.plans.studies import profit_study, tune_classifiers
+from reelgrade.plans.overview import profit_study
+from reelgrade.plans.studies import tune_classifiers
 from tests import made_up
 from tests.support import assert_same_rows, pairwise_auc, run_side_by_side, run_sql
 
@@ -29,7 +30,9 @@ SAMPLE_JOBS = [
     "held_out_predictions",
     "importance_ranking",
     "logistic_coefficients",
+    "permutation_importance",
     "prerelease_forecast",
+    "profit_calibration",
     "revenue_band_study",
     "score_new_rows",
 ]
@@ -41,7 +44,9 @@ ROWS_FOR_EMPTY_TABLES = {
     "feature_importance": 12,
     "logistic_coefficients": 13,
     "revenue_band_study": 2,
+    "permutation_importance": 14,
     "prerelease_forecast": 0,
+    "profit_calibration": 0,
     "stream_score_new_rows": 0,
 }
 
@@ -121,6 +126,25 @@ def test_profit_predictions_give_the_reported_areas(result, query, model):
     assert train.probability.mean() == pytest.approx(train.profitable.mean(), abs=0.03)
 
 
+@pytest.mark.parametrize("model", PROFIT_JOBS)
+def test_calibration_groups_the_held_out_probabilities(result, model):
+    test = result(PROFIT_JOBS[model]).query("split == 'test'")
+    steps = test.groupby((10 * test.probability).astype(int).clip(upper=9))
+    expected = [
+        (model, 10 * step, len(rows), rows.probability.mean(), rows.profitable.mean())
+        for step, rows in steps
+    ]
+    calibration = result("profit_calibration").query("model == @model")
+    assert_same_rows(calibration.itertuples(False), expected)
+
+
+def test_scrambling_the_budget_costs_more_than_scrambling_a_gender(result):
+    factors = result("permutation_importance")
+    assert_holds_rows(factors, result("importance_ranking")[["feature", "importance"]])
+    drop = dict(zip(factors.feature, factors.accuracy_drop))
+    assert drop["budget"] > max(drop["second_cast_gender"], 0)
+
+
 def test_importances_cover_every_feature_and_add_up_to_the_ranking(result, query):
     features, ranking = result("feature_importance"), result("importance_ranking")
     ratings = "content_rating=" + query(features_sql.INDEX_CATEGORY).content_rating
