@@ -1,4 +1,4 @@
-"""Laying out training examples so that a fit repeats exactly."""
+"""Laying out training examples so that a fit is repeatable."""
 
 import math
 from dataclasses import dataclass

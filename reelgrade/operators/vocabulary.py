@@ -65,8 +65,8 @@ class Vocabulary:
 
     @classmethod
     def fit(cls, rows: DataFrame, source: Categorical) -> "Vocabulary":
-        """Learn the vocabulary of a column."""
-        counts = count_categories(rows, source)
+        """Learn the vocabulary of a column, in one scan of ``rows``."""
+        counts = materialize(count_categories(rows, source))
         order = [F.desc("occurrences"), "category"]
         head = counts.orderBy(*order).take(HEAD_SIZE + 1)
         if len(head) > HEAD_SIZE:

@@ -35,7 +35,7 @@ def locate(spark: SparkSession, locations: Locations, table: str) -> str:
 
 
 def check_columns(spark: SparkSession, locations: Locations, table: str) -> None:
-    """Fail unless a table has all its declared columns.
+    """Fail if a table is missing, or has rows but not all its declared columns.
 
     Parquet is read with the declared schema, which takes no job but fills a missing column with
     nulls. Run this check on a delivery whose layout may have changed.
@@ -45,6 +45,8 @@ def check_columns(spark: SparkSession, locations: Locations, table: str) -> None
         raise SourceError(f"found no {table} table at {path}")
     if _holds_csv(spark, path):
         found = read_csv(spark, path).withColumnsRenamed(CSV_ALIASES).columns
+    elif read_table(spark, locations, table).isEmpty():
+        return
     else:
         found = spark.read.parquet(path).columns
     if missing := sorted({*SCHEMAS[table].names} - {*found, *OPTIONAL_COLUMNS}):

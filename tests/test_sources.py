@@ -112,6 +112,11 @@ def test_missing_tables_and_columns_are_named(spark, tmp_path):
         check_columns(spark, tmp_path, "top_grossing")
 
 
+def test_a_feed_without_deliveries_passes_the_check(spark, tmp_path):
+    (tmp_path / "submissions").mkdir()
+    check_columns(spark, tmp_path, "submissions")
+
+
 def test_intermediate_results_go_to_the_configured_folder(spark):
     configured = spark.conf.get("spark.checkpoint.dir")
     before = set(Path(configured).glob("*/rdd-*"))
@@ -121,6 +126,15 @@ def test_intermediate_results_go_to_the_configured_folder(spark):
     assert fresh_folder(spark, "x") != fresh_folder(spark, "x")
 
 
+def test_a_folder_named_later_takes_over():
+    taken = []
+    context = SimpleNamespace(getCheckpointDir=lambda: "hdfs:/a/1", setCheckpointDir=taken.append)
+    for folder in ("hdfs:///a", "hdfs:///b"):
+        session = SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": folder})
+        assert shared_folder(session) == folder
+    assert taken == ["hdfs:///b"]
+
+
 @pytest.mark.parametrize("master", ["yarn", "spark://host:7077", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_its_shared_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
