@@ -25,7 +25,8 @@ from reelgrade.sources.storage import matching_paths
 
 # Up to this many rows, one fit has too few partitions to keep even a small cluster busy.
 _MAX_ROWS_FOR_GROVES = 1_000_000
-_GROVES = 4
+_MAX_GROVES = 4
+_MIN_TREES_PER_GROVE = 10
 _RAW_OUTPUT_ONLY = {"rawPredictionCol": "_raw", "probabilityCol": "", "predictionCol": ""}
 
 
@@ -87,7 +88,7 @@ class RandomForest:
     """Trees grown on bootstrap samples, split by Gini impurity.
 
     Trees are independent of each other, so a small table's forest is grown as several groves side
-    by side. That gives the same kind of forest in about half the time.
+    by side. That gives the same kind of forest, for 100 trees in about half the time.
     """
 
     name: ClassVar[str] = "random_forest"
@@ -97,22 +98,28 @@ class RandomForest:
     seed: int = SEED
 
     def fit(self, examples: Examples) -> ForestModel:
-        n_groves = min(self.trees, _GROVES) if examples.n_rows <= _MAX_ROWS_FOR_GROVES else 1
         seeds = random.Random(self.seed)
         estimators = [
             RandomForestClassifier(
-                numTrees=len(range(grove, self.trees, n_groves)),
+                numTrees=trees,
                 maxDepth=self.max_depth,
                 seed=seeds.getrandbits(48),
                 cacheNodeIds=True,
                 **_RAW_OUTPUT_ONLY,
             )
-            for grove in range(n_groves if examples.n_rows else 0)
+            for trees in self._grove_sizes(examples.n_rows)
         ]
         fits = (partial(_fit, estimator, examples.rows) for estimator in estimators)
         groves = concurrently(examples.rows.sparkSession, fits)
         return ForestModel(groves, len(examples.class_sizes))
 
+    def _grove_sizes(self, n_rows: int) -> list[int]:
+        if n_rows == 0:
+            return []
+        most = _MAX_GROVES if n_rows <= _MAX_ROWS_FOR_GROVES else 1
+        n_groves = min(most, max(self.trees // _MIN_TREES_PER_GROVE, 1))
+        return [(self.trees + grove) // n_groves for grove in range(n_groves)]
+
 
 @dataclass(frozen=True)
 class LogisticModel:

@@ -10,6 +10,7 @@ from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from reelgrade.functions.literals import literal
 from reelgrade.operators.rows import named
@@ -44,7 +45,7 @@ def logistic_estimates(
 ) -> dict[str, Estimate]:
     """The maximum-likelihood estimate for each predictor expression and for the intercept.
 
-    Newton's method needs about a dozen scans of ``rows``, each reduced to one row of sums.
+    Newton's method needs about a dozen scans of ``rows``, each reduced to a small matrix.
     Collinear predictors give one of the equally good fits, without errors. If the classes can be
     separated perfectly there is no finite maximum, which shows as enormous errors.
     """
@@ -77,14 +78,15 @@ def _evaluate(design: DataFrame, terms: Sequence[str], coefficients: np.ndarray)
         "if(_positive, 1, -1) / (1 + exp(-_wrong)) AS _residual",
         "1 / (2 + 2 * cosh(_wrong)) AS _weight",
     )
-    upper = np.triu_indices(len(terms))
-    slopes = ", ".join(f"sum(_residual * {term})" for term in terms)
-    curvatures = ", ".join(f"sum(_weight * {terms[i]} * {terms[j]})" for i, j in zip(*upper))
-    sums = misfit.selectExpr("sum(_loss)", f"array({slopes}) AS g", f"array({curvatures}) AS h")
-    ((loss, gradient, triangle),) = sums.collect()
-    information = np.zeros((len(terms), len(terms)))
-    information[upper] = information.T[upper] = triangle
-    return _Fit(coefficients, -loss, np.array(gradient), information)
+    curvatures = ", ".join(f"sum(_weight * _value * {term})" for term in terms)
+    sums = ("sum(_loss)", "sum(_residual * _value)", f"array({curvatures}) AS curvatures")
+    by_term = (
+        misfit.selectExpr("*", f"posexplode(array({', '.join(terms)})) AS (_term, _value)")
+        .groupBy("_term")
+        .agg(*map(F.expr, sums))
+    )
+    _, losses, gradient, information = zip(*sorted(by_term.collect()))
+    return _Fit(coefficients, -losses[0], np.array(gradient), np.array(information))
 
 
 def _invert(information: np.ndarray) -> tuple[np.ndarray, bool]:

@@ -107,8 +107,11 @@ class MovieScorer:
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Write the encoder and both forests to a new folder."""
-        parts = vars(self).items()
-        writes = (partial(part.save, spark, f"{folder}/{name}") for name, part in parts)
+        writes = [
+            partial(self.encoder.save, spark, f"{folder}/encoder"),
+            partial(self.grade_forest.save, spark, f"{folder}/grade_forest"),
+            partial(self.profit_forest.save, spark, f"{folder}/profit_forest"),
+        ]
         concurrently(spark, writes)
 
     @classmethod

@@ -1,6 +1,5 @@
 """Rank the prepared movies by profit, and label them by grade, profitability or revenue band."""
 
-from collections import Counter
 from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -50,16 +49,22 @@ def grade_movies(
     """
     ranked, n_rows = number_rows(movies, profit_order(movies), "profit_rank", keep)
     grade_ranks = rule(n_rows)
-    sizes = Counter(
-        {grade: len(range(n_rows)[r.start : r.stop]) for grade, r in grade_ranks.items()}
-    )
-    sizes[GRADES[-1]] += n_rows - sizes.total()
-    by_size = sorted(GRADES, key=lambda grade: -sizes[grade])
+    by_size = _grades_by_size(grade_ranks, n_rows)
     graded = ranked.selectExpr("*", f"{grade_by_rank('profit_rank', grade_ranks)} AS grade")
     label = f"int(array_position(array({literal_list(by_size)}), grade)) - 1"
     return Numbered(graded.selectExpr("*", f"{label} AS label"), n_rows)
 
 
+def _grades_by_size(grade_ranks: Mapping[str, range], n_rows: int) -> list[str]:
+    """The sizes follow from the rule, with the worst grade taking the rest; no row is counted."""
+    sizes = {
+        grade: min(grade_ranks[grade].stop, n_rows) - min(grade_ranks[grade].start, n_rows)
+        for grade in GRADES[:-1]
+    }
+    sizes[GRADES[-1]] = n_rows - sum(sizes.values())
+    return sorted(GRADES, key=lambda grade: (-sizes[grade], grade))
+
+
 def global_rank(spark: SparkSession, locations: Locations) -> DataFrame:
     """Number all prepared rows from 0 by descending profit, and deliver them in that order."""
     movies = read_outcomes(spark, locations)

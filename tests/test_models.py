@@ -21,7 +21,7 @@ from tests.support import assert_same_rows
 FEATURES = FeatureSet(("signal", "noise", "flat"), (Categorical("kind"), Categorical("tags", "|")))
 SCHEMA = "signal int, noise int, flat int, kind string, tags string"
 LEVEL = Target("level", ("low", "never", "middle", "high"))
-SMALL_FOREST = RandomForest(trees=6, max_depth=5)
+SMALL_FOREST = RandomForest(trees=21, max_depth=5)
 
 
 @pytest.fixture(scope="module")
@@ -116,6 +116,7 @@ def test_groves_add_up_to_one_forest(planted, predictors):
     row = planted.rows.where("id = 5")
     features = planted.encoder.vectors(row, keep=[]).first().features
     by_tree = np.mean([tree.predictProbability(features) for tree in trees], axis=0)
+    assert [grove.getNumTrees for grove in forest.model.groves] == [10, 11]
     assert len({tree.toDebugString.partition("\n")[2] for tree in trees}) == SMALL_FOREST.trees
     assert forest.predict(row, keep=[]).first().scores == pytest.approx(by_tree)
 

@@ -5,11 +5,13 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from reelgrade.plans.factors import profit_by_genre
+from reelgrade.plans.features import company_multi_hot
 from reelgrade.plans.grading import global_rank, top_profit_movies
 from reelgrade.plans.parsing import parse_ratings
 from reelgrade.plans.preparation import prepare_training
 from tests import made_up
-from tests.support import executed_plan
+from tests.support import assert_same_rows, executed_plan
 
 # The JVM interprets methods that are longer than this instead of compiling them.
 JIT_LIMIT_BYTES = 8000
@@ -64,3 +66,12 @@ def test_copies_of_one_source_row_do_not_meet_in_one_task(spark, tmp_path, as_if
     sizes = [size for _, size in prepared.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(sizes) == 2000
     assert max(sizes) < 1000
+
+
+@pytest.mark.parametrize("job", [global_rank, company_multi_hot, profit_by_genre])
+def test_results_outlive_the_loss_of_all_shuffle_output(spark, dirty_tables, as_if_large, job):
+    result = job(spark, dirty_tables)
+    before = result.collect()
+    environment = spark._jsc.sc().env()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert_same_rows(result.collect(), before)
