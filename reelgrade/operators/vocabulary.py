@@ -1,20 +1,19 @@
 """Numbering the categories of a column by frequency, and looking those numbers up."""
 
-from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from reelgrade.functions.literals import literal, literal_list
+from reelgrade.functions.literals import literal_list
 from reelgrade.functions.text import split_list
 from reelgrade.operators.ordering import number_rows
 from reelgrade.operators.rows import small_table
 from reelgrade.sources.storage import materialize
 
 # The commonest categories, up to this many, travel with the plan as a constant. Any others are
-# joined, and since each of them is rarer than one token in HEAD_SIZE, that join has no hot key.
+# joined. Each of those is rarer than one token in HEAD_SIZE, so none of them is a hot key.
 HEAD_SIZE = 256
 VOCABULARY_SCHEMA = "slot bigint, category string, occurrences bigint, n_rows bigint"
 _MATCHES_TYPE = "array<struct<slot:bigint,category:string>>"
@@ -84,19 +83,10 @@ class Vocabulary:
         return replace(self.where(f"slot < {n_slots}"), n_slots=n_slots)
 
     def look_up(self, rows: DataFrame, name: str) -> DataFrame:
-        """Add ``name``: the row's distinct known categories as (slot, category), in slot order.
-
-        The rows of a stream cannot be gathered again after a join, so a stream gets the whole
-        vocabulary as a constant. That is meant for scoring, where the model is as wide already.
-        """
-        tokens = self.source.tokens
-        if self.n_slots <= HEAD_SIZE:
-            entries = self._head
-        elif rows.isStreaming:
-            entries = self._head + self._tail.collect()
-        else:
-            return self._look_up_by_join(rows, tokens, name)
-        return rows.selectExpr("*", f"sort_array({_matches_among(entries, tokens)}) AS {name}")
+        """Add ``name``: the row's distinct known categories as (slot, category), in slot order."""
+        if self.n_slots > HEAD_SIZE:
+            return self._look_up_by_join(rows, name)
+        return rows.selectExpr("*", f"sort_array({self._head_matches()}) AS {name}")
 
     def unknown(self, rows: DataFrame) -> DataFrame:
         """Keep the rows whose ``category`` is not in the vocabulary. They may be a stream."""
@@ -113,17 +103,17 @@ class Vocabulary:
     def _tail(self) -> DataFrame:
         return self.table.where(f"slot >= {HEAD_SIZE}").select("slot", "category")
 
-    def _look_up_by_join(self, rows: DataFrame, tokens: str, name: str) -> DataFrame:
+    def _look_up_by_join(self, rows: DataFrame, name: str) -> DataFrame:
         """Join the rare tokens to their slots and gather them again under a stored row id."""
         keyed = materialize(rows.selectExpr("*", "monotonically_increasing_id() AS _row"))
         rare_matches = (
-            keyed.selectExpr("_row", f"explode(array_distinct({tokens})) AS category")
+            keyed.selectExpr("_row", f"explode(array_distinct({self.source.tokens})) AS category")
             .transform(self._without_head)
             .join(self._tail, "category")
             .groupBy("_row")
             .agg(F.expr("collect_list(struct(slot, category)) AS _rare"))
         )
-        matches = f"concat({_matches_among(self._head, tokens)}, coalesce(_rare, array()))"
+        matches = f"concat({self._head_matches()}, coalesce(_rare, array()))"
         return keyed.join(rare_matches, "_row", "left").selectExpr(
             *rows.columns, f"sort_array({matches}) AS {name}"
         )
@@ -132,10 +122,10 @@ class Vocabulary:
         common = literal_list(entry.category for entry in self._head)
         return rows.where(f"category NOT IN ({common})") if common else rows
 
-
-def _matches_among(entries: Sequence[Row], tokens: str) -> str:
-    if not entries:
-        return f"CAST(array() AS {_MATCHES_TYPE})"
-    slot_of = f"map({', '.join(f'{literal(category)}, {slot}L' for slot, category in entries)})"
-    known = f"array_intersect(array({literal_list(name for _, name in entries)}), {tokens})"
-    return f"transform({known}, token -> struct({slot_of}[token] AS slot, token AS category))"
+    def _head_matches(self) -> str:
+        if not self._head:
+            return f"CAST(array() AS {_MATCHES_TYPE})"
+        slots, categories = (f"array({literal_list(column)})" for column in zip(*self._head))
+        slot = f"{slots}[int(array_position({categories}, token)) - 1]"
+        known = f"array_intersect({categories}, {self.source.tokens})"
+        return f"transform({known}, token -> struct({slot} AS slot, token AS category))"

@@ -94,7 +94,7 @@ class MovieScorer:
         return cls(experiment.encoder, of_grade.model, of_profit.model)
 
     def score(self, parsed: DataFrame) -> DataFrame:
-        """Score parsed submissions, which may be a stream. Unscorable ones get nulls."""
+        """Score parsed submissions. Those that are not scorable get nulls."""
         vectors = self.encoder.vectors(parsed.fillna(0), keep=["submission_id", "scorable"])
         scored = self.profit_forest.score(self.grade_forest.score(vectors, "grades"), "outcomes")
         return scored.selectExpr(

@@ -9,6 +9,13 @@ from pyspark.sql.types import StructType
 from reelgrade.sources.storage import matching_paths
 
 
+def latest_versions(spark: SparkSession, folders: str) -> list[str]:
+    """The newest complete version in each of the folders that match a glob pattern."""
+    markers = matching_paths(spark, f"{folders}/*/table/_SUCCESS")
+    oldest_first = (marker.removesuffix("/table/_SUCCESS") for marker in markers)
+    return list({version.rpartition("/")[0]: version for version in oldest_first}.values())
+
+
 @dataclass(frozen=True)
 class Versions:
     """A folder with one numbered subfolder per version, for one writer at a time.
@@ -22,8 +29,7 @@ class Versions:
 
     def latest(self) -> str | None:
         """The folder of the newest complete version, if there is one."""
-        markers = matching_paths(self.spark, f"{self.folder}/*/table/_SUCCESS")
-        return markers[-1].removesuffix("/table/_SUCCESS") if markers else None
+        return next(iter(latest_versions(self.spark, self.folder)), None)
 
     def read(self, schema: StructType) -> DataFrame | None:
         """The table of the newest complete version, if there is one."""

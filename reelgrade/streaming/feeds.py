@@ -18,7 +18,13 @@ from reelgrade.plans.preparation import TRAINING, Sources, prepare_training
 from reelgrade.plans.updates import UPDATE_ORDER
 from reelgrade.sources.storage import fresh_folder, materialize
 from reelgrade.sources.tables import Locations, read_table, stream_table
-from reelgrade.streaming.store import FILES_PER_BATCH, append_all, keep_summary, make_once
+from reelgrade.streaming.store import (
+    FILES_PER_BATCH,
+    append_all,
+    append_transformed,
+    keep_summary,
+    make_once,
+)
 
 _UNKNOWN_BAND = 0
 
@@ -63,7 +69,7 @@ def stream_score_new_rows(
     scorer = MovieScorer.load(spark, make_once(spark, f"{store}/models", train))
     arriving = parse_submissions(stream_table(spark, locations, "submissions", files_per_batch))
     submitted = _once_each(arriving, ["submission_id"], locations)
-    return append_all(scorer.score(submitted), store)
+    return append_transformed(submitted, scorer.score, store)
 
 
 def stream_unseen_categories(

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from reelgrade.operators.rows import small_table
-from reelgrade.sources.versions import Versions
+from reelgrade.sources.versions import Versions, latest_versions
 
 # Bounds the work that a crash can undo when a large backlog is consumed.
 FILES_PER_BATCH = 10_000
@@ -34,6 +34,23 @@ def append_all(stream: DataFrame, store: str) -> DataFrame:
     return stream.sparkSession.read.schema(stream.schema).parquet(table)
 
 
+def append_transformed(
+    stream: DataFrame, transform: Callable[[DataFrame], DataFrame], store: str
+) -> DataFrame:
+    """Like ``append_all``, after a transformation that only works on a batch.
+
+    Each batch's rows are a version in a folder of that batch, so a replay replaces them.
+    """
+    spark, folder = stream.sparkSession, f"{store}/batches"
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        Versions(batch.sparkSession, f"{folder}/{batch_id}").publish(transform(batch))
+
+    _consume(stream.writeStream.foreachBatch(publish), store)
+    tables = [f"{version}/table" for version in latest_versions(spark, f"{folder}/*")]
+    return spark.read.parquet(*tables) if tables else transform(_no_rows_of(stream))
+
+
 def keep_summary(
     state: DataFrame, summarize: Callable[[DataFrame], DataFrame], store: str
 ) -> DataFrame:
@@ -47,10 +64,14 @@ def keep_summary(
         Versions(current.sparkSession, folder).publish(summarize(current))
 
     _consume(state.writeStream.outputMode("complete").foreachBatch(publish), store)
-    of_nothing = summarize(small_table(spark, [], state.schema.toDDL()))
+    of_nothing = summarize(_no_rows_of(state))
     return Versions(spark, folder).read(of_nothing.schema) or of_nothing
 
 
+def _no_rows_of(stream: DataFrame) -> DataFrame:
+    return small_table(stream.sparkSession, [], stream.schema.toDDL())
+
+
 def _consume(writer: DataStreamWriter, store: str) -> None:
     resumable = writer.option("checkpointLocation", f"{store}/progress")
     query = resumable.trigger(availableNow=True).start()
