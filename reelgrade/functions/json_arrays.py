@@ -1,25 +1,37 @@
 """Cells that hold a JSON array of records, such as a cast list. They are parsed, never run."""
 
 _STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
+_STRING = r"""r'"(?:[^"\\]++|\\.)*+"'"""
 
 
-def json_records(cell: str, fields: str = "") -> str:
-    """A JSON array as ``array<struct<fields>>``; null unless the cell is a valid JSON array.
+def json_records(cell: str, *fields: str) -> str:
+    """A JSON array as an array of structs with ``fields``; null unless it is a valid JSON array.
 
     Only the given fields are decoded. A field of the wrong type is null, and an element that is no
     record keeps its place. Such an element fails the typed parse of the whole cell, so the few
     cells that fail are read again element by element.
     """
-    record = f"struct<{fields}>"
-    one_by_one = f"transform({_json_array(cell, 'string')}, item -> from_json(item, '{record}'))"
-    return f"coalesce({_json_array(cell, record)}, {one_by_one})"
+    record = f"struct<{','.join([*fields, '_seal:string'])}>"
+    typed = _sealed_array(cell, record, '{"_seal":"%s"}', "._seal")
+    # An element that is a string loses its quotes; with all strings emptied, none looks like more.
+    outlines = f"""from_json(regexp_replace({cell}, {_STRING}, '""'), 'array<string>')"""
+    as_record = f"from_json(if(startswith(outline, '{{'), item, NULL), '{record}')"
+    items = _sealed_array(cell, "string", '"%s"')
+    return f"coalesce({typed}, zip_with({items}, {outlines}, (item, outline) -> {as_record}))"
 
 
-def _json_array(cell: str, element_type: str) -> str:
-    """The parser stops after the first complete value; nested, the cell must end with its array."""
-    nested = f"""concat('[{{"items":', {cell}, '}}]')"""
-    schema = f"array<struct<items:array<{element_type}>>>"
-    return f"get(from_json({nested}, '{schema}', {_STRICT}), 0).items"
+def _sealed_array(cell: str, element_type: str, seal_element: str, seal_field: str = "") -> str:
+    """Parse a cell that must be one array and nothing more.
+
+    The parser ignores whatever follows the first complete value. So the cell is parsed as the first
+    of two arrays, and the second must hold the cell's own hash, which the cell cannot supply.
+    """
+    seal = f"string(xxhash64({cell}))"
+    opening, closing = seal_element.split("%s")
+    both = f"concat('[', {cell}, ',[{opening}', {seal}, '{closing}]]')"
+    parsed = f"from_json({both}, 'array<array<{element_type}>>', {_STRICT})"
+    is_intact = f"size(pair) = 2 AND get(get(pair, 1), 0){seal_field} = {seal}"
+    return f"transform(array({parsed}), pair -> if({is_intact}, get(pair, 0), NULL))[0]"
 
 
 def json_length(cell: str) -> str:

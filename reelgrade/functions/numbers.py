@@ -1,8 +1,11 @@
-"""Whole numbers and date parts from text, and sums that do not overflow."""
+"""Whole numbers and date parts from text, and sums that never overflow unnoticed."""
 
 _PLAIN = r"r'^ *[+-]?\d+(?:\.\d*)? *\z'"
-# An exponent above 9999 counts as overflow.
-_DECIMAL = r"r'^ *[+-]?(?:\d++\.?\d*|\.\d+)(?:[eE](?:-\d+|\+?0*\d{1,4}))? *\z'"
+# An exponent above 9999 overflows with any digits but zeros.
+_DECIMAL = (
+    r"r'^ *[+-]?(?:(?:\d++\.?\d*|\.\d+)(?:[eE](?:-\d+|\+?0*\d{1,4}))?"
+    r"|(?:0++\.?0*|\.0+)[eE]\+?\d+) *\z'"
+)
 _LONG_CARRY = r"r'((?:9\.?){19})[5-9]'"
 
 
@@ -36,6 +39,13 @@ def wide_sum(amount: str) -> str:
     return f"sum(CAST({amount} AS decimal(38)))"
 
 
+def checked_bigint(total: str) -> str:
+    """A decimal total as a bigint. One that needs more than 64 bits fails the job, and is named."""
+    problem = f"'the total ' || string({total}) || ' needs more than 64 bits'"
+    overflows = f"{total} NOT BETWEEN {-(2**63)}BD AND {2**63 - 1}BD"
+    return f"if({overflows}, raise_error({problem}), try_cast({total} AS bigint))"
+
+
 def total_amount(amount: str) -> str:
-    """The aggregate that adds up amounts as a bigint; null if the total needs more than 64 bits."""
-    return f"try_cast({wide_sum(amount)} AS bigint)"
+    """The aggregate that adds up amounts as a ``checked_bigint``."""
+    return checked_bigint(wide_sum(amount))

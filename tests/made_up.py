@@ -11,6 +11,13 @@ import pyarrow.parquet as pq
 from reelgrade.sources.schemas import SCHEMAS
 
 NBSP = "\N{NO-BREAK SPACE}"
+# No arrays, but they would pass for some if they were pasted into a larger JSON text.
+FORGED_ARRAYS = [
+    '[{"gender":1},{"gender":1}]}] junk',
+    '[{"name":"a"}],"x":1',
+    '7,"items":[{"gender":2,"name":"z"},{"gender":1}]',
+    '[{"gender":1},{"gender":1}],[{"_seal":"0"}]] junk',
+]
 _ARROW_TYPES = {"string": pa.string(), "bigint": pa.int64(), "timestamp_ntz": pa.timestamp("us")}
 
 

@@ -7,6 +7,7 @@ from decimal import Decimal
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.errors import PySparkException
 
 from reelgrade.functions import labels
 from reelgrade.functions.json_arrays import json_genders, json_length, json_names, known_code_at
@@ -14,7 +15,7 @@ from reelgrade.functions.literals import literal
 from reelgrade.functions.numbers import month_part, total_amount, whole_number, year_part
 from reelgrade.functions.text import clean_title, fold_title, join_list, split_list
 from reelgrade.operators.rows import small_table
-from tests.made_up import NBSP
+from tests.made_up import FORGED_ARRAYS, NBSP
 
 _DECIMAL_TEXTS = st.from_regex(r"\A[+-]?[019]{1,22}(\.[059]{0,25})?([eE]-?[0-3]?[0-9])?\Z")
 _SCALARS = st.none() | st.booleans() | st.integers(0, 2) | st.text('a"\\[{,é', max_size=3)
@@ -55,6 +56,7 @@ def test_whole_number_truncates_decimal_text(spark, either_mode):
         "99999999999999999999999e-23": 0,
         "0.000000000000000000000000012e27": 12,
         "0e99": 0,
+        "-0.0e10000": 0,
         "1e-999999999": 0,
     }
     assert_maps(spark, whole_number("cell"), cases)
@@ -92,9 +94,11 @@ def test_date_parts_go_by_position(spark, either_mode):
     assert_maps(spark, parts, {date(1999, 3, 31): [1999, 3]}, "date")
 
 
-def test_total_amount_is_null_only_if_the_total_overflows(spark):
+def test_total_amount_fails_only_if_the_total_overflows(spark):
     assert evaluate(spark, total_amount("cell"), [2**62, 2**62, -1], "bigint") == [2**63 - 1]
-    assert evaluate(spark, total_amount("cell"), [2**62, 2**62], "bigint") == [None]
+    assert evaluate(spark, total_amount("cell"), [None], "bigint") == [None]
+    with pytest.raises(PySparkException, match=f"total {2**63} needs more than 64 bits"):
+        evaluate(spark, total_amount("cell"), [2**62, 2**62], "bigint")
 
 
 def test_clean_title_cuts_but_does_not_trim(spark):
@@ -123,7 +127,7 @@ def test_json_length_needs_a_valid_array(spark, either_mode):
     not_arrays = [None, "", "null", "7", '"[1]"', '{"status": "missing"}', "__import__('os')"]
     malformed = ["[{bad", '[{"a": 1}', "[{},]", "[NaN]", "[{'a': 1}]", '["a\nb"]']
     overlong = ["[] x", "[{}]]", "[{}]}", "[{}][{}]", "[{}], [{}]"]
-    invalid = dict.fromkeys(not_arrays + malformed + overlong)
+    invalid = dict.fromkeys(not_arrays + malformed + overlong + FORGED_ARRAYS)
     assert_maps(spark, json_length("cell"), {**valid, **invalid})
 
 
@@ -137,6 +141,7 @@ def test_lead_genders_go_by_position(spark, either_mode):
         '[{"gender": 2}, {"gender": 1}, {"gender": "x"}]': [2, 1],
     }
     unknown = ["{}", "null", "7", "[1]", '{"Gender": 1}', '{"of": {"gender": 1}}']
+    unknown.append(json.dumps('{"gender": 1}'))
     for code in ("0", "null", '"2"', "1.5", "true", "[1]", 2**40):
         unknown.append(f'{{"gender": {code}}}')
     cases.update({f'[{lead}, {{"gender": 2}}, {{"gender": 1}}]': [None, 2] for lead in unknown})
@@ -159,6 +164,8 @@ def test_damaged_json_reads_as_a_strict_parser_reads_it(spark, elements):
     whole = json.dumps(elements)
     cut_short = [whole[:end] for end in range(len(whole) + 1)]
     cells = cut_short + [whole[:gap] + whole[gap + 1 :] for gap in range(len(whole))]
+    for extra in ("]", "]]", "}]", ",", ",[]", '"', ',"x":1', " x"):
+        cells += [whole[:gap] + extra + whole[gap:] for gap in range(len(whole) + 1)]
 
     def genders(cell):
         try:

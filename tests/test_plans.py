@@ -34,7 +34,7 @@ def test_cells_are_parsed_once_in_the_jvm_and_nothing_must_be_broadcast(preparat
     filters = "\n".join(re.findall(r" Filter .*", preparation_plan))
     assert filters and not re.search("from_json|RLIKE", filters)
     # One typed parse, and the fallback for the cells that fail it.
-    assert len(re.findall(r'"items":, cast_json', preparation_plan)) == 2
+    assert len(re.findall(r"concat\(\[, cast_json", preparation_plan)) == 2
     assert not re.search("Python|Broadcast|Cartesian|SinglePartition", preparation_plan)
 
 
