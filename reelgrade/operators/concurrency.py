@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -16,8 +17,9 @@ def concurrently(
     """Run the steps in threads and return their results in order.
 
     One step's tasks fill the cores that another leaves idle between stages. The threads inherit
-    the caller's job group and tags, so cancelling the caller's jobs cancels theirs.
+    the caller's context, job group and tags, so cancelling the caller's jobs cancels theirs.
     """
     with ThreadPoolExecutor(at_once) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        inheriting = map(inheritable_thread_target(spark), steps)
+        running = [pool.submit(copy_context().run, step) for step in inheriting]
         return [step.result() for step in running]

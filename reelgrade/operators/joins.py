@@ -1,48 +1,57 @@
-"""Equi-joins in which one key may hold a large share of the rows."""
+"""Equi-joins in which some keys hold a large share of the rows, on one side or on both.
 
+A hot key's pairs are cut into a grid of cells. Each left row is dealt to one row of cells and
+copied along it, and each right row to one column, so every pair meets in exactly one cell.
+"""
+
+import math
+from collections import defaultdict
 from collections.abc import Collection, Mapping, Sequence
 from functools import reduce
 from itertools import chain
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelgrade.functions.literals import literal, literal_list
-from reelgrade.operators.rows import named
-from reelgrade.sources.storage import SMALL_TABLE_BYTES, stored_bytes
+from reelgrade.sources.storage import shuffle_partitions, stored_bytes
 
 HotKeys = Mapping[int, float]
 """Estimated row counts of the commonest keys, by the ``xxhash64`` of the key."""
 
-# A key is hot from one row in a hundred, so a table has at most a hundred hot keys.
-MAX_HOT_KEYS = 100
-# Rows worth this many stored bytes are sampled: thousands, however large the table is.
-_SAMPLE_BYTES = 2**21
-# Salts are hashed to partitions; several for each partition even out the collisions.
-_SALTS_PER_PARTITION = 4
-_MAX_ROWS_TO_COPY = 100_000
+Grids = Mapping[int, tuple[int, int]]
+"""Into how many parts the left and the right rows of each hot key are dealt."""
+
+# A key is cut until a cell has at most this many rows of either side, and this many pairs.
+ROWS_PER_CELL = 50_000
+PAIRS_PER_CELL = 4_000_000
+# Keys beyond these each hold under 0.01% of the rows, and are left to adaptive execution.
+MAX_HOT_KEYS = 10_000
+# Some hundreds of rows are sampled for every partition, however large the table is.
+_SAMPLE_BYTES_PER_PARTITION = 2**16
+_MIN_SIGHTINGS = 8
+# Cells are hashed to partitions; more than several for each would even out nothing further.
+_CELLS_PER_PARTITION = 8
 
 
 def find_hot_keys(*keys: tuple[DataFrame, str]) -> list[HotKeys]:
     """For each pair of a source table and a key expression, estimate the hot values from a sample.
 
-    One job reads the key columns of all large tables. A small table is not read, since its keys
-    cannot overload a task. The estimates steer the layout of a join, never its result.
+    A value that is hot in one table is counted in all of them, in one job over their key columns.
+    The estimates steer the layout of a join, never its result.
     """
-    hot = [{} for _ in keys]
-    samples = []
+    sample_bytes = _SAMPLE_BYTES_PER_PARTITION * shuffle_partitions(keys[0][0].sparkSession)
+    samples, counts = [], []
     for source, (scan, key) in enumerate(keys):
-        if (size := stored_bytes(scan)) > SMALL_TABLE_BYTES:
-            fraction = min(1.0, _SAMPLE_BYTES / size)
-            fields = {"source": str(source), "key": f"xxhash64({key})", "n": literal(1 / fraction)}
-            samples.append(scan.sample(fraction, seed=0).selectExpr(*named(fields)))
-    if samples:
-        sampled = reduce(DataFrame.union, samples)
-        counts = sampled.groupBy("source", "key").agg(F.expr("sum(n) AS n"))
-        shares = counts.selectExpr("*", "n / sum(n) OVER (PARTITION BY source) AS share")
-        for row in shares.where(f"share >= 1 / {MAX_HOT_KEYS}").collect():
-            hot[row.source][row.key] = row.n
-    return hot
+        fraction = min(1.0, sample_bytes / max(stored_bytes(scan), 1))
+        samples.append(scan.sample(fraction, 0).selectExpr(f"xxhash64({key}) AS key", f"{source} s"))
+        counts.append(f"count_if(s = {source}) / {literal(fraction)}")
+    estimates = F.expr(f"array({', '.join(counts)}) AS n"), F.expr("count(*) AS sightings")
+    by_key = reduce(DataFrame.union, samples).groupBy("key").agg(*estimates)
+    may_need_cutting = f"array_max(n) > {min(ROWS_PER_CELL, math.isqrt(PAIRS_PER_CELL))}"
+    hot = by_key.where(f"sightings >= {_MIN_SIGHTINGS} AND {may_need_cutting}")
+    rows = hot.orderBy(F.array_max("n").desc(), "key").take(MAX_HOT_KEYS)
+    return [{row.key: row.n[source] for row in rows if row.n[source]} for source in range(len(keys))]
 
 
 def inherited_hot_keys(scan: DataFrame, key: str, join_key: str, partner: HotKeys) -> HotKeys:
@@ -55,6 +64,22 @@ def inherited_hot_keys(scan: DataFrame, key: str, join_key: str, partner: HotKey
     return dict(counts.orderBy(F.desc("n")).take(MAX_HOT_KEYS))
 
 
+def plan_grids(spark: SparkSession, hot_left: HotKeys, hot_right: HotKeys) -> Grids:
+    """Halve each key's cells along their longer side until they are small enough."""
+    most_cells = _CELLS_PER_PARTITION * shuffle_partitions(spark)
+    grids = {}
+    for key in hot_left.keys() | hot_right.keys():
+        rows, parts = [hot_left.get(key, 1), hot_right.get(key, 1)], [1, 1]
+        while math.prod(parts) < most_cells and (
+            max(rows) > ROWS_PER_CELL or math.prod(rows) > PAIRS_PER_CELL
+        ):
+            longer = rows.index(max(rows))
+            rows[longer] /= 2
+            parts[longer] *= 2
+            grids[key] = tuple(parts)
+    return grids
+
+
 def salted_join(
     left: DataFrame,
     right: DataFrame,
@@ -64,52 +89,48 @@ def salted_join(
     hot_left: HotKeys | None = None,
     hot_right: HotKeys | None = None,
 ) -> DataFrame:
-    """``left.join(right, on, how)``, with the hot values of the first key spread over all tasks.
-
-    The side with more rows of a hot key is split by a salt, and the other side's rows of that key
-    are copied once per salt. Milder skew, and keys with too many rows on both sides to copy, are
-    left to adaptive execution, which splits the partitions that turn out large.
-    """
-    hot_left, hot_right = hot_left or {}, hot_right or {}
+    """``left.join(right, on, how)``, with each hot value of the first key spread over its grid."""
     if how not in ("inner", "left", "left_semi", "left_anti") or (hot_right and how != "inner"):
         raise ValueError(f"copying rows would change the result of a {how} join")
-    split_left = _worth_splitting(hot_left, hot_right)
-    split_right = _worth_splitting(hot_right, hot_left) - split_left
-    if not split_left and not split_right:
+    grids = plan_grids(left.sparkSession, hot_left or {}, hot_right or {})
+    if not grids:
         return left.join(right, list(on), how)
-    in_stream = left.isStreaming or right.isStreaming
-    left = _with_salt(left, on[0], split=split_left, copy=split_right, in_stream=in_stream)
-    right = _with_salt(right, on[0], split=split_right, copy=split_left, in_stream=in_stream)
-    return left.join(right, [*on, "_salt"], how).drop("_salt")
-
+    left, right = (with_cells(rows, on[0], grids, side) for side, rows in enumerate((left, right)))
+    return left.join(right, [*on, "_cell"], how).drop("_cell")
 
-def _worth_splitting(hot: HotKeys, other_side: HotKeys) -> set[int]:
-    return {key for key, n in hot.items() if other_side.get(key, 0) <= min(n, _MAX_ROWS_TO_COPY)}
 
-
-def _with_salt(
-    rows: DataFrame, key: str, split: Collection[int], copy: Collection[int], in_stream: bool
-) -> DataFrame:
-    """Deal the salts in turn to the rows of ``split`` keys, and give all of them to ``copy`` keys.
+def with_cells(rows: DataFrame, key: str, grids: Grids, side: int) -> DataFrame:
+    """Add ``_cell`` to the left (0) or right (1) side of a join, with a row for each of its cells.
 
     A lost task may be rerun with its rows in another order. Sorting the hot rows by content first
-    gives each the same salt again, so that none is lost or doubled. A streaming query can neither
-    sort nor count rows, so there the salt comes from a row's content and partition.
+    deals each the same way again, so that none is lost or doubled. A streaming query can neither
+    sort nor count rows, so there a row's content and partition decide.
     """
-    salts = _SALTS_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    is_split = _is_among(key, split)
-    rows = rows.selectExpr("*", f"if({is_split}, xxhash64(struct(*)), 0) AS _salt")
-    if split:
-        turn = "xxhash64(_salt, spark_partition_id())"
-        if not in_stream:
-            rows = rows.sortWithinPartitions("_salt")
+    keys_by_grid = defaultdict(list)
+    for hashed, grid in grids.items():
+        keys_by_grid[grid].append(hashed)
+
+    def n_parts(of_side: int) -> str:
+        cases = [
+            f"WHEN {_is_among(key, keys)} THEN {grid[of_side]}"
+            for grid, keys in sorted(keys_by_grid.items())
+            if grid[of_side] > 1
+        ]
+        return f"CASE {' '.join(cases)} ELSE 1 END" if cases else "1"
+
+    columns, turn = rows.columns, "0"
+    rows = rows.selectExpr("*", f"{n_parts(side)} AS _own", f"{n_parts(1 - side)} AS _other")
+    if any(grid[side] > 1 for grid in keys_by_grid):
+        rows = rows.selectExpr("*", "if(_own > 1, xxhash64(struct(*)), 0) AS _content")
+        turn = "xxhash64(_content, spark_partition_id())"
+        if not rows.isStreaming:
+            rows = rows.sortWithinPartitions("_content")
             turn = "monotonically_increasing_id() + hash(spark_partition_id())"
-        rows = rows.withColumn("_salt", F.expr(f"if({is_split}, pmod({turn}, {salts}), 0)"))
-    if copy:
-        copies = f"if({_is_among(key, copy)}, sequence(0L, {salts - 1}), array(_salt))"
-        rows = rows.withColumn("_salt", F.expr(f"explode({copies})"))
-    return rows
+    dealt = rows.selectExpr("*", f"int(pmod({turn}, _own)) AS _part")
+    copied = dealt.selectExpr("*", "explode(sequence(0, _other - 1)) AS _copy")
+    cell = "_copy * _own + _part" if side else "_part * _other + _copy"
+    return copied.selectExpr(*columns, f"{cell} AS _cell")
 
 
 def _is_among(key: str, hashes: Collection[int]) -> str:
-    return f"xxhash64({key}) IN ({literal_list(sorted(hashes))})" if hashes else "false"
+    return f"xxhash64({key}) IN ({literal_list(sorted(hashes))})"

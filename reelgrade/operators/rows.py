@@ -6,10 +6,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from reelgrade.sources.storage import SMALL_TABLE_BYTES, stored_bytes
-
-_BYTES_WORTH_A_TASK = 2**19
-
 
 def named(expressions: Mapping[str, str]) -> list[str]:
     """``{name: expression}`` as the arguments of ``selectExpr``."""
@@ -30,13 +26,6 @@ def complete_rows(rows: DataFrame) -> DataFrame:
     return rows.selectExpr("inline(array(struct(*)))").where(all_present(rows.columns))
 
 
-def spread(scan: DataFrame) -> DataFrame:
-    """Deal out a small table, which Spark reads in very few tasks, ahead of costly parsing."""
-    size = stored_bytes(scan)
-    tasks = min(size // _BYTES_WORTH_A_TASK, scan.sparkSession.sparkContext.defaultParallelism)
-    return scan.repartition(tasks) if size <= SMALL_TABLE_BYTES and tasks > 1 else scan
-
-
 def small_table(spark: SparkSession, records: Iterable[Sequence], schema: str) -> DataFrame:
     """A summary that is already at hand as a DataFrame, which no task has to compute."""
     struct = StructType.fromDDL(schema)

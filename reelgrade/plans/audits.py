@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from reelgrade.functions.json_arrays import json_length
 from reelgrade.functions.text import fold_title, split_list
 from reelgrade.operators.joins import salted_join
-from reelgrade.operators.rows import all_present, complete_rows, spread
+from reelgrade.operators.rows import all_present, complete_rows
 from reelgrade.operators.statistics import estimate_distinct
 from reelgrade.plans.parsing import COMPANY_LIST, RATINGS_TITLE, RELEASE_FIELDS, number_fields
 from reelgrade.plans.preparation import KNOWN_BUDGET, TRAINING, Sources
@@ -40,7 +40,7 @@ _READINGS = {
 def source_quality_report(spark: SparkSession, locations: Locations) -> DataFrame:
     """Count the missing and the unreadable cells of every column that preparation uses."""
     reports = (
-        _cell_counts(spread(read_table(spark, locations, source)), source, readings)
+        _cell_counts(read_table(spark, locations, source), source, readings)
         for source, readings in _READINGS.items()
     )
     return reduce(DataFrame.unionByName, reports)

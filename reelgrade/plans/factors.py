@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelgrade.functions.literals import literal
-from reelgrade.functions.numbers import total_amount, wide_sum
+from reelgrade.functions.numbers import checked_bigint, total_amount, wide_sum
 from reelgrade.operators.joins import find_hot_keys, salted_join
 from reelgrade.operators.metrics import ABOVE_MEDIAN, estimate_roc_curve, roc_areas
 from reelgrade.operators.ordering import running_totals
@@ -24,7 +24,7 @@ from reelgrade.plans.preparation import (
     Sources,
     listed_revenues,
 )
-from reelgrade.sources.storage import materialize
+from reelgrade.sources.storage import materialize, releases_checkpoints
 from reelgrade.sources.tables import Locations, read_table
 
 CATEGORICAL_FACTORS = ("content_rating", "release_month", "first_cast_gender", "second_cast_gender")
@@ -53,7 +53,7 @@ def profit_by_genre(spark: SparkSession, locations: Locations) -> DataFrame:
         .agg(
             F.expr("sum(n) AS n_rows"),
             F.expr("sum(if(profit > 0, n, 0)) AS n_profitable"),
-            F.expr(f"try_cast({total} AS bigint) AS total_profit"),
+            F.expr(f"{checked_bigint(total)} AS total_profit"),
             F.expr(f"double({total}) / sum(n) AS mean_profit"),
             F.expr("min(profit) FILTER (WHERE 2 * (n_before + n) >= n_total) AS median_profit"),
         )
@@ -226,6 +226,7 @@ def single_feature_auc(spark: SparkSession, locations: Locations) -> DataFrame:
     return roc_areas(scored, "feature", hard_prediction=ABOVE_MEDIAN)
 
 
+@releases_checkpoints
 def approx_roc_curve(
     spark: SparkSession, locations: Locations, score: str = "num_voted_users"
 ) -> DataFrame:

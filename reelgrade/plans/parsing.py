@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from reelgrade.functions.json_arrays import json_genders, json_length, json_names, known_code_at
 from reelgrade.functions.numbers import month_part, whole_number, year_part
 from reelgrade.functions.text import blank_to_null, clean_title, join_list, split_list
-from reelgrade.operators.rows import named, spread
+from reelgrade.operators.rows import named
 from reelgrade.sources.tables import Locations, read_table
 
 # Ids and amounts of money take 64 bits; every other number takes 32.
@@ -65,7 +65,7 @@ def parse_movies(spark: SparkSession, locations: Locations) -> DataFrame:
 
 def parse_credits(spark: SparkSession, locations: Locations) -> DataFrame:
     """Reduce every credits entry to its cast and crew sizes and the genders of the two leads."""
-    credits = spread(read_table(spark, locations, "credits"))
+    credits = read_table(spark, locations, "credits")
     return summarize_people(credits, keep=named(text_fields("movie_id")))
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelgrade.functions.labels import revenue_band
 from reelgrade.operators.joins import HotKeys, find_hot_keys, inherited_hot_keys, salted_join
-from reelgrade.operators.rows import all_present, complete_rows, named, spread
+from reelgrade.operators.rows import all_present, complete_rows, named
 from reelgrade.plans.parsing import (
     COMPANY_NAMES,
     RATINGS_TITLE,
@@ -22,7 +22,13 @@ from reelgrade.plans.parsing import (
     summarize_people,
     text_fields,
 )
-from reelgrade.sources.tables import Locations, read_table
+from reelgrade.sources.tables import (
+    PREPARED,
+    Locations,
+    named_location,
+    read_table,
+    require_columns,
+)
 
 # The sources write a budget of 1 or less where they do not know it.
 KNOWN_BUDGET = "budget > 1"
@@ -40,6 +46,10 @@ class Recipe:
     columns: tuple[str, ...]
     rating_condition: str = "true"
 
+    def clean_ratings(self, raw: DataFrame) -> DataFrame:
+        """Parse ratings, which may be a stream, and keep the complete ones that qualify."""
+        return _complete_fields(raw, self.rating_fields).where(self.rating_condition)
+
 
 CATALOG = Recipe(
     movie_fields={
@@ -161,7 +171,7 @@ class Sources:
         )
         movie_titles = {**movie_titles, **inherited_hot_keys(movies, "title", "id", credit_ids)}
         hot_keys = (movie_ids, movie_titles, credit_ids, rating_titles)
-        return cls(movies, spread(credits), ratings, *hot_keys)
+        return cls(movies, credits, ratings, *hot_keys)
 
     @classmethod
     def read(cls, spark: SparkSession, locations: Locations) -> "Sources":
@@ -169,6 +179,12 @@ class Sources:
         tables = ("movies", "credits", "ratings")
         return cls.of(*(read_table(spark, locations, table) for table in tables))
 
+    @property
+    def hot_joined_titles(self) -> HotKeys:
+        """The hot titles of the matching triples: each movie's rows times each rating's."""
+        movies, ratings = self.hot_movie_titles, self.hot_rating_titles
+        return {key: movies.get(key, 1) * ratings.get(key, 1) for key in {*movies, *ratings}}
+
     def parsed(self, recipe: Recipe) -> "Sources":
         """Reduce the raw sources to the recipe's fields, keeping every row."""
         return replace(
@@ -180,17 +196,12 @@ class Sources:
 
     def cleaned(self, recipe: Recipe) -> "Sources":
         """Parse the raw sources and keep the rows that are complete and meet the recipe."""
-        parsed = replace(
-            self,
-            movies=_without_null_cells(self.movies, recipe.movie_fields),
-            credits=self.credits.where(all_present(["movie_id", "cast_json", "crew_json"])),
-            ratings=_without_null_cells(self.ratings, recipe.rating_fields),
-        ).parsed(recipe)
+        credits = self.credits.where(all_present(["movie_id", "cast_json", "crew_json"]))
         return replace(
             self,
-            movies=complete_rows(parsed.movies),
-            credits=complete_rows(parsed.credits),
-            ratings=complete_rows(parsed.ratings).where(recipe.rating_condition),
+            movies=_complete_fields(self.movies, recipe.movie_fields),
+            credits=complete_rows(summarize_people(credits, keep=["movie_id AS id"])),
+            ratings=recipe.clean_ratings(self.ratings),
         )
 
     def movies_with_credits(self) -> DataFrame:
@@ -212,9 +223,10 @@ class Sources:
         return self.cleaned(recipe).joined().selectExpr(*recipe.columns)
 
 
-def _without_null_cells(raw: DataFrame, fields: Mapping[str, str]) -> DataFrame:
+def _complete_fields(raw: DataFrame, fields: Mapping[str, str]) -> DataFrame:
     """A null cell gives a null field, so such rows can be dropped in the scan, unparsed."""
-    return raw.where(all_present(column for column in raw.columns if column in fields))
+    filled = raw.where(all_present(column for column in raw.columns if column in fields))
+    return complete_rows(filled.selectExpr(*named(fields)))
 
 
 def prepare_catalog(spark: SparkSession, locations: Locations) -> DataFrame:
@@ -230,6 +242,14 @@ def prepare_training(spark: SparkSession, locations: Locations) -> DataFrame:
     return Sources.read(spark, locations).prepared(TRAINING)
 
 
+def read_prepared(spark: SparkSession, locations: Locations) -> DataFrame:
+    """The rows of ``prepare_training``: the stored ones if the locations name ``prepared``."""
+    if path := named_location(locations, PREPARED):
+        stored = require_columns(spark.read.parquet(path), TRAINING.columns, path)
+        return stored.select(*TRAINING.columns)
+    return prepare_training(spark, locations)
+
+
 def listed_revenues(top_grossing: DataFrame) -> DataFrame:
     """The complete entries of the raw top-grossing list, each with its revenue band."""
     fields = {**text_fields("title", "distributor"), **number_fields("world_revenue")}
@@ -246,7 +266,7 @@ def top_grossing_catalog(spark: SparkSession, locations: Locations) -> DataFrame
         sources.prepared(TYPED_CATALOG),
         listed_revenues(top_grossing),
         ["title"],
-        hot_left={**sources.hot_movie_titles, **sources.hot_rating_titles},
+        hot_left=sources.hot_joined_titles,
         hot_right=hot_listed_titles,
     )
     movie_id, title, *features = TYPED_CATALOG.columns

@@ -1,5 +1,7 @@
 """The study's single steps as jobs of their own, to inspect what each one makes of the data."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,11 +14,11 @@ from reelgrade.operators.rows import complete_rows, named
 from reelgrade.plans.features import MOVIE_FEATURES
 from reelgrade.plans.grading import grade_movies, profit_order, read_outcomes
 from reelgrade.plans.parsing import COMPANY_NAMES, RATINGS_TITLE, RELEASE_FIELDS, parse_credits
-from reelgrade.plans.preparation import KNOWN_BUDGET, TRAINING, prepare_catalog, prepare_training
+from reelgrade.plans.preparation import KNOWN_BUDGET, TRAINING, prepare_catalog, read_prepared
 from reelgrade.plans.studies import GRADE, GRADE_FOREST, GRADE_LOGISTIC, grade_experiment
 from reelgrade.sources.schemas import MOVIE_COLUMNS
-from reelgrade.sources.storage import materialize
-from reelgrade.sources.tables import Locations, read_table
+from reelgrade.sources.storage import materialize, releases_checkpoints
+from reelgrade.sources.tables import Locations, read_table, read_whole_table
 
 
 def select_movie_columns(spark: SparkSession, locations: Locations) -> DataFrame:
@@ -24,15 +26,20 @@ def select_movie_columns(spark: SparkSession, locations: Locations) -> DataFrame
     return read_table(spark, locations, "movies").select(*MOVIE_COLUMNS)
 
 
-def drop_rating_columns(spark: SparkSession, locations: Locations) -> DataFrame:
-    """Remove the columns of the ratings source that describe the entry rather than the movie."""
-    return read_table(spark, locations, "ratings").drop("title_year", "movie_imdb_link")
+def drop_rating_columns(
+    spark: SparkSession, locations: Locations, columns: Sequence[str] = ("movie_imdb_link",)
+) -> DataFrame:
+    """Remove the address from the ratings source; it describes the entry rather than the movie.
+
+    Every column that is not named stays, and a name that the source lacks is passed over.
+    """
+    return read_whole_table(spark, locations, "ratings").drop(*columns)
 
 
 def rename_credit_columns(spark: SparkSession, locations: Locations) -> DataFrame:
     """Give the credits' key the name it has in movies, and their title one that does not clash."""
     names = {"movie_id": "id", "title": "credits_title"}
-    return read_table(spark, locations, "credits").select(*names).withColumnsRenamed(names)
+    return read_whole_table(spark, locations, "credits").withColumnsRenamed(names)
 
 
 def derive_movie_columns(spark: SparkSession, locations: Locations) -> DataFrame:
@@ -121,7 +128,7 @@ def preview_catalog(spark: SparkSession, locations: Locations, n_rows: int = 20)
 
 def count_prepared(spark: SparkSession, locations: Locations) -> DataFrame:
     """Count the prepared rows, and the rows that each grade holds at least."""
-    movies = prepare_training(spark, locations)
+    movies = read_prepared(spark, locations)
     return movies.selectExpr("count(*) AS n_rows", f"count(*) DIV {len(GRADES)} AS grade_size")
 
 
@@ -140,10 +147,11 @@ def grade_labels(spark: SparkSession, locations: Locations) -> DataFrame:
 def normalized_numbers(spark: SparkSession, locations: Locations) -> DataFrame:
     """Scale each row's twelve numbers, then divide them by the sum of their absolute values."""
     numbers = FeatureSet(MOVIE_FEATURES.numeric, categorical=())
-    movies = materialize(prepare_training(spark, locations).select("movie_id", *numbers.columns))
+    movies = materialize(read_prepared(spark, locations).select("movie_id", *numbers.columns))
     return Encoder.fit(movies, numbers).arrays(movies, keep=["movie_id"])
 
 
+@releases_checkpoints
 def held_out_predictions(spark: SparkSession, locations: Locations) -> DataFrame:
     """Show every test row's grade beside what each five-grade model predicts for it."""
     experiment = grade_experiment(spark, locations)

@@ -19,13 +19,9 @@ SELECT_MOVIE_COLUMNS = """
 SELECT id, title, release_date, revenue, vote_average, popularity, production_companies FROM movies
 """
 
-DROP_RATING_COLUMNS = """
-SELECT movie_title, genres, content_rating, budget, imdb_score, cast_total_facebook_likes,
-       num_user_for_reviews, num_voted_users, movie_facebook_likes, duration
-FROM ratings
-"""
+DROP_RATING_COLUMNS = "SELECT * EXCLUDE (movie_imdb_link) FROM ratings"
 
-RENAME_CREDIT_COLUMNS = "SELECT movie_id AS id, title AS credits_title FROM credits"
+RENAME_CREDIT_COLUMNS = "SELECT * RENAME (movie_id AS id, title AS credits_title) FROM credits"
 
 DERIVE_MOVIE_COLUMNS = f"""
 SELECT {texts("id", "title")}, {number("id", "BIGINT")} AS movie_id, {numbers("vote_average")},

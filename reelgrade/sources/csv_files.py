@@ -10,17 +10,25 @@ CSV_DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
-# Without ``enforceSchema``, a file whose header differs is an error instead of shifted values.
-CSV_READ_OPTIONS = {**CSV_DIALECT, "multiLine": True, "enforceSchema": False}
+LINE_BREAKS_SETTING = "spark.reelgrade.csv.lineBreaks"
 
 
-def read_csv(spark: SparkSession, path: str, *, line_breaks: bool = True) -> DataFrame:
+def read_options(spark: SparkSession, line_breaks: bool | None = None) -> dict[str, str | bool]:
+    """The reader's options. Line breaks in fields are allowed unless the session rules them out."""
+    if line_breaks is None:
+        line_breaks = spark.conf.get(LINE_BREAKS_SETTING, "true").lower() != "false"
+    # Without ``enforceSchema``, a file whose header differs is an error instead of shifted values.
+    return {**CSV_DIALECT, "multiLine": line_breaks, "enforceSchema": False}
+
+
+def read_csv(spark: SparkSession, path: str, *, line_breaks: bool | None = None) -> DataFrame:
     """Read one CSV file or a folder of them. Every column is text; empty fields are null.
 
     A file that may hold quoted line breaks cannot be split, so it is read by one task. Deliver
-    large tables as many files, or pass ``line_breaks=False`` if no field spans lines.
+    large tables as many files. If no field spans lines, pass ``line_breaks=False``, or set
+    ``LINE_BREAKS_SETTING`` to false for every job of the session.
     """
-    return spark.read.options(**{**CSV_READ_OPTIONS, "multiLine": line_breaks}).csv(path)
+    return spark.read.options(**read_options(spark, line_breaks)).csv(path)
 
 
 def write_csv(rows: DataFrame, path: str) -> None:

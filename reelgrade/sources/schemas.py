@@ -12,8 +12,8 @@ MOVIE_COLUMNS = (
     "production_companies",
 )
 
-# CSV exports name the two JSON columns differently; ``cast`` is a reserved word in SQL.
-CSV_ALIASES = {"cast": "cast_json", "crew": "crew_json"}
+# Exports name the two JSON columns differently; ``cast`` is a reserved word in SQL.
+COLUMN_ALIASES = {"cast": "cast_json", "crew": "crew_json"}
 # No job needs these, so a source may lack them.
 OPTIONAL_COLUMNS = ("vote_count", "overview")
 

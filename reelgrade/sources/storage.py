@@ -4,13 +4,22 @@ import atexit
 import shutil
 import tempfile
 import uuid
+from collections.abc import Callable
+from contextvars import ContextVar
+from functools import wraps
 from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
-# A table of up to this many stored bytes is light work for a single task.
-SMALL_TABLE_BYTES = 16 * 2**20
+
+# The checkpoints that the running job has written, if it is one that releases them.
+_written: ContextVar[list[DataFrame]] = ContextVar("written")
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks that the session's shuffles are planned with."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -48,7 +57,39 @@ def materialize(rows: DataFrame) -> DataFrame:
     The result keeps its partitions and the order within them, however often it is read.
     """
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    stored = rows.checkpoint()
+    _written.get([]).append(stored)
+    return stored
+
+
+def releases_checkpoints[**Arguments](
+    job: Callable[Arguments, DataFrame],
+) -> Callable[Arguments, DataFrame]:
+    """Make a job delete the checkpoints that it wrote itself, except those its result reads."""
+
+    @wraps(job)
+    def tidy_job(*args: Arguments.args, **kwargs: Arguments.kwargs) -> DataFrame:
+        written, needed = [], set()
+        outer = _written.set(written)
+        try:
+            result = job(*args, **kwargs)
+            needed = _checkpoint_folders(result)
+            return result
+        finally:
+            _written.reset(outer)
+            for stored in written:
+                for folder in _checkpoint_folders(stored) - needed:
+                    file_system, path = hadoop_path(stored.sparkSession, folder)
+                    file_system.delete(path, True)
+
+    return tidy_job
+
+
+def _checkpoint_folders(rows: DataFrame) -> set[str]:
+    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
+    scans = (leaves.apply(index) for index in range(leaves.size()))
+    folders = (scan.rdd().getCheckpointFile() for scan in scans if scan.nodeName() == "LogicalRDD")
+    return {folder.get() for folder in folders if folder.isDefined()}
 
 
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
@@ -61,9 +102,15 @@ def any_path_matches(spark: SparkSession, pattern: str) -> bool:
     return len(_glob(spark, pattern)) > 0
 
 
+def hadoop_path(spark: SparkSession, location: str):
+    """The JVM's file system for a location, and the location as its path."""
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(location))
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
+
+
 def _glob(spark: SparkSession, pattern: str):
-    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(pattern)
-    return path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path) or ()
+    file_system, path = hadoop_path(spark, pattern)
+    return file_system.globStatus(path) or ()
 
 
 def stored_bytes(scan: DataFrame) -> int:

@@ -1,17 +1,22 @@
 """Finding and reading the source tables, as Parquet or CSV, whole or as a stream."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from os import PathLike
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from reelgrade.sources.csv_files import CSV_READ_OPTIONS, read_csv
-from reelgrade.sources.schemas import CSV_ALIASES, OPTIONAL_COLUMNS, SCHEMAS
+from reelgrade.sources.csv_files import read_csv, read_options
+from reelgrade.sources.schemas import COLUMN_ALIASES, OPTIONAL_COLUMNS, SCHEMAS
 from reelgrade.sources.storage import any_path_matches
 
 Locations = str | PathLike | Mapping[str, str | PathLike]
 """Where a job's input lies: a folder holding ``<table>.parquet`` or ``<table>.csv`` for each table,
-or a mapping from table name to a file or folder."""
+or a mapping from table name to a file or folder. A mapping may also name earlier results, which
+jobs then use instead of making them again."""
+
+# The Parquet output of ``prepare_training``, and the store of ``train_models``.
+PREPARED, MODELS = "prepared", "models"
 
 _CSV_SUFFIXES = (".csv", ".csv.gz", ".csv.bz2")
 
@@ -34,31 +39,28 @@ def locate(spark: SparkSession, locations: Locations, table: str) -> str:
     return str(path).rstrip("/")
 
 
-def check_columns(spark: SparkSession, locations: Locations, table: str) -> None:
-    """Fail if a table is missing, or has rows but not all its declared columns.
+def named_location(locations: Locations, name: str) -> str | None:
+    """Where the caller says that an earlier result lies. Folders are never searched for one."""
+    is_named = isinstance(locations, Mapping) and name in locations
+    return str(locations[name]).rstrip("/") if is_named else None
 
-    Parquet is read with the declared schema, which takes no job but fills a missing column with
-    nulls. Run this check on a delivery whose layout may have changed.
-    """
-    path = locate(spark, locations, table)
-    if not any_path_matches(spark, path):
-        raise SourceError(f"found no {table} table at {path}")
-    if _holds_csv(spark, path):
-        found = read_csv(spark, path).withColumnsRenamed(CSV_ALIASES).columns
-    elif read_table(spark, locations, table).isEmpty():
-        return
-    else:
-        found = spark.read.parquet(path).columns
-    if missing := sorted({*SCHEMAS[table].names} - {*found, *OPTIONAL_COLUMNS}):
+
+def require_columns(rows: DataFrame, columns: Iterable[str], path: str) -> DataFrame:
+    """Pass on a table that was read from ``path``, or fail if it lacks one of the columns."""
+    if missing := sorted({*columns} - {*rows.columns}):
         raise SourceError(f"{path} lacks the columns {', '.join(missing)}")
+    return rows
 
 
-def read_table(spark: SparkSession, locations: Locations, table: str) -> DataFrame:
-    """Read a source table with its declared columns."""
+def read_whole_table(spark: SparkSession, locations: Locations, table: str) -> DataFrame:
+    """Read every column that a source table has. It must have the declared ones."""
     path = locate(spark, locations, table)
-    if _holds_csv(spark, path):
-        return _declared_columns(read_csv(spark, path), table)
-    return spark.read.schema(SCHEMAS[table]).parquet(path)
+    return _renamed(_as_stored(spark, path, table), table, path)
+
+
+def read_table(spark: SparkSession, locations: Locations, table: str) -> DataFrame:
+    """Read a source table with its declared columns, or fail if it lacks one."""
+    return _declared_columns(read_whole_table(spark, locations, table), table)
 
 
 def stream_table(
@@ -68,14 +70,34 @@ def stream_table(
     path = locate(spark, locations, table)
     # A file stream takes a folder or a pattern; as a pattern, a single file passes too.
     pattern = f"{path[:-1]}[{path[-1]}]" if path.endswith((".parquet", *_CSV_SUFFIXES)) else path
-    reader = spark.readStream
+    reader = spark.readStream.schema(_as_stored(spark, path, table).schema)
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     if _holds_csv(spark, path):
-        header = read_csv(spark, path).schema
-        arriving = reader.schema(header).options(**CSV_READ_OPTIONS).csv(pattern)
-        return _declared_columns(arriving, table)
-    return reader.schema(SCHEMAS[table]).parquet(pattern)
+        arriving = reader.options(**read_options(spark)).csv(pattern)
+    else:
+        arriving = reader.parquet(pattern)
+    return _declared_columns(_renamed(arriving, table, path), table)
+
+
+def _as_stored(spark: SparkSession, path: str, table: str) -> DataFrame:
+    if not any_path_matches(spark, path):
+        raise SourceError(f"found no {table} table at {path}")
+    if _holds_csv(spark, path):
+        return read_csv(spark, path)
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
+    # A feed has no files before its first delivery.
+    return spark.read.schema(SCHEMAS[table]).parquet(path)
+
+
+def _renamed(stored: DataFrame, table: str, path: str) -> DataFrame:
+    aliases = {theirs: ours for theirs, ours in COLUMN_ALIASES.items() if ours not in stored.columns}
+    required = {*SCHEMAS[table].names} - {*OPTIONAL_COLUMNS}
+    return require_columns(stored.withColumnsRenamed(aliases), required, path)
 
 
 def _find(spark: SparkSession, folder: str | PathLike, table: str) -> str | None:
@@ -90,8 +112,7 @@ def _holds_csv(spark: SparkSession, path: str) -> bool:
     return path.endswith(_CSV_SUFFIXES) or any_path_matches(spark, f"{path}/*.csv*")
 
 
-def _declared_columns(text: DataFrame, table: str) -> DataFrame:
-    renamed = text.withColumnsRenamed(CSV_ALIASES)
+def _declared_columns(renamed: DataFrame, table: str) -> DataFrame:
     return renamed.selectExpr(
         *(
             f"CAST({field.name} AS {field.dataType.simpleString()}) AS {field.name}"

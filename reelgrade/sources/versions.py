@@ -31,6 +31,11 @@ class Versions:
         """The folder of the newest complete version, if there is one."""
         return next(iter(latest_versions(self.spark, self.folder)), None)
 
+    def tables(self) -> list[str]:
+        """The tables of all complete versions, the oldest first."""
+        markers = matching_paths(self.spark, f"{self.folder}/*/table/_SUCCESS")
+        return [marker.removesuffix("/_SUCCESS") for marker in markers]
+
     def read(self, schema: StructType) -> DataFrame | None:
         """The table of the newest complete version, if there is one."""
         latest = self.latest()

@@ -43,7 +43,7 @@ def session_settings(spark, values: dict[str, str]):
 def planned_as_if_large(spark):
     """Also makes the library take its paths for large input: salted joins, joined vocabularies."""
     with session_settings(spark, MANY_PARTITIONS), pytest.MonkeyPatch.context() as patch:
-        patch.setattr(joins, "SMALL_TABLE_BYTES", 0)
+        patch.setattr(joins, "ROWS_PER_CELL", 20)
         patch.setattr(vocabulary, "HEAD_SIZE", 3)
         yield
 

@@ -7,13 +7,15 @@ import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
+from reelgrade.operators.concurrency import concurrently
 from reelgrade.operators.rows import small_table
 from reelgrade.plans.preparation import prepare_catalog, prepare_training
+from reelgrade.plans.steps import drop_rating_columns, rename_credit_columns
 from reelgrade.plans.updates import upsert_movies
-from reelgrade.sources.csv_files import read_csv, write_csv
-from reelgrade.sources.schemas import CSV_ALIASES, SCHEMAS
-from reelgrade.sources.storage import fresh_folder, materialize, shared_folder
-from reelgrade.sources.tables import SourceError, check_columns, read_table
+from reelgrade.sources.csv_files import LINE_BREAKS_SETTING, read_csv, write_csv
+from reelgrade.sources.schemas import COLUMN_ALIASES, SCHEMAS
+from reelgrade.sources.storage import fresh_folder, materialize, releases_checkpoints, shared_folder
+from reelgrade.sources.tables import SourceError, read_table, stream_table
 from reelgrade.sources.versions import Versions
 from reelgrade.streaming.feeds import stream_training_rows
 from tests.support import assert_same_rows
@@ -83,7 +85,7 @@ def test_csv_without_line_breaks_is_read_in_parallel(spark, tmp_path, configure)
 def csv_tables(spark, dirty_tables, tmp_path_factory):
     """The dirty tables as exports have them: other names, another order and a further column."""
     folder = tmp_path_factory.mktemp("csv")
-    export_names = {ours: theirs for theirs, ours in CSV_ALIASES.items()}
+    export_names = {ours: theirs for theirs, ours in COLUMN_ALIASES.items()}
     for name, schema in SCHEMAS.items():
         table = read_table(spark, dirty_tables, name).selectExpr("1 AS color", *schema.names[::-1])
         write_csv(table.withColumnsRenamed(export_names).repartition(2), f"{folder}/{name}")
@@ -108,13 +110,55 @@ def test_missing_tables_and_columns_are_named(spark, tmp_path):
     with pytest.raises(SourceError, match="no movies table"):
         read_table(spark, tmp_path, "movies")
     spark.sql("SELECT 'Up' AS title").write.parquet(f"{tmp_path}/top_grossing.parquet")
-    with pytest.raises(SourceError, match="distributor, world_revenue"):
-        check_columns(spark, tmp_path, "top_grossing")
+    for read in (read_table, stream_table):
+        with pytest.raises(SourceError, match="distributor, world_revenue"):
+            read(spark, tmp_path, "top_grossing")
 
 
-def test_a_feed_without_deliveries_passes_the_check(spark, tmp_path):
+def test_parquet_may_use_the_exports_names_but_not_lack_a_column(spark, dirty_tables, tmp_path):
+    locations = {name: f"{dirty_tables}/{name}.parquet" for name in SCHEMAS}
+    credits = read_table(spark, locations, "credits")
+    credits.toDF("movie_id", "title", "cast", "crew").write.parquet(f"{tmp_path}/renamed")
+    credits.drop("crew_json").write.parquet(f"{tmp_path}/lacking")
+    renamed = prepare_training(spark, {**locations, "credits": tmp_path / "renamed"})
+    assert_same_rows(renamed.collect(), prepare_training(spark, locations).collect())
+    with pytest.raises(SourceError, match="lacks the columns crew_json"):
+        prepare_training(spark, {**locations, "credits": tmp_path / "lacking"})
+
+
+def test_dropping_and_renaming_keep_every_other_column(spark, sample_tables):
+    stored = spark.read.parquet(f"{sample_tables}/ratings.parquet").columns
+    kept = [name for name in stored if name != "movie_imdb_link"]
+    assert drop_rating_columns(spark, sample_tables).columns == kept and "director_name" in kept
+    renamed = rename_credit_columns(spark, sample_tables)
+    assert renamed.columns == ["id", "credits_title", "cast_json", "crew_json"]
+
+
+def test_jobs_can_ask_for_splittable_csv(spark, tmp_path, configure):
+    (tmp_path / "top_grossing.csv").write_text("title,distributor,world_revenue\n" + "a,b,1\n" * 999)
+    configure({"spark.sql.files.maxPartitionBytes": "2000", LINE_BREAKS_SETTING: "false"})
+    table = read_table(spark, tmp_path, "top_grossing")
+    assert (table.rdd.getNumPartitions() > 1, table.count()) == (True, 999)
+
+
+def test_a_feed_without_deliveries_has_no_rows(spark, tmp_path):
     (tmp_path / "submissions").mkdir()
-    check_columns(spark, tmp_path, "submissions")
+    assert read_table(spark, tmp_path, "submissions").collect() == []
+
+
+def test_a_job_releases_only_its_own_checkpoints_that_its_result_does_not_read(spark):
+    folder = Path(spark.conf.get("spark.checkpoint.dir"))
+    earlier = materialize(spark.range(5))
+    before = set(folder.glob("*/rdd-*"))
+
+    @releases_checkpoints
+    def job():
+        first, _ = concurrently(spark, [lambda: materialize(earlier.where("id > 0"))] * 2)
+        return materialize(first.where("id > 1")).where("id > 2")
+
+    result = job()
+    assert len(set(folder.glob("*/rdd-*")) - before) == 1
+    assert (result.count(), earlier.count()) == (2, 5)
 
 
 def test_intermediate_results_go_to_the_configured_folder(spark):
