@@ -9,6 +9,8 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelgrade.sources.storage import materialize
+
 QUARTILES = (Fraction(1, 4), Fraction(3, 4))
 
 # Buckets that widen by 3% each cover all bigints with fewer than 3,000 of them.
@@ -32,11 +34,12 @@ class _Bucket(NamedTuple):
 
 
 class _Search(NamedTuple):
-    """The wanted value is at ``position`` among the column's values from ``low`` to ``high``."""
+    """The wanted value is at ``position`` among the ``n_rows`` values from ``low`` to ``high``."""
 
     column: str
     low: int
     high: int
+    n_rows: int
     position: int
 
 
@@ -44,17 +47,28 @@ def exact_quantiles(
     rows: DataFrame, columns: Sequence[str], shares: Sequence[Fraction]
 ) -> Quantiles:
     """Each column's values at positions ``ceil(share * n)``, without interpolation."""
-    return values_at(rows, columns, lambda n_rows: [math.ceil(share * n_rows) for share in shares])
+    return estimated_quantiles(rows, columns, shares, rank_error=0.0)
+
+
+def estimated_quantiles(
+    rows: DataFrame, columns: Sequence[str], shares: Sequence[Fraction], rank_error: float
+) -> Quantiles:
+    """Values of each column within ``rank_error * n`` positions of the exact quantiles."""
+    return values_at(rows, columns, lambda n: [math.ceil(s * n) for s in shares], rank_error)
 
 
 def values_at(
-    rows: DataFrame, columns: Sequence[str], positions: Callable[[int], Sequence[int]]
+    rows: DataFrame,
+    columns: Sequence[str],
+    positions: Callable[[int], Sequence[int]],
+    rank_error: float = 0.0,
 ) -> Quantiles:
     """Each column's values at ``positions(n_rows)``, counted from 1 in ascending order.
 
     Nothing is sorted. A histogram tells which bucket holds a position, and that bucket is split
     again until it holds one value. That usually takes two or three scans of ``rows`` and never more
-    than six, for all columns together. Only bucket counts are shuffled.
+    than six, for all columns together. Only bucket counts are shuffled. A ``rank_error`` ends a
+    search sooner, at the lowest value of a bucket that holds at most that share of the rows.
     """
     histograms = _histograms(rows, [f"bigint({column})" for column in columns], _LOG_BUCKET)
     n_rows = sum(bucket.n_rows for bucket in histograms[0])
@@ -65,7 +79,8 @@ def values_at(
         for index, column in enumerate(columns)
         for position in positions(n_rows)
     ]
-    while unsettled := sorted({search for search in searches if search.low < search.high}):
+    tolerance = rank_error * n_rows
+    while unsettled := sorted({s for s in searches if s.low < s.high and s.n_rows > tolerance}):
         narrowed = dict(zip(unsettled, _split_buckets(rows, unsettled)))
         searches = [narrowed.get(search, search) for search in searches]
     values = {name: [found.low for found in searches if found.column == name] for name in columns}
@@ -96,20 +111,22 @@ def _histograms(rows: DataFrame, sources: Sequence[str], bucket: str) -> dict[in
 def _narrow(column: str, position: int, histogram: Sequence[_Bucket]) -> _Search:
     for bucket in sorted(histogram):
         if 1 <= position <= bucket.n_rows:
-            return _Search(column, bucket.low, bucket.high, position)
+            return _Search(column, *bucket, position)
         position -= bucket.n_rows
     raise ValueError(f"a wanted position lies outside the values of {column}")
 
 
-def estimated_quantiles(
+def sketched_quantiles(
     rows: DataFrame, columns: Sequence[str], shares: Sequence[float], rank_error: float
 ) -> Quantiles:
-    """Values of each column within ``rank_error * n`` positions of the shares, in a single scan.
+    """Thousands of quantiles at once, within ``rank_error * n`` positions and a double's precision.
 
-    Here nulls are allowed: they are left out, as is a column that holds nothing else.
+    Here nulls are allowed: they are left out, as is a column that holds nothing else. The columns
+    are stored first, so that the limit on sketches does not narrow the stages that make them.
     """
     wanted = ", ".join(f"{float(share)}D" for share in shares)
     accuracy = math.ceil(1 / rank_error)
     sketches = [f"percentile_approx({column}, array({wanted}), {accuracy})" for column in columns]
-    n_rows, *values = rows.coalesce(_MAX_SKETCHES).selectExpr("count(*)", *sketches).collect()[0]
+    stored = materialize(rows.select(*columns)).coalesce(_MAX_SKETCHES)
+    n_rows, *values = stored.selectExpr("count(*)", *sketches).collect()[0]
     return Quantiles(n_rows, {name: found for name, found in zip(columns, values) if found})

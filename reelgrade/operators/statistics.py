@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelgrade.functions.literals import literal, literal_list
+from reelgrade.operators.ordering import running_totals
 from reelgrade.operators.rows import small_table
 
 # HyperLogLog sketches of 2^14 registers have a standard error of 0.8%.
@@ -72,6 +73,33 @@ def correlations(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
 
 
+def distribution_distances(old: DataFrame, new: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Compare two tables in each of some whole-number columns without nulls.
+
+    Per ``feature``: ``n_old``, ``n_new``, the greatest ``distance`` between the two shares of values
+    up to any limit, and ``n_outside``, the new values beyond the old range. The last two are null
+    if a table is empty. Only counts of distinct values are shuffled.
+    """
+    values = f"posexplode(array({', '.join(f'bigint({c})' for c in columns)})) AS (place, value)"
+    both = old.selectExpr(values, "1 AS old", "0 AS new").union(new.selectExpr(values, "0", "1"))
+    counts = both.groupBy("place", "value").agg(F.expr("sum(old) old"), F.expr("sum(new) new"))
+    shares = [f"try_divide({side}_before + {side}, {side}_total)" for side in ("old", "new")]
+    is_outside = "old_before + old = 0 OR old_before = old_total"
+    measures = (
+        "sum(old)",
+        "sum(new)",
+        f"max(abs({' - '.join(shares)}))",
+        f"sum(if({is_outside}, new, 0)) FILTER (WHERE old_total > 0 AND new_total > 0)",
+    )
+    cumulative = running_totals(counts, "place", "value", ["old", "new"]).groupBy("place")
+    found = {place: figures for place, *figures in cumulative.agg(*map(F.expr, measures)).collect()}
+    return small_table(
+        old.sparkSession,
+        [(name, *found.get(place, (0, 0, None, None))) for place, name in enumerate(columns)],
+        "feature string, n_old bigint, n_new bigint, distance double, n_outside bigint",
+    )
+
+
 def chi_squares(cells: DataFrame, n_rows: int, n_positive: int) -> DataFrame:
     """Pearson's ``chi_square`` and ``cramers_v`` of each factor against a yes-or-no outcome.
 

@@ -36,6 +36,11 @@ class Categorical:
         return tokens if self.keep_empty else f"array_remove({tokens}, '')"
 
 
+def stored_with_ids(rows: DataFrame) -> DataFrame:
+    """Store rows with a unique ``_row``, which spares a later ``look_up`` storing them again."""
+    return materialize(rows.selectExpr("*", "monotonically_increasing_id() AS _row"))
+
+
 def count_categories(rows: DataFrame, source: Categorical) -> DataFrame:
     """For every category, its ``occurrences`` and the ``n_rows`` that hold it at least once."""
     all_then_distinct = rows.selectExpr(f"{source.tokens} AS tokens").selectExpr(
@@ -105,7 +110,7 @@ class Vocabulary:
 
     def _look_up_by_join(self, rows: DataFrame, name: str) -> DataFrame:
         """Join the rare tokens to their slots and gather them again under a stored row id."""
-        keyed = materialize(rows.selectExpr("*", "monotonically_increasing_id() AS _row"))
+        keyed = rows if "_row" in rows.columns else stored_with_ids(rows)
         rare_matches = (
             keyed.selectExpr("_row", f"explode(array_distinct({self.source.tokens})) AS category")
             .transform(self._without_head)

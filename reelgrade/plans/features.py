@@ -8,10 +8,10 @@ from reelgrade.operators.quantiles import QUARTILES, estimated_quantiles, exact_
 from reelgrade.operators.rows import named, small_table
 from reelgrade.operators.sampling import SEED, shuffle, with_split
 from reelgrade.operators.scaling import fit_spreads, indicator_quartiles, scaled
-from reelgrade.operators.vocabulary import Categorical, Vocabulary
+from reelgrade.operators.vocabulary import Categorical, Vocabulary, stored_with_ids
 from reelgrade.plans.grading import grade_movies, read_outcomes
-from reelgrade.plans.preparation import prepare_catalog, prepare_training
-from reelgrade.sources.storage import materialize
+from reelgrade.plans.preparation import prepare_catalog, read_prepared
+from reelgrade.sources.storage import materialize, releases_checkpoints
 from reelgrade.sources.tables import Locations
 
 CONTENT_RATING = Categorical("content_rating")
@@ -49,30 +49,34 @@ def shuffle_rows(spark: SparkSession, locations: Locations, seed: int = SEED) ->
 
 def train_test_split(spark: SparkSession, locations: Locations, seed: int = SEED) -> DataFrame:
     """Split the prepared rows about 80/20 into train and test, with each movie on one side."""
-    movies = prepare_training(spark, locations).select("movie_id", "revenue", "budget")
+    movies = read_prepared(spark, locations).select("movie_id", "revenue", "budget")
     return with_split(movies, "movie_id", seed=seed)
 
 
+@releases_checkpoints
 def index_category(spark: SparkSession, locations: Locations) -> DataFrame:
     """Number the content ratings from 0 by how many prepared rows have them."""
-    ratings = Vocabulary.fit(prepare_training(spark, locations), CONTENT_RATING).table
+    ratings = Vocabulary.fit(read_prepared(spark, locations), CONTENT_RATING).table
     return ratings.selectExpr("category AS content_rating", "n_rows", "int(slot) AS category_index")
 
 
+@releases_checkpoints
 def category_vocabulary(spark: SparkSession, locations: Locations) -> DataFrame:
     """Number the genres from 0 by how often they occur, which fixes each genre's slot."""
-    genres = Vocabulary.fit(prepare_training(spark, locations), GENRES).table
+    genres = Vocabulary.fit(read_prepared(spark, locations), GENRES).table
     return genres.selectExpr(
         "category AS genre", "occurrences", "n_rows", "int(slot) AS genre_index"
     )
 
 
+@releases_checkpoints
 def one_hot(spark: SparkSession, locations: Locations) -> DataFrame:
     """Encode each row's content rating as indicators; the rarest rating is all zeros."""
     movies = _stored_columns(spark, locations, CONTENT_RATING.column)
     return _with_indicators(movies, Vocabulary.fit(movies, CONTENT_RATING).without_last())
 
 
+@releases_checkpoints
 def multi_hot(spark: SparkSession, locations: Locations) -> DataFrame:
     """Encode each row's genres as indicators over the genre vocabulary."""
     movies = _stored_columns(spark, locations, GENRES.column)
@@ -85,15 +89,18 @@ def _with_indicators(movies: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     )
 
 
+@releases_checkpoints
 def company_multi_hot(spark: SparkSession, locations: Locations) -> DataFrame:
     """Encode each catalog row's production companies as a list of slots, however many there are."""
-    movies = materialize(prepare_catalog(spark, locations).select("movie_id", COMPANIES.column))
+    columns = ("movie_id", COMPANIES.column)
+    movies = stored_with_ids(prepare_catalog(spark, locations).select(*columns))
     companies = Vocabulary.fit(movies, COMPANIES)
     return companies.look_up(movies, "matches").selectExpr(
-        *movies.columns, f"{companies.n_slots}L AS n_slots", "matches.slot AS slots"
+        *columns, f"{companies.n_slots}L AS n_slots", "matches.slot AS slots"
     )
 
 
+@releases_checkpoints
 def assemble_features(spark: SparkSession, locations: Locations) -> DataFrame:
     """Put each row's numbers, content rating and genres into one unscaled vector.
 
@@ -103,12 +110,14 @@ def assemble_features(spark: SparkSession, locations: Locations) -> DataFrame:
     return _assembler(movies).arrays(movies, keep=["movie_id"])
 
 
+@releases_checkpoints
 def feature_slots(spark: SparkSession, locations: Locations) -> DataFrame:
     """Name every slot of ``assemble_features``, ``feature_matrix`` and ``feature_vectors``."""
     movies = _stored_columns(spark, locations, CONTENT_RATING.column, GENRES.column)
     return _assembler(movies).slots(spark).drop("n_rows")
 
 
+@releases_checkpoints
 def scaler_quartiles(spark: SparkSession, locations: Locations) -> DataFrame:
     """Find the exact quartiles of every slot, and flag the slots that scaling by them erases."""
     movies = _stored_columns(spark, locations, *MOVIE_FEATURES.columns)
@@ -125,11 +134,12 @@ def scaler_quartiles(spark: SparkSession, locations: Locations) -> DataFrame:
     )
 
 
+@releases_checkpoints
 def approx_scaler_quartiles(spark: SparkSession, locations: Locations) -> DataFrame:
-    """Estimate the quartiles of the numeric features in one scan, to within 0.1% of the rows."""
-    n_rows, quartiles = estimated_quantiles(
-        prepare_training(spark, locations), MOVIE_FEATURES.numeric, QUARTILES, _QUARTILE_RANK_ERROR
-    )
+    """Estimate the quartiles of the numeric features, as values within 0.1% of the rows."""
+    numeric = MOVIE_FEATURES.numeric
+    movies = _stored_columns(spark, locations, *numeric)
+    n_rows, quartiles = estimated_quantiles(movies, numeric, QUARTILES, _QUARTILE_RANK_ERROR)
     return small_table(
         spark,
         [(name, n_rows, lower, upper, upper - lower) for name, (lower, upper) in quartiles.items()],
@@ -147,18 +157,20 @@ def robust_scale(spark: SparkSession, locations: Locations) -> DataFrame:
 
 
 def fit_feature_matrix(movies: DataFrame) -> tuple[DataFrame, Encoder]:
-    """Grade rows that have a ``profit``, and fit the encoder that scales all of their slots."""
-    graded, n_rows = grade_movies(movies, keep=["movie_id", *MOVIE_FEATURES.columns])
+    """Grade rows that have their outcomes, and fit the encoder that scales all of their slots."""
+    graded, n_rows = grade_movies(movies, keep=["movie_id", "profitable", *MOVIE_FEATURES.columns])
     encoder = Encoder.fit(graded, MOVIE_FEATURES)
     return graded, encoder.without_implied_slots().with_scaled_indicators(n_rows)
 
 
+@releases_checkpoints
 def feature_matrix(spark: SparkSession, locations: Locations) -> DataFrame:
     """Grade, encode, scale and normalise the prepared rows, one output row per non-zero value."""
     graded, encoder = fit_feature_matrix(read_outcomes(spark, locations))
     return encoder.entries(graded, keep=_MATRIX_LABELS)
 
 
+@releases_checkpoints
 def feature_vectors(spark: SparkSession, locations: Locations) -> DataFrame:
     """Give the feature matrix as one normalised vector and one label per prepared row."""
     graded, encoder = fit_feature_matrix(read_outcomes(spark, locations))
@@ -171,4 +183,4 @@ def _assembler(movies: DataFrame) -> Encoder:
 
 def _stored_columns(spark: SparkSession, locations: Locations, *columns: str) -> DataFrame:
     """Prepare the sources once, for a job that first fits to the rows and then transforms them."""
-    return materialize(prepare_training(spark, locations).selectExpr("movie_id", *columns))
+    return materialize(read_prepared(spark, locations).selectExpr("movie_id", *columns))

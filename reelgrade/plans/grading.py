@@ -9,11 +9,11 @@ from reelgrade.functions import labels
 from reelgrade.functions.labels import GRADES, even_grade_ranks, gapped_grade_ranks, grade_by_rank
 from reelgrade.functions.literals import literal_list
 from reelgrade.operators.ordering import Numbered, number_rows
-from reelgrade.operators.quantiles import estimated_quantiles, values_at
+from reelgrade.operators.quantiles import values_at
 from reelgrade.operators.rows import named, small_table
 from reelgrade.plans.parsing import number_fields, text_fields
-from reelgrade.plans.preparation import prepare_training
-from reelgrade.sources.storage import materialize
+from reelgrade.plans.preparation import read_prepared
+from reelgrade.sources.storage import materialize, releases_checkpoints
 from reelgrade.sources.tables import Locations, read_table
 
 GradeRule = Callable[[int], Mapping[str, range]]
@@ -31,7 +31,7 @@ def with_outcomes(training: DataFrame) -> DataFrame:
 
 def read_outcomes(spark: SparkSession, locations: Locations) -> DataFrame:
     """The rows of ``prepare_training`` with their outcomes."""
-    return with_outcomes(prepare_training(spark, locations))
+    return with_outcomes(read_prepared(spark, locations))
 
 
 def profit_order(movies: DataFrame) -> list[Column | str]:
@@ -93,6 +93,7 @@ def profit_grade_gapped(spark: SparkSession, locations: Locations) -> DataFrame:
     return grade_movies(movies, rule=gapped_grade_ranks).rows
 
 
+@releases_checkpoints
 def grade_profit_ranges(spark: SparkSession, locations: Locations) -> DataFrame:
     """Find the size and the lowest and highest profit of each grade."""
 
@@ -110,6 +111,7 @@ def grade_profit_ranges(spark: SparkSession, locations: Locations) -> DataFrame:
     return small_table(spark, ranges, schema)
 
 
+@releases_checkpoints
 def grade_boundaries(spark: SparkSession, locations: Locations) -> DataFrame:
     """Read off the profit at nine ranks around the cuts of the older grade rule."""
 
@@ -148,9 +150,18 @@ def approx_profit_grade(spark: SparkSession, locations: Locations) -> DataFrame:
 
     The limits are within 0.1% of the rows from the exact cuts. Equal profits get equal grades.
     """
-    movies = materialize(read_outcomes(spark, locations).select("movie_id", "profit"))
-    shares = [1 - better / len(GRADES) for better in range(1, len(GRADES))]
-    estimates = estimated_quantiles(movies, ["profit"], shares, _LIMIT_RANK_ERROR).values
+    movies = read_outcomes(spark, locations).select("movie_id", "profit")
+    return grade_by_estimated_limits(materialize(movies))
+
+
+def grade_by_estimated_limits(movies: DataFrame) -> DataFrame:
+    """Add ``grade`` to stored rows, by an estimate of the profit at each grade's last rank."""
+
+    def last_positions(n_rows: int) -> list[int]:
+        # An empty grade ends where the one before it does, and so gets no rows.
+        return [n_rows + 1 - even_grade_ranks(n_rows)[grade].stop for grade in GRADES[:-1]]
+
+    estimates = values_at(movies, ["profit"], last_positions, _LIMIT_RANK_ERROR).values
     limits = estimates.get("profit", [0])
     return movies.selectExpr("*", f"{labels.grade_by_limits('profit', limits)} AS grade")
 

@@ -10,7 +10,7 @@ from reelgrade.plans import audits_sql, grading_sql
 from reelgrade.plans.audits import approx_distinct_counts
 from reelgrade.plans.factors import approx_roc_curve
 from reelgrade.plans.features import MOVIE_FEATURES, approx_scaler_quartiles, shuffle_rows
-from reelgrade.plans.grading import approx_profit_grade
+from reelgrade.plans.grading import approx_profit_grade, grade_by_estimated_limits
 from tests import made_up
 from tests.support import assert_same_rows, run_sql
 
@@ -49,6 +49,14 @@ def test_grades(spark, tables, movies):
         assert grade in exact[max(ranks[profit][0] - slack, 0) : ranks[profit][-1] + slack + 1]
 
 
+@pytest.mark.parametrize("n_rows", range(1, 13))
+def test_tiny_tables_get_their_exact_grades(spark, n_rows):
+    graded = grade_by_estimated_limits(spark.range(n_rows, 0, -1).toDF("profit"))
+    fifths = np.array_split(range(n_rows), 5)
+    expected = [grade for grade, ranks in zip("ABCDE", fifths) for _ in ranks]
+    assert [row.grade for row in graded.collect()] == expected
+
+
 def test_roc_curve(spark, tables, movies):
     by_score = movies.groupby("num_voted_users").profitable.agg(["size", "sum"])[::-1].cumsum()
     exact_x, exact_y = (

@@ -11,13 +11,18 @@ from pyspark.sql import functions as F
 
 from reelgrade.operators import joins
 from reelgrade.operators.concurrency import concurrently
-from reelgrade.operators.joins import find_hot_keys, salted_join
+from reelgrade.operators.joins import find_hot_keys, plan_grids, salted_join, with_cells
 from reelgrade.operators.metrics import ABOVE_MEDIAN, accuracy, roc_areas
 from reelgrade.operators.ordering import number_rows, running_totals
-from reelgrade.operators.quantiles import QUARTILES, exact_quantiles, values_at
+from reelgrade.operators.quantiles import QUARTILES, estimated_quantiles, exact_quantiles, values_at
 from reelgrade.operators.rows import complete_rows, small_table
 from reelgrade.operators.sampling import shuffle, with_split
-from reelgrade.operators.statistics import chi_squares, correlations, estimate_distinct
+from reelgrade.operators.statistics import (
+    chi_squares,
+    correlations,
+    distribution_distances,
+    estimate_distinct,
+)
 from reelgrade.operators.vocabulary import Categorical, Vocabulary
 from reelgrade.sources.storage import materialize
 from tests.support import assert_same_rows, pairwise_auc
@@ -46,18 +51,18 @@ class TestSaltedJoin:
     @pytest.fixture
     def sides(self, spark, monkeypatch):
         """Key 0 is hot on the left, as identical rows; key 1 on the right; null on both."""
-        monkeypatch.setattr(joins, "SMALL_TABLE_BYTES", 0)
+        monkeypatch.setattr(joins, "ROWS_PER_CELL", 50)
         key = "CASE WHEN id % 6 < 2 THEN {} WHEN id % 6 > 2 THEN id DIV 4 END AS key"
         numbers = spark.range(0, 6000, numPartitions=32)
         left = numbers.selectExpr(key.format(0), "if(id % 6 < 2, 0, id) AS a")
         right = numbers.selectExpr(key.format(1), "id AS b")
         return left, right, *find_hot_keys((left, "key"), (right, "key"))
 
-    def test_finds_exactly_the_hot_keys(self, spark, sides):
+    def test_finds_exactly_the_hot_keys_and_counts_them_on_both_sides(self, spark, sides):
         *_, hot_left, hot_right = sides
         zero, one, null = spark.sql("SELECT xxhash64(0L), xxhash64(1L), xxhash64(NULL)").first()
-        assert hot_left == {zero: 2001, null: 1000}
-        assert hot_right == {one: 2002, null: 1000}
+        assert hot_left == {zero: 2001, one: 2, null: 1000}
+        assert hot_right == {zero: 1, one: 2002, null: 1000}
 
     def test_inner_join_is_whole_and_evenly_spread(self, sides):
         left, right, hot_left, hot_right = sides
@@ -66,6 +71,25 @@ class TestSaltedJoin:
         assert largest_partition_share(salted.where("key = 0")) < 0.4
         assert largest_partition_share(salted.where("key = 1")) < 0.4
 
+    def test_a_key_that_is_hot_on_both_sides_is_spread_over_a_grid(self, spark, monkeypatch):
+        monkeypatch.setattr(joins, "PAIRS_PER_CELL", 10_000)
+        left, right = (spark.range(800).selectExpr("0 AS key", f"id AS {name}") for name in "ab")
+        hot_left, hot_right = find_hot_keys((left, "key"), (right, "key"))
+        pairs = salted_join(left, right, ["key"], hot_left=hot_left, hot_right=hot_right)
+        assert list(plan_grids(spark, hot_left, hot_right).values()) == [(8, 8)]
+        assert pairs.selectExpr("count(*)", "count(DISTINCT a, b)").first() == (640_000, 640_000)
+        assert largest_partition_share(pairs) < 0.25
+
+    @pytest.mark.parametrize("partitions", ["2000", "20000"])
+    def test_copies_follow_the_keys_size_and_not_the_partitions(self, spark, configure, partitions):
+        keys = small_table(spark, [(0,), (1,), (2,), (3,)], "key int")
+        hashes = [row[0] for row in keys.selectExpr("xxhash64(key)").collect()]
+        configure({"spark.sql.shuffle.partitions": partitions})
+        hot_left = dict(zip(hashes, [40_000, 200_000, 3_000_000, 200_000]))
+        grids = plan_grids(spark, hot_left, {hashes[3]: 200_000})
+        copies = Counter(row.key for row in with_cells(keys, "key", grids, side=1).collect())
+        assert copies == {0: 1, 1: 4, 2: 64, 3: 128}
+
     def test_a_task_rerun_in_another_order_sends_every_row_the_same_way(self, sides):
         left, right, _, hot_right = sides
 
@@ -135,6 +159,11 @@ class TestQuantiles:
             for name, values in columns.items()
         }
 
+    def test_estimates_are_values_of_the_column_beyond_a_doubles_precision(self, spark):
+        rows = spark.range(1000).selectExpr(f"{2**53 + 1} + 2 * id AS odd")
+        lower, upper = estimated_quantiles(rows, ["odd"], QUARTILES, 0.01).values["odd"]
+        assert lower - 2**53 in range(479, 521, 2) and upper - 2**53 in range(1479, 1521, 2)
+
     def test_no_rows_give_no_values(self, spark):
         assert exact_quantiles(spark.range(0), ["id"], QUARTILES) == (0, {})
 
@@ -221,6 +250,14 @@ class TestStatistics:
             ("far", "square"): pytest.approx(expected, rel=1e-6),
         }
 
+    def test_distances_between_distributions(self, spark):
+        schema = "near int, same int, apart int"
+        old = small_table(spark, [(1, 1, 1), (2, 1, 1), (2, 5, 2), (3, 5, 2)], schema)
+        new = small_table(spark, [(2, 1, -1), (4, 5, 0)], schema)
+        expected = [("near", 4, 2, 0.5, 1), ("same", 4, 2, 0, 0), ("apart", 4, 2, 1, 2)]
+        assert distribution_distances(old, new, old.columns).collect() == expected
+        assert distribution_distances(old, new.limit(0), ["near"]).first()[1:] == (4, 0, None, None)
+
     def test_chi_square_of_a_perfect_and_a_useless_factor(self, spark):
         half = 5 * 10**11
         cells = [("perfect", half, half), ("perfect", half, 0), ("single", 2 * half, half)]
