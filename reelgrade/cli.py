@@ -8,11 +8,15 @@ from collections.abc import Sequence
 from pyspark.sql import SparkSession
 
 from reelgrade.jobs import JOBS, TOPICS
+from reelgrade.models.examples import ROWS_PER_TASK_SETTING
 from reelgrade.reporting import show_result, write_result
+from reelgrade.sources.csv_files import LINE_BREAKS_SETTING
 from reelgrade.sources.schemas import SCHEMAS
-from reelgrade.sources.tables import SourceError, check_columns, tables_in
+from reelgrade.sources.tables import MODELS, PREPARED, SourceError, tables_in
 
-_JOB_OPTIONS = ("store", "files_per_batch", "seed")
+_JOB_OPTIONS = ("store", "files_per_batch", "seed", "compact")
+_SESSION_OPTIONS = {"line_breaks": LINE_BREAKS_SETTING, "rows_per_task": ROWS_PER_TASK_SETTING}
+_LOCATIONS = (*SCHEMAS, PREPARED, MODELS)
 _STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -29,11 +33,12 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(message)s")
     logging.getLogger("reelgrade").setLevel(logging.INFO)
     spark = _session()
+    for name, setting in _SESSION_OPTIONS.items():
+        if arguments[name] is not None:
+            spark.conf.set(setting, arguments[name])
     locations = tables_in(spark, arguments["data"]) if arguments["data"] else {}
-    locations.update({table: arguments[table] for table in SCHEMAS if arguments[table]})
+    locations.update({name: arguments[name] for name in _LOCATIONS if arguments[name]})
     try:
-        for table in locations:
-            check_columns(spark, locations, table)
         result = job(spark, locations, **options)
     except SourceError as error:
         parser.error(str(error))
@@ -46,7 +51,7 @@ def main(argv: Sequence[str] | None = None) -> None:
 def _session() -> SparkSession:
     """The launcher's session. Unless it says otherwise, stream state goes to disk, not the heap."""
     builder = SparkSession.builder.appName("reelgrade").config("spark.ui.enabled", False)
-    spark = builder.getOrCreate()
+    spark = builder.config("spark.cleaner.referenceTracking.cleanCheckpoints", True).getOrCreate()
     if spark.conf.get(_STATE_STORE_SETTING, None) is None:
         spark.conf.set(_STATE_STORE_SETTING, _ROCKSDB_STATE)
     return spark
@@ -65,6 +70,13 @@ def _parser() -> argparse.ArgumentParser:
     inputs.add_argument("--data", metavar="FOLDER", help="holds <table>.parquet or <table>.csv")
     for table in SCHEMAS:
         inputs.add_argument(_flag(table), metavar="PATH", help=f"file or folder of {table}")
+    inputs.add_argument("--prepared", metavar="PATH", help="output of prepare_training to reuse")
+    inputs.add_argument("--models", metavar="FOLDER", help="store of train_models to reuse")
+    inputs.add_argument(
+        "--line-breaks",
+        action=argparse.BooleanOptionalAction,
+        help="whether CSV fields may span lines; if not, many tasks can read one file",
+    )
 
     output = parser.add_argument_group("output")
     output.add_argument("--output", metavar="PATH", help="new folder to write the result to")
@@ -72,9 +84,11 @@ def _parser() -> argparse.ArgumentParser:
     output.add_argument("--show", type=int, default=20, metavar="N", help="rows to print otherwise")
 
     options = parser.add_argument_group("options of some jobs")
-    options.add_argument("--store", metavar="FOLDER", help="where a stream or merge resumes from")
+    options.add_argument("--store", metavar="FOLDER", help="where a job keeps state or models")
     options.add_argument("--files-per-batch", type=int, metavar="N", help="size of stream batches")
     options.add_argument("--seed", type=int, help="seed of the shuffle or split")
+    options.add_argument("--rows-per-task", type=int, metavar="N", help="spread of model training")
+    options.add_argument("--compact", action="store_const", const=True, help="fold in past merges")
     return parser
 
 

@@ -10,6 +10,7 @@ from reelgrade.plans import (
     overview,
     parsing,
     preparation,
+    scoring,
     steps,
     studies,
     updates,
@@ -66,11 +67,13 @@ TOPICS = {
     ),
     "Studies": (
         overview.profit_study,
+        overview.feature_matrix_study,
         studies.compare_multiclass,
         studies.compare_binary,
         importances.importance_ranking,
         importances.feature_importance,
         importances.permutation_importance,
+        importances.factor_response,
         studies.grade_confusion,
         studies.profit_calibration,
         studies.forest_multiclass,
@@ -82,7 +85,10 @@ TOPICS = {
     ),
     "Forecasts": (
         forecasts.encode_new_rows,
-        forecasts.score_new_rows,
+        forecasts.feature_drift,
+        scoring.train_models,
+        scoring.score_new_rows,
+        scoring.score_with_saved_models,
         forecasts.prerelease_forecast,
         forecasts.revenue_band_study,
     ),

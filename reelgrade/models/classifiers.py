@@ -1,12 +1,10 @@
 """Random forests and logistic regression from Spark ML, behind one small interface."""
 
-import random
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 from typing import ClassVar, Protocol
 
-import numpy as np
 from pyspark.ml import Estimator
 from pyspark.ml.classification import (
     LogisticRegression,
@@ -17,16 +15,11 @@ from pyspark.ml.classification import (
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 
-from reelgrade.functions.literals import literal_list
 from reelgrade.models.examples import Examples
 from reelgrade.operators.concurrency import concurrently
 from reelgrade.operators.sampling import SEED
-from reelgrade.sources.storage import matching_paths
+from reelgrade.sources.storage import any_path_matches
 
-# Up to this many rows, one fit has too few partitions to keep even a small cluster busy.
-_MAX_ROWS_FOR_GROVES = 1_000_000
-_MAX_GROVES = 4
-_MIN_TREES_PER_GROVE = 10
 _RAW_OUTPUT_ONLY = {"rawPredictionCol": "_raw", "probabilityCol": "", "predictionCol": ""}
 
 
@@ -34,6 +27,9 @@ class Model(Protocol):
     def score(self, vectors: DataFrame, name: str) -> DataFrame:
         """Add ``name`` to rows with ``features``: one score per class, the highest winning."""
 
+    def save(self, folder: str) -> None:
+        """Write the model to a new folder."""
+
 
 class Classifier(Protocol):
     name: ClassVar[str]
@@ -41,55 +37,37 @@ class Classifier(Protocol):
     def fit(self, examples: Examples) -> Model:
         """Learn a model. The examples may be empty or lack some classes."""
 
+    def load(self, spark: SparkSession, folder: str, n_classes: int) -> Model:
+        """Read a saved model of this kind."""
+
 
 @dataclass(frozen=True)
 class ForestModel:
-    """One forest, held as groves of trees. Its scores are the probabilities of the classes."""
+    """Its scores are the probabilities of the classes; even ones if it had no examples."""
 
-    groves: Sequence[RandomForestClassificationModel]
+    forest: RandomForestClassificationModel | None
     n_classes: int
 
     def score(self, vectors: DataFrame, name: str) -> DataFrame:
-        if not self.groves:
-            even_odds = literal_list([1 / self.n_classes] * self.n_classes)
-            return vectors.selectExpr("*", f"array({even_odds}) AS {name}")
-        scored, votes = _with_raw_outputs(vectors, self.groves)
-        n_trees = sum(grove.getNumTrees for grove in self.groves)
+        scored, (votes,) = _with_raw_outputs(vectors, [self.forest])
         shares = (
-            f"({' + '.join(f'{column}[{number}]' for column in votes)}) / {n_trees}"
+            f"{votes}[{number}] / {self.forest.getNumTrees}" if votes else f"1D / {self.n_classes}"
             for number in range(self.n_classes)
         )
         return scored.selectExpr(*vectors.columns, f"array({', '.join(shares)}) AS {name}")
 
     def importances(self) -> dict[int, float]:
         """Each used slot's share of the decrease in impurity, averaged over trees that split."""
-        splitting = [sum(tree.numNodes > 1 for tree in grove.trees) for grove in self.groves]
-        if not any(splitting):
-            return {}
-        by_grove = [grove.featureImportances.toArray() for grove in self.groves]
-        shares = np.average(by_grove, axis=0, weights=splitting)
-        return {int(slot): float(shares[slot]) for slot in np.flatnonzero(shares)}
-
-    def save(self, spark: SparkSession, folder: str) -> None:
-        """Write the forest to a new folder."""
-        writes = (partial(grove.save, f"{folder}/grove-{i}") for i, grove in enumerate(self.groves))
-        concurrently(spark, writes)
-
-    @classmethod
-    def load(cls, spark: SparkSession, folder: str, n_classes: int) -> "ForestModel":
-        """Read what ``save`` wrote."""
-        paths = matching_paths(spark, f"{folder}/grove-*")
-        reads = (partial(RandomForestClassificationModel.load, path) for path in paths)
-        return cls(concurrently(spark, reads), n_classes)
+        shares = [] if self.forest is None else self.forest.featureImportances.toArray()
+        return {slot: float(share) for slot, share in enumerate(shares) if share}
+
+    def save(self, folder: str) -> None:
+        _save_parts([self.forest], folder)
 
 
 @dataclass(frozen=True)
 class RandomForest:
-    """Trees grown on bootstrap samples, split by Gini impurity.
-
-    Trees are independent of each other, so a small table's forest is grown as several groves side
-    by side. That gives the same kind of forest, for 100 trees in about half the time.
-    """
+    """Trees grown on bootstrap samples, split by Gini impurity."""
 
     name: ClassVar[str] = "random_forest"
 
@@ -98,27 +76,19 @@ class RandomForest:
     seed: int = SEED
 
     def fit(self, examples: Examples) -> ForestModel:
-        seeds = random.Random(self.seed)
-        estimators = [
-            RandomForestClassifier(
-                numTrees=trees,
-                maxDepth=self.max_depth,
-                seed=seeds.getrandbits(48),
-                cacheNodeIds=True,
-                **_RAW_OUTPUT_ONLY,
-            )
-            for trees in self._grove_sizes(examples.n_rows)
-        ]
-        fits = (partial(_fit, estimator, examples.rows) for estimator in estimators)
-        groves = concurrently(examples.rows.sparkSession, fits)
-        return ForestModel(groves, len(examples.class_sizes))
-
-    def _grove_sizes(self, n_rows: int) -> list[int]:
-        if n_rows == 0:
-            return []
-        most = _MAX_GROVES if n_rows <= _MAX_ROWS_FOR_GROVES else 1
-        n_groves = min(most, max(self.trees // _MIN_TREES_PER_GROVE, 1))
-        return [(self.trees + grove) // n_groves for grove in range(n_groves)]
+        estimator = RandomForestClassifier(
+            numTrees=self.trees,
+            maxDepth=self.max_depth,
+            seed=self.seed,
+            cacheNodeIds=True,
+            **_RAW_OUTPUT_ONLY,
+        )
+        forest = _fit(estimator, examples.rows) if examples.n_rows else None
+        return ForestModel(forest, len(examples.class_sizes))
+
+    def load(self, spark: SparkSession, folder: str, n_classes: int) -> ForestModel:
+        (forest,) = _load_parts(spark, RandomForestClassificationModel, folder, 1)
+        return ForestModel(forest, n_classes)
 
 
 @dataclass(frozen=True)
@@ -132,6 +102,9 @@ class LogisticModel:
         chance = f"1 / (1 + exp(-{raw}[1]))" if raw else "0.5D"
         return scored.selectExpr(*vectors.columns, f"array(1 - {chance}, {chance}) AS {name}")
 
+    def save(self, folder: str) -> None:
+        _save_parts([self.model], folder)
+
 
 @dataclass(frozen=True)
 class Logistic:
@@ -146,6 +119,9 @@ class Logistic:
     def fit(self, examples: Examples) -> LogisticModel:
         return LogisticModel(self.fit_class(examples, 1) if examples.n_rows else None)
 
+    def load(self, spark: SparkSession, folder: str, n_classes: int) -> LogisticModel:
+        return LogisticModel(*_load_parts(spark, LogisticRegressionModel, folder, 1))
+
     def fit_class(self, examples: Examples, number: int) -> LogisticRegressionModel:
         """Learn one class against all others."""
         estimator = LogisticRegression(
@@ -168,6 +144,9 @@ class OneVsRestModel:
         log_odds = ", ".join(f"{raw}[1]" if raw else "double(NULL)" for raw in raws)
         return scored.selectExpr(*vectors.columns, f"array({log_odds}) AS {name}")
 
+    def save(self, folder: str) -> None:
+        _save_parts(self.models, folder)
+
 
 @dataclass(frozen=True)
 class OneVsRest:
@@ -186,6 +165,22 @@ class OneVsRest:
         models = dict(zip(present, concurrently(examples.rows.sparkSession, fits)))
         return OneVsRestModel([models.get(number) for number in range(len(examples.class_sizes))])
 
+    def load(self, spark: SparkSession, folder: str, n_classes: int) -> OneVsRestModel:
+        return OneVsRestModel(_load_parts(spark, LogisticRegressionModel, folder, n_classes))
+
+
+def _save_parts(models: Sequence, folder: str) -> None:
+    for number, model in enumerate(models):
+        if model is not None:
+            model.save(f"{folder}/{number}")
+
+
+def _load_parts(spark: SparkSession, kind: type, folder: str, n_parts: int) -> list:
+    def load(path: str):
+        return kind.load(path) if any_path_matches(spark, path) else None
+
+    return concurrently(spark, (partial(load, f"{folder}/{number}") for number in range(n_parts)))
+
 
 def _fit(estimator: Estimator, rows: DataFrame):
     """Fit a Spark ML model and detach its training summary.

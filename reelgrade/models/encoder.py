@@ -1,7 +1,7 @@
 """Turning numeric and categorical columns into feature vectors."""
 
 import json
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import astuple, dataclass, replace
 from functools import partial, reduce
 from itertools import accumulate
@@ -15,6 +15,8 @@ from reelgrade.operators.rows import small_table
 from reelgrade.operators.scaling import fit_spreads, indicator_quartiles, scaled
 from reelgrade.operators.vocabulary import VOCABULARY_SCHEMA, Categorical, Vocabulary
 
+Rearrange = Callable[[DataFrame], DataFrame]
+
 
 @dataclass(frozen=True)
 class FeatureSet:
@@ -31,8 +33,12 @@ class FeatureSet:
 
 def indicators(matches: str, n_slots: int, present: str = "1") -> str:
     """An array with ``present`` in the slots that ``Vocabulary.look_up`` matched, else 0."""
-    is_set = f"array_contains({matches}.slot, place)"
-    return f"transform(array_repeat(0, {n_slots}), (zero, place) -> if({is_set}, {present}, zero))"
+    zeros = f"array_repeat(0 * {present}, int(%s) - size(filled))"
+    return f"""aggregate(
+        {matches}.slot,
+        array_repeat({present}, 0),
+        (filled, slot) -> concat(filled, {zeros % "slot"}, array({present})),
+        filled -> concat(filled, {zeros % n_slots}))"""
 
 
 @dataclass(frozen=True)
@@ -60,6 +66,11 @@ class Encoder:
         vocabularies = concurrently(rows.sparkSession, _vocabulary_fits(rows, features))
         return cls(dict.fromkeys(features.numeric, 1), vocabularies, normalized=False)
 
+    @property
+    def columns(self) -> tuple[str, ...]:
+        """The columns that are encoded, in the order of their slots."""
+        return (*self.spreads, *(vocabulary.source.column for vocabulary in self.vocabularies))
+
     def without_implied_slots(self) -> "Encoder":
         """Drop the last slot of every single-valued column: it is set when no other one is."""
         vocabularies = [v if v.source.separator else v.without_last() for v in self.vocabularies]
@@ -99,16 +110,25 @@ class Encoder:
                 return vocabulary.source.column
         return list(self.spreads)[slot]
 
-    def arrays(self, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
-        """The kept columns and ``features``, an array with every slot."""
+    def arrays(
+        self, rows: DataFrame, keep: Sequence[str], rearrange: Rearrange | None = None
+    ) -> DataFrame:
+        """The kept columns and ``features``, an array with every slot.
+
+        ``rearrange`` may move the rows after their categories are looked up, while they are narrow.
+        """
+        matched = rearrange(self._matched(rows)) if rearrange else self._matched(rows)
         numbers = ", ".join(f"{number} / _norm" for number in self._numbers())
         blocks = (indicators(_matches(v), v.n_slots, "1D / _norm") for v in self.vocabularies)
         features = f"concat({', '.join([f'array({numbers})', *blocks])})"
-        return self._matched(rows).selectExpr(*keep, f"{features} AS features")
+        return matched.selectExpr(*keep, f"{features} AS features")
 
-    def vectors(self, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
+    def vectors(
+        self, rows: DataFrame, keep: Sequence[str], rearrange: Rearrange | None = None
+    ) -> DataFrame:
         """The kept columns and ``features``, a Spark ML vector."""
-        return self.arrays(rows, keep).withColumn("features", array_to_vector("features"))
+        arrays = self.arrays(rows, keep, rearrange)
+        return arrays.withColumn("features", array_to_vector("features"))
 
     def entries(self, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
         """The kept columns, ``slot``, ``feature`` and ``value`` for every value that is not 0.

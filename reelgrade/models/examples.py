@@ -3,13 +3,16 @@
 import math
 from dataclasses import dataclass
 
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelgrade.models.encoder import Encoder
 from reelgrade.sources.storage import materialize
 
-_MAX_ROWS_PER_PARTITION = 1_000_000
+ROWS_PER_TASK_SETTING = "spark.reelgrade.training.rowsPerTask"
+# Every task sends full statistics in each pass of a fit, so far fewer rows would not pay.
+_ROWS_PER_TASK = 25_000
+_MIN_TASKS = 4
 _COPIES_KEPT_TOGETHER = 1_000
 
 
@@ -25,27 +28,38 @@ class Examples:
         return sum(self.class_sizes)
 
     @classmethod
-    def arrange(cls, encoded: DataFrame, n_classes: int) -> "Examples":
-        """Partition and order rows of a class number ``label`` and an array ``features``.
+    def arrange(
+        cls, rows: DataFrame, encoder: Encoder, n_classes: int, rows_per_task: int | None = None
+    ) -> "Examples":
+        """Partition, order and encode rows of a class number ``label`` and the encoder's columns.
 
-        Bootstrap samples and floating-point sums depend on where each row lies. Here that follows
-        from the rows' values alone, not from the input's layout or the cluster's size. Identical
-        rows are counted and then dealt out in batches, so many copies do not fill one partition.
+        A fit gets a task for every ``rows_per_task`` rows, by default as ``ROWS_PER_TASK_SETTING``
+        says. Bootstrap samples and floating-point sums depend on where each row lies. Here that
+        follows from the rows' values alone, not from the input's layout or the cluster's size.
+        Identical rows are counted and then dealt out in batches, so many copies do not fill one
+        partition. Vectors are built only after the rows have moved.
         """
-        sizes = dict(encoded.groupBy("label").count().collect())
-        batch = _COPIES_KEPT_TOGETHER
-        place = ("features", "label", "first_copy")
-        arranged = (
-            encoded.groupBy("features", "label")
-            .agg(F.expr("count(*) AS copies"))
-            .selectExpr("*", f"explode(sequence(0, copies - 1, {batch})) AS first_copy")
-            .repartition(_partitions_for(sum(sizes.values())), *place)
-            .sortWithinPartitions(*place)
-            .selectExpr("*", f"explode(sequence(1, least({batch}, copies - first_copy)))")
+        setting = rows.sparkSession.conf.get(ROWS_PER_TASK_SETTING, str(_ROWS_PER_TASK))
+        sizes = dict(rows.groupBy("label").count().collect())
+        n_tasks = max(math.ceil(sum(sizes.values()) / (rows_per_task or int(setting))), _MIN_TASKS)
+        content, batch = ("label", *encoder.columns), _COPIES_KEPT_TOGETHER
+        batches = (
+            rows.groupBy(*content)
+            .agg(F.expr("count(*) AS _copies"))
+            .selectExpr("*", f"explode(sequence(0, _copies - 1, {batch})) AS _first_copy")
         )
-        features = array_to_vector("features").alias("features")
-        rows = materialize(arranged.select(_label("label", n_classes), features))
-        return cls(rows, tuple(sizes.get(number, 0) for number in range(n_classes)))
+
+        def deal(matched: DataFrame) -> DataFrame:
+            place = F.xxhash64(*content, "_first_copy")
+            return (
+                matched.repartition(n_tasks, place)
+                .sortWithinPartitions(place, *content)
+                .selectExpr("*", f"explode(sequence(1, least({batch}, _copies - _first_copy)))")
+            )
+
+        vectors = encoder.vectors(batches, keep=["label"], rearrange=deal)
+        stored = materialize(vectors.select(_label("label", n_classes), "features"))
+        return cls(stored, tuple(sizes.get(number, 0) for number in range(n_classes)))
 
     def one_against_rest(self, number: int) -> DataFrame:
         """The rows, labelled 1 if they are of the given class and 0 otherwise."""
@@ -56,8 +70,3 @@ def _label(class_number: str, n_classes: int) -> Column:
     """Declaring the classes spares Spark ML a scan, and keeps those that have no rows."""
     classes = {"ml_attr": {"type": "nominal", "num_vals": n_classes}}
     return F.expr(f"double({class_number})").alias("label", metadata=classes)
-
-
-def _partitions_for(n_rows: int) -> int:
-    """Every partition sends full statistics in each pass of a fit, so few large ones are best."""
-    return max(math.isqrt(n_rows) // 100 + 1, math.ceil(n_rows / _MAX_ROWS_PER_PARTITION))

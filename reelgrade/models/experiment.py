@@ -1,8 +1,8 @@
 """Training classifiers on one part of a table and trying them on the other."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -52,14 +52,16 @@ class Predictor:
 
 @dataclass(frozen=True)
 class Experiment:
-    """Stored rows with a ``split`` column, and an encoder fitted on the train rows alone."""
+    """Stored rows with a ``split`` column, and the encoder that their models use."""
 
     rows: DataFrame
     encoder: Encoder
+    # Gives a model that was trained earlier with this encoder, if there is one.
+    load_saved: Callable[[Target, Classifier], Model | None] | None = None
 
     @classmethod
     def of(cls, rows: DataFrame, features: FeatureSet) -> "Experiment":
-        """Fit the encoder. The rows are read many times, so they should be materialised."""
+        """Fit the encoder to the train rows. They are read many times, so should be stored."""
         return cls(rows, Encoder.fit(rows.where("split = 'train'"), features))
 
     @property
@@ -70,32 +72,38 @@ class Experiment:
     def test(self) -> DataFrame:
         return self.rows.where("split = 'test'")
 
-    def fit(self, target: Target, *classifiers: Classifier) -> list[Predictor]:
-        """Train the classifiers side by side on the same encoded train rows."""
-        encoded = self.encoder.arrays(self.train, keep=[f"{target.class_number} AS label"])
-        examples = Examples.arrange(encoded, len(target.classes))
-        fits = (partial(classifier.fit, examples) for classifier in classifiers)
-        models = concurrently(self.rows.sparkSession, fits)
-        return [
-            Predictor(classifier.name, self.encoder, target, model)
-            for classifier, model in zip(classifiers, models)
-        ]
+    def fit(
+        self, target: Target, *classifiers: Classifier, rows_per_task: int | None = None
+    ) -> list[Predictor]:
+        """Train the classifiers side by side on the same encoded train rows, unless they are saved.
+
+        ``rows_per_task`` sets how widely the training is spread; see ``Examples.arrange``.
+        """
+        models = {c: self.load_saved(target, c) if self.load_saved else None for c in classifiers}
+        if missing := [classifier for classifier, model in models.items() if model is None]:
+            rows = self.train.selectExpr(f"{target.class_number} AS label", *self.encoder.columns)
+            examples = Examples.arrange(rows, self.encoder, len(target.classes), rows_per_task)
+            fits = (partial(classifier.fit, examples) for classifier in missing)
+            models.update(zip(missing, concurrently(self.rows.sparkSession, fits)))
+        return [Predictor(c.name, self.encoder, target, models[c]) for c in classifiers]
 
     def held_out(self, predictors: Sequence[Predictor], keep: Sequence[str] = ()) -> DataFrame:
         """``model``, the kept columns, ``actual``, ``predicted`` and ``scores`` per test row.
 
-        The predictions are stored, so the models are not shipped again with every later stage.
+        The predictors share a target. The rows are encoded once and scored by all in one pass. The
+        scores are stored, so the models are not shipped again with every later stage.
         """
-
-        def stored_predictions(predictor: Predictor) -> DataFrame:
-            actual = predictor.target.column
-            predictions = predictor.predict(self.test, [*keep, actual]).selectExpr(
-                f"'{predictor.name}' AS model", *keep, f"{actual} AS actual", "predicted", "scores"
-            )
-            return materialize(predictions)
-
-        steps = (partial(stored_predictions, predictor) for predictor in predictors)
-        return reduce(DataFrame.union, concurrently(self.rows.sparkSession, steps))
+        (target,) = {predictor.target for predictor in predictors}
+        scored = self.encoder.vectors(self.test, [*keep, f"{target.column} AS actual"])
+        for number, predictor in enumerate(predictors):
+            scored = predictor.model.score(scored, f"_scores_{number}")
+        by_model = ", ".join(f"'{p.name}', _scores_{number}" for number, p in enumerate(predictors))
+        predicted = f"{target.best_class('scores')} AS predicted"
+        return (
+            materialize(scored.drop("features"))
+            .selectExpr("*", f"explode(map({by_model})) AS (model, scores)")
+            .selectExpr("model", *keep, "actual", predicted, "scores")
+        )
 
 
 def accuracies(held_out: DataFrame) -> dict[str, float]:

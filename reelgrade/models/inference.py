@@ -4,7 +4,8 @@ Spark's ``GeneralizedLinearRegression`` also gives standard errors, but it takes
 and diverges on long-tailed columns such as budgets. Here a step is halved until the fit improves.
 """
 
-from collections.abc import Mapping, Sequence
+import math
+from collections.abc import Iterable, Mapping, Sequence
 from itertools import repeat
 from typing import NamedTuple
 
@@ -17,7 +18,6 @@ from reelgrade.operators.rows import named
 
 INTERCEPT = "intercept"
 
-_MAX_SCANS = 100
 # The fit has converged when the next step is shorter than this many standard errors.
 _STEP_TOLERANCE = 1e-8
 # Sums of the same terms in another order differ by far less than this share.
@@ -26,6 +26,10 @@ _SUM_NOISE = 1e-12
 _MAX_CONDITION = 1e13
 
 
+class ConvergenceError(RuntimeError):
+    """A fit used up its scans without reaching the maximum or showing that there is none."""
+
+
 class Estimate(NamedTuple):
     coefficient: float | None = None
     std_error: float | None = None
@@ -41,32 +45,40 @@ class _Fit(NamedTuple):
 
 
 def logistic_estimates(
-    rows: DataFrame, label: str, predictors: Mapping[str, str]
+    rows: DataFrame, label: str, predictors: Mapping[str, str], max_scans: int = 500
 ) -> dict[str, Estimate]:
     """The maximum-likelihood estimate for each predictor expression and for the intercept.
 
     Newton's method needs about a dozen scans of ``rows``, each reduced to a small matrix.
     Collinear predictors give one of the equally good fits, without errors. If the classes can be
-    separated perfectly there is no finite maximum, which shows as enormous errors.
+    separated there is no finite maximum: the fit stops at coefficients that separate them, with
+    infinite errors. Unconverged coefficients are never returned.
     """
     if rows.isEmpty():
         return {}
     terms = {**predictors, INTERCEPT: "1D"}
     design = rows.selectExpr(f"{label} = 1 AS _positive", *named(terms))
     best = _evaluate(design, list(terms), np.zeros(len(terms)))
-    damping = 1.0
-    for _ in range(_MAX_SCANS):
+    damping, last_gain = 1.0, math.inf
+    for _ in range(max_scans):
+        # A single row on the wrong side would cost at least this much.
+        if best.log_likelihood > -math.log(2):
+            return _estimates(terms, best, repeat(math.inf))
         covariance, is_unique = _invert(best.information)
         step = covariance @ best.gradient
-        if converged := step @ best.gradient < _STEP_TOLERANCE**2:
-            break
+        gain = step @ best.gradient
+        is_rounding = last_gain <= gain < -best.log_likelihood * _SUM_NOISE
+        if gain < _STEP_TOLERANCE**2 or is_rounding:
+            errors = np.sqrt(covariance.diagonal()).tolist() if is_unique else repeat(None)
+            return _estimates(terms, best, errors)
         trial = _evaluate(design, list(terms), best.coefficients + damping * step)
-        if trial.log_likelihood >= best.log_likelihood * (1 + _SUM_NOISE):
-            best, damping = trial, 1.0
-        else:
-            damping /= 2
-    errors = np.sqrt(covariance.diagonal()).tolist() if converged and is_unique else repeat(None)
-    return dict(zip(terms, map(Estimate, best.coefficients.tolist(), errors)))
+        improves = trial.log_likelihood >= best.log_likelihood * (1 + _SUM_NOISE)
+        best, damping, last_gain = (trial, 1.0, gain) if improves else (best, damping / 2, gain)
+    raise ConvergenceError(f"the logistic fit did not converge in {max_scans} scans")
+
+
+def _estimates(terms: Iterable[str], fit: _Fit, errors: Iterable) -> dict[str, Estimate]:
+    return dict(zip(terms, map(Estimate, fit.coefficients.tolist(), errors)))
 
 
 def _evaluate(design: DataFrame, terms: Sequence[str], coefficients: np.ndarray) -> _Fit:

@@ -1,6 +1,6 @@
-"""Measuring what a column is worth to a model by feeding it another row's value."""
+"""Measuring what a column means to a model by feeding it other values."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -36,3 +36,21 @@ def accuracy_drops(
     scores = dict(by_column.collect())
     intact = scores.pop(None, None)
     return {name: intact - score for name, score in scores.items()}
+
+
+def mean_responses(
+    predictor: Predictor, rows: DataFrame, values: Mapping[str, Sequence[int]]
+) -> DataFrame:
+    """The ``mean_probability`` of class 1 with a ``feature`` set to one ``feature_value`` at a time.
+
+    One pass scores all variants where the rows lie. The sums are decimal, so their order is of no
+    account.
+    """
+    pairs = (f"('{name}', {value}L)" for name in values for value in sorted({*values[name]}))
+    settings = f"CAST(array({', '.join(pairs)}) AS array<struct<name:string,value:bigint>>)"
+    variants = rows.selectExpr(
+        *predictor.encoder.columns, f"inline({settings}) AS (feature, feature_value)"
+    ).withColumns({n: F.expr(f"if(feature = '{n}', feature_value, {n})") for n in values})
+    mean = "double(sum(CAST(scores[1] AS decimal(28, 18)))) / count(*) AS mean_probability"
+    setting = ["feature", "feature_value"]
+    return predictor.predict(variants, keep=setting).groupBy(*setting).agg(F.expr(mean))

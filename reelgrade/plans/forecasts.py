@@ -1,36 +1,26 @@
 """Predict the success of movies that a model has not seen: new, later or top-grossing ones."""
 
 from collections import Counter
-from dataclasses import dataclass
 from fractions import Fraction
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelgrade.functions.labels import BAND_COUNT
-from reelgrade.models.classifiers import ForestModel
 from reelgrade.models.encoder import Encoder, FeatureSet
 from reelgrade.models.experiment import Experiment, Target
-from reelgrade.operators.concurrency import concurrently
 from reelgrade.operators.metrics import accuracy
 from reelgrade.operators.quantiles import exact_quantiles
 from reelgrade.operators.rows import all_present, complete_rows, named, small_table
 from reelgrade.operators.sampling import with_split
+from reelgrade.operators.statistics import distribution_distances
 from reelgrade.operators.vocabulary import Categorical
 from reelgrade.plans.features import CONTENT_RATING, GENRES, MOVIE_FEATURES
 from reelgrade.plans.grading import read_outcomes
 from reelgrade.plans.parsing import number_field, summarize_people
-from reelgrade.plans.preparation import TRAINING, prepare_training, top_grossing_catalog
-from reelgrade.plans.studies import (
-    GRADE,
-    GRADE_FOREST,
-    GRADE_LOGISTIC,
-    PROFIT_FOREST,
-    PROFITABLE,
-    grade_experiment,
-)
-from reelgrade.sources.storage import materialize
+from reelgrade.plans.preparation import TRAINING, read_prepared, top_grossing_catalog
+from reelgrade.plans.studies import GRADE_FOREST, GRADE_LOGISTIC, PROFIT_FOREST, PROFITABLE
+from reelgrade.sources.storage import materialize, releases_checkpoints
 from reelgrade.sources.tables import Locations, read_table
 
 # What is known about a movie before it is released.
@@ -74,70 +64,31 @@ def parse_submissions(submissions: DataFrame) -> DataFrame:
     )
 
 
-@dataclass(frozen=True)
-class MovieScorer:
-    """The study's two forests, with the categories and spreads that they were trained with."""
-
-    encoder: Encoder
-    grade_forest: ForestModel
-    profit_forest: ForestModel
-
-    @classmethod
-    def train(cls, spark: SparkSession, locations: Locations) -> "MovieScorer":
-        """Train the same forests that ``compare_multiclass`` and ``compare_binary`` evaluate."""
-        experiment = grade_experiment(spark, locations)
-        fits = [
-            partial(experiment.fit, GRADE, GRADE_FOREST),
-            partial(experiment.fit, PROFITABLE, PROFIT_FOREST),
-        ]
-        (of_grade,), (of_profit,) = concurrently(spark, fits)
-        return cls(experiment.encoder, of_grade.model, of_profit.model)
-
-    def score(self, parsed: DataFrame) -> DataFrame:
-        """Score parsed submissions. Those that are not scorable get nulls."""
-        vectors = self.encoder.vectors(parsed.fillna(0), keep=["submission_id", "scorable"])
-        scored = self.profit_forest.score(self.grade_forest.score(vectors, "grades"), "outcomes")
-        return scored.selectExpr(
-            "submission_id",
-            "scorable",
-            f"if(scorable, {GRADE.best_class('grades')}, NULL) AS predicted_grade",
-            "if(scorable, array_max(grades), NULL) AS grade_probability",
-            "if(scorable, outcomes[1], NULL) AS profit_probability",
-        )
-
-    def save(self, spark: SparkSession, folder: str) -> None:
-        """Write the encoder and both forests to a new folder."""
-        writes = [
-            partial(self.encoder.save, spark, f"{folder}/encoder"),
-            partial(self.grade_forest.save, spark, f"{folder}/grade_forest"),
-            partial(self.profit_forest.save, spark, f"{folder}/profit_forest"),
-        ]
-        concurrently(spark, writes)
-
-    @classmethod
-    def load(cls, spark: SparkSession, folder: str) -> "MovieScorer":
-        """Read what ``save`` wrote."""
-        reads = [
-            partial(Encoder.load, spark, f"{folder}/encoder"),
-            partial(ForestModel.load, spark, f"{folder}/grade_forest", len(GRADE.classes)),
-            partial(ForestModel.load, spark, f"{folder}/profit_forest", len(PROFITABLE.classes)),
-        ]
-        return cls(*concurrently(spark, reads))
-
-
-def score_new_rows(spark: SparkSession, locations: Locations) -> DataFrame:
-    """Predict the profit grade and the chance of a profit for every submitted movie."""
-    submissions = parse_submissions(read_table(spark, locations, "submissions")).distinct()
-    return MovieScorer.train(spark, locations).score(submissions)
+def _scorable_submissions(spark: SparkSession, locations: Locations) -> DataFrame:
+    return complete_rows(parse_submissions(read_table(spark, locations, "submissions"))).distinct()
 
 
+@releases_checkpoints
 def encode_new_rows(spark: SparkSession, locations: Locations) -> DataFrame:
     """Encode the scorable submissions with the categories and spreads of the prepared table."""
-    movies = materialize(prepare_training(spark, locations).selectExpr(*MOVIE_FEATURES.columns))
-    submissions = complete_rows(parse_submissions(read_table(spark, locations, "submissions")))
-    return Encoder.fit(movies, MOVIE_FEATURES).entries(submissions.distinct(), ["submission_id"])
+    movies = materialize(read_prepared(spark, locations).selectExpr(*MOVIE_FEATURES.columns))
+    submissions = _scorable_submissions(spark, locations)
+    return Encoder.fit(movies, MOVIE_FEATURES).entries(submissions, ["submission_id"])
+
+
+@releases_checkpoints
+def feature_drift(spark: SparkSession, locations: Locations) -> DataFrame:
+    """Measure how far each numeric feature of the new movies lies from the prepared table.
+
+    ``distance`` is the Kolmogorov-Smirnov statistic, and ``n_outside`` counts the scorable
+    submissions beyond the prepared range. Scores deserve less trust the higher they are.
+    """
+    prepared, new = read_prepared(spark, locations), _scorable_submissions(spark, locations)
+    distances = distribution_distances(prepared, new, MOVIE_FEATURES.numeric)
+    return distances.withColumnRenamed("n_old", "n_prepared")
 
 
+@releases_checkpoints
 def prerelease_forecast(spark: SparkSession, locations: Locations) -> DataFrame:
     """Forecast the profitability of later movies from earlier ones, by what is known in advance.
 
@@ -154,6 +105,7 @@ def prerelease_forecast(spark: SparkSession, locations: Locations) -> DataFrame:
     return forest.predict(experiment.test, keep).selectExpr(*keep, "scores[1] AS probability")
 
 
+@releases_checkpoints
 def revenue_band_study(spark: SparkSession, locations: Locations) -> DataFrame:
     """Predict the revenue band of top-grossing movies, by forest and by logistic regression.
 

@@ -1,7 +1,11 @@
 """DuckDB SQL for the result of ``forecasts`` that needs no trained model."""
 
+from reelgrade.plans.features import MOVIE_FEATURES
 from reelgrade.plans.features_sql import NUMERIC_CELLS, WITH_FEATURES
 from reelgrade.plans.parsing_sql import MONTH, PEOPLE, YEAR, numbers, texts
+from reelgrade.plans.preparation_sql import PREPARE_TRAINING
+
+_NUMBERS = ", ".join(MOVIE_FEATURES.numeric)
 
 SCORABLE_SUBMISSIONS = f"""
 SELECT DISTINCT * FROM (
@@ -31,3 +35,21 @@ SELECT submission_id, slot::INTEGER AS slot, feature,
        value / sum(abs(value)) OVER (PARTITION BY submission_id) AS value
 FROM encoded WHERE value != 0
 """
+
+FEATURE_DRIFT = f"""
+WITH both_groups AS (
+    SELECT {_NUMBERS}, 1 AS old, 0 AS new FROM ({PREPARE_TRAINING})
+    UNION ALL SELECT {_NUMBERS}, 0, 1 FROM ({SCORABLE_SUBMISSIONS})
+), shares AS (
+    SELECT *, sum(old) OVER up_to / nullif(sum(old) OVER whole, 0) AS old_share,
+           sum(new) OVER up_to / nullif(sum(new) OVER whole, 0) AS new_share,
+           min(x) FILTER (old = 1) OVER whole AS low, max(x) FILTER (old = 1) OVER whole AS high
+    FROM both_groups UNPIVOT (x FOR feature IN ({_NUMBERS}))
+    WINDOW whole AS (PARTITION BY feature), up_to AS (PARTITION BY feature ORDER BY x)
+)
+SELECT feature, count(*) FILTER (old = 1) AS n_prepared, count(*) FILTER (new = 1) AS n_new,
+       max(abs(old_share - new_share)) AS distance,
+       if(distance IS NULL, NULL, count(*) FILTER (x < low OR x > high)) AS n_outside
+FROM (SELECT unnest({list(MOVIE_FEATURES.numeric)}) AS feature) LEFT JOIN shares USING (feature)
+GROUP BY feature
+"""

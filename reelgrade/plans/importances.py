@@ -1,19 +1,31 @@
 """Ask the trained models which factors matter to a movie's success."""
 
+from fractions import Fraction
+
 from pyspark.sql import DataFrame, SparkSession
 
 from reelgrade.models.encoder import Encoder
 from reelgrade.models.experiment import Predictor
 from reelgrade.models.inference import INTERCEPT, Estimate, logistic_estimates
-from reelgrade.models.permutation import accuracy_drops
+from reelgrade.models.permutation import accuracy_drops, mean_responses
+from reelgrade.operators.quantiles import exact_quantiles
 from reelgrade.operators.rows import small_table
 from reelgrade.operators.scaling import fit_spreads, scaled
 from reelgrade.plans.features import MOVIE_FEATURES
 from reelgrade.plans.grading import read_outcomes
-from reelgrade.plans.studies import GRADE, GRADE_FOREST, grade_experiment
-from reelgrade.sources.storage import materialize
+from reelgrade.plans.studies import (
+    GRADE,
+    GRADE_FOREST,
+    PROFIT_FOREST,
+    PROFITABLE,
+    grade_experiment,
+    profit_experiment,
+)
+from reelgrade.sources.storage import materialize, releases_checkpoints
 from reelgrade.sources.tables import Locations
 
+_DECILES = [Fraction(k, 10) for k in range(1, 10)]
+
 
 def ranked_factors(forest: Predictor) -> list[tuple[str, float]]:
     """Every source column with the summed importance of its slots, the most important first."""
@@ -23,6 +35,7 @@ def ranked_factors(forest: Predictor) -> list[tuple[str, float]]:
     return sorted(totals.items(), key=lambda total: (-total[1], total[0]))
 
 
+@releases_checkpoints
 def feature_importance(spark: SparkSession, locations: Locations) -> DataFrame:
     """Give the five-grade forest's importance of every number, content rating and genre."""
     experiment = grade_experiment(spark, locations)
@@ -35,6 +48,7 @@ def feature_importance(spark: SparkSession, locations: Locations) -> DataFrame:
     )
 
 
+@releases_checkpoints
 def importance_ranking(spark: SparkSession, locations: Locations) -> DataFrame:
     """Rank the 14 factors by how much they matter to the profit grade: the study's answer."""
     (forest,) = grade_experiment(spark, locations).fit(GRADE, GRADE_FOREST)
@@ -42,6 +56,7 @@ def importance_ranking(spark: SparkSession, locations: Locations) -> DataFrame:
     return small_table(spark, ranking, "feature string, importance double, importance_rank int")
 
 
+@releases_checkpoints
 def permutation_importance(spark: SparkSession, locations: Locations) -> DataFrame:
     """Measure how much held-out accuracy the grade forest loses when each factor is scrambled.
 
@@ -55,6 +70,19 @@ def permutation_importance(spark: SparkSession, locations: Locations) -> DataFra
     return small_table(spark, factors, "feature string, importance double, accuracy_drop double")
 
 
+@releases_checkpoints
+def factor_response(spark: SparkSession, locations: Locations) -> DataFrame:
+    """Show how the forest's chance of a profit rises or falls along each numeric factor.
+
+    Each factor is set to each of its distinct deciles in all rows, and the chances are averaged.
+    """
+    experiment = profit_experiment(spark, locations)
+    (forest,) = experiment.fit(PROFITABLE, PROFIT_FOREST)
+    deciles = exact_quantiles(experiment.rows, MOVIE_FEATURES.numeric, _DECILES).values
+    return mean_responses(forest, experiment.rows, deciles)
+
+
+@releases_checkpoints
 def logistic_coefficients(spark: SparkSession, locations: Locations) -> DataFrame:
     """Tell in which direction, and how surely, each numeric factor moves the odds of a profit.
 

@@ -2,13 +2,17 @@
 
 import logging
 from functools import partial
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from reelgrade.models.experiment import Experiment, accuracies
 from reelgrade.operators.concurrency import concurrently
 from reelgrade.operators.rows import small_table
+from reelgrade.operators.sampling import with_split
+from reelgrade.plans.features import fit_feature_matrix
+from reelgrade.plans.grading import read_outcomes
 from reelgrade.plans.importances import ranked_factors
 from reelgrade.plans.studies import (
     GRADE,
@@ -17,6 +21,7 @@ from reelgrade.plans.studies import (
     grade_experiment,
     profit_model_areas,
 )
+from reelgrade.sources.storage import releases_checkpoints
 from reelgrade.sources.tables import Locations
 
 logger = logging.getLogger(__name__)
@@ -24,21 +29,60 @@ logger = logging.getLogger(__name__)
 _SHOWN_PREDICTIONS = 5
 
 
+class Study(NamedTuple):
+    """The figures of one run, and five of its grade forest's held-out predictions."""
+
+    figures: DataFrame
+    predictions: DataFrame
+
+
+@releases_checkpoints
 def profit_study(spark: SparkSession, locations: Locations) -> DataFrame:
     """Run the whole study on one preparation: counts, grade ranges, model scores and importances.
 
-    Five held-out predictions of the grade forest are logged beside their labels.
+    Five held-out predictions are logged beside their labels; ``run_study`` gives them as rows.
+    """
+    study = run_study(spark, locations)
+    for row in study.predictions.collect():
+        logger.info("held-out movie %s: grade %s, predicted %s", *row)
+    return study.figures
+
+
+@releases_checkpoints
+def feature_matrix_study(spark: SparkSession, locations: Locations) -> DataFrame:
+    """Train the four models on ``feature_matrix`` as it is; give their scores and importances.
+
+    There every slot is scaled, over all rows, which erases most ratings and genres. Set beside
+    ``profit_study``, this shows what that costs.
     """
+    graded, encoder = fit_feature_matrix(read_outcomes(spark, locations))
+    experiment = Experiment(with_split(graded, "movie_id"), encoder)
+    fit_grades = partial(experiment.fit, GRADE, GRADE_FOREST, GRADE_LOGISTIC)
+    of_grades, areas = concurrently(spark, [fit_grades, partial(profit_model_areas, experiment)])
+    scores = accuracies(experiment.held_out(of_grades))
+    sections = {"accuracy": {model.name: scores.get(model.name) for model in of_grades}, **areas}
+    figures = [(section, *item) for section, items in sections.items() for item in items.items()]
+    shares = small_table(spark, of_grades[0].model.importances().items(), "slot int, share double")
+    by_slot = encoder.slots(spark).join(shares, "slot", "left")
+    importances = by_slot.selectExpr("'importance'", "feature", "coalesce(share, 0D)")
+    schema = "section string, item string, value double"
+    return small_table(spark, figures, schema).union(importances)
+
+
+def run_study(spark: SparkSession, locations: Locations) -> Study:
+    """The figures of ``profit_study`` and its five predictions, from one training."""
     experiment = grade_experiment(spark, locations)
     parts = (_exact_sections, _grade_sections, profit_model_areas)
-    exact, of_grades, of_profit = concurrently(spark, (partial(part, experiment) for part in parts))
+    results = concurrently(spark, (partial(part, experiment) for part in parts))
+    exact, (of_grades, shown), of_profit = results
     figures = [
         (section, item, value, None) if section in exact else (section, item, None, value)
         for section, items in {**exact, **of_grades, **of_profit}.items()
         for item, value in items.items()
     ]
     schema = "section string, item string, exact_value bigint, learned_value double"
-    return small_table(spark, figures, schema)
+    predictions = small_table(spark, shown, "movie_id bigint, grade string, predicted_grade string")
+    return Study(small_table(spark, figures, schema), predictions)
 
 
 def _exact_sections(experiment: Experiment) -> dict[str, dict[str, int]]:
@@ -54,16 +98,14 @@ def _exact_sections(experiment: Experiment) -> dict[str, dict[str, int]]:
     }
 
 
-def _grade_sections(experiment: Experiment) -> dict[str, dict[str, float | None]]:
+def _grade_sections(experiment: Experiment) -> tuple[dict[str, dict], list[Row]]:
     forest, logistic = experiment.fit(GRADE, GRADE_FOREST, GRADE_LOGISTIC)
     held_out = experiment.held_out([forest, logistic], keep=["movie_id"])
     in_no_order = held_out.where(f"model = '{forest.name}'").orderBy(F.xxhash64("movie_id"))
-    for row in in_no_order.take(_SHOWN_PREDICTIONS):
-        logger.info(
-            "held-out movie %s: grade %s, predicted %s", row.movie_id, row.actual, row.predicted
-        )
+    shown = in_no_order.select("movie_id", "actual", "predicted").take(_SHOWN_PREDICTIONS)
     scores = accuracies(held_out)
-    return {
+    sections = {
         "accuracy": {model.name: scores.get(model.name) for model in (forest, logistic)},
         "importance": dict(ranked_factors(forest)),
     }
+    return sections, shown

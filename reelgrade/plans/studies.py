@@ -14,14 +14,15 @@ from pyspark.sql import functions as F
 from reelgrade.functions.labels import GRADES
 from reelgrade.models.classifiers import Classifier, Logistic, OneVsRest, RandomForest
 from reelgrade.models.experiment import Experiment, Target, accuracies
+from reelgrade.models.saved import SavedModels
 from reelgrade.models.tuning import cross_validate
 from reelgrade.operators.metrics import roc_areas
 from reelgrade.operators.rows import small_table
 from reelgrade.operators.sampling import with_split
 from reelgrade.plans.features import MOVIE_FEATURES
 from reelgrade.plans.grading import grade_movies, read_outcomes
-from reelgrade.sources.storage import materialize
-from reelgrade.sources.tables import Locations
+from reelgrade.sources.storage import materialize, releases_checkpoints
+from reelgrade.sources.tables import MODELS, Locations, named_location
 
 GRADE = Target("grade", GRADES)
 PROFITABLE = Target("profitable", (0, 1))
@@ -31,13 +32,19 @@ GRADE_FOREST = RandomForest(trees=100, max_depth=10)
 GRADE_LOGISTIC = OneVsRest(Logistic(max_iterations=20, tolerance=1e-6))
 PROFIT_FOREST = RandomForest(trees=20, max_depth=10)
 PROFIT_LOGISTIC = Logistic(max_iterations=20, tolerance=1e-6)
-
-# Forests of different size and depth, and logistic models with and without a penalty.
+STUDY_MODELS = {
+    "grade_forest": (GRADE, GRADE_FOREST),
+    "grade_logistic": (GRADE, GRADE_LOGISTIC),
+    "profit_forest": (PROFITABLE, PROFIT_FOREST),
+    "profit_logistic": (PROFITABLE, PROFIT_LOGISTIC),
+}
+
+# The study's own grade models, against smaller forests and a penalised logistic model.
 TUNING_CANDIDATES = (
+    GRADE_FOREST,
     RandomForest(trees=20, max_depth=5),
-    RandomForest(trees=20, max_depth=10),
     RandomForest(trees=50, max_depth=7),
-    OneVsRest(Logistic(l2_penalty=0.0)),
+    GRADE_LOGISTIC,
     OneVsRest(Logistic(l2_penalty=0.01)),
 )
 
@@ -47,13 +54,21 @@ _STUDY_COLUMNS = ("movie_id", "revenue", "profit", "profitable", "split", *MOVIE
 def grade_experiment(spark: SparkSession, locations: Locations) -> Experiment:
     """The prepared movies with both labels, grade and profitable, split and ready to learn from."""
     movies = with_split(read_outcomes(spark, locations), "movie_id")
-    return Experiment.of(grade_movies(movies, _STUDY_COLUMNS).rows, MOVIE_FEATURES)
+    return _experiment(grade_movies(movies, _STUDY_COLUMNS).rows, locations)
 
 
 def profit_experiment(spark: SparkSession, locations: Locations) -> Experiment:
     """The same without grades, which spares the sort."""
     movies = with_split(read_outcomes(spark, locations), "movie_id")
-    return Experiment.of(materialize(movies.selectExpr(*_STUDY_COLUMNS)), MOVIE_FEATURES)
+    return _experiment(materialize(movies.selectExpr(*_STUDY_COLUMNS)), locations)
+
+
+def _experiment(movies: DataFrame, locations: Locations) -> Experiment:
+    """If the locations name saved ``models``, those and their encoder serve instead of new ones."""
+    if folder := named_location(locations, MODELS):
+        saved = SavedModels.open(movies.sparkSession, folder)
+        return Experiment(movies, saved.encoder, saved.load)
+    return Experiment.of(movies, MOVIE_FEATURES)
 
 
 def _row_counts(experiment: Experiment) -> Row:
@@ -65,12 +80,14 @@ def _row_counts(experiment: Experiment) -> Row:
     ).first()
 
 
+@releases_checkpoints
 def forest_multiclass(spark: SparkSession, locations: Locations) -> DataFrame:
     """Train the five-grade random forest and give its prediction for every prepared row."""
     predictions = _grade_predictions(spark, locations, GRADE_FOREST)
     return predictions.selectExpr("* EXCEPT (scores)", "array_max(scores) AS probability")
 
 
+@releases_checkpoints
 def logistic_one_vs_rest(spark: SparkSession, locations: Locations) -> DataFrame:
     """Train one logistic model per grade, and give every row's five log-odds and winning grade."""
     log_odds = (f"scores[{number}] AS score_{grade.lower()}" for number, grade in enumerate(GRADES))
@@ -85,11 +102,13 @@ def _grade_predictions(spark: SparkSession, locations: Locations, model: Classif
     return predictions.withColumnRenamed("predicted", "predicted_grade")
 
 
+@releases_checkpoints
 def forest_binary(spark: SparkSession, locations: Locations) -> DataFrame:
     """Train the profit-or-loss random forest and give every row's probability of a profit."""
     return _profit_predictions(spark, locations, PROFIT_FOREST)
 
 
+@releases_checkpoints
 def logistic_binary(spark: SparkSession, locations: Locations) -> DataFrame:
     """Train the profit-or-loss logistic model and give every row's probability of a profit."""
     return _profit_predictions(spark, locations, PROFIT_LOGISTIC)
@@ -104,6 +123,7 @@ def _profit_predictions(spark: SparkSession, locations: Locations, model: Classi
     )
 
 
+@releases_checkpoints
 def compare_multiclass(spark: SparkSession, locations: Locations) -> DataFrame:
     """Train both five-grade models on one split and compare their held-out accuracy."""
     experiment = grade_experiment(spark, locations)
@@ -129,6 +149,7 @@ def profit_model_areas(experiment: Experiment) -> dict[str, dict[str, float | No
     }
 
 
+@releases_checkpoints
 def compare_binary(spark: SparkSession, locations: Locations) -> DataFrame:
     """Train both profit-or-loss models on one split and compare their held-out ROC areas.
 
@@ -145,6 +166,7 @@ def compare_binary(spark: SparkSession, locations: Locations) -> DataFrame:
     )
 
 
+@releases_checkpoints
 def profit_calibration(spark: SparkSession, locations: Locations) -> DataFrame:
     """Check whether the two models' chances of a profit come true on the held-out rows.
 
@@ -161,6 +183,7 @@ def profit_calibration(spark: SparkSession, locations: Locations) -> DataFrame:
     )
 
 
+@releases_checkpoints
 def grade_confusion(spark: SparkSession, locations: Locations) -> DataFrame:
     """Count which grades each five-grade model mistakes for which on the held-out rows."""
     experiment = grade_experiment(spark, locations)
@@ -178,6 +201,7 @@ def grade_confusion(spark: SparkSession, locations: Locations) -> DataFrame:
     )
 
 
+@releases_checkpoints
 def tune_classifiers(
     spark: SparkSession,
     locations: Locations,

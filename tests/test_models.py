@@ -5,11 +5,11 @@ import pytest
 from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
-from reelgrade.models.classifiers import ForestModel, Logistic, OneVsRest, RandomForest
+from reelgrade.models.classifiers import Logistic, OneVsRest, RandomForest
 from reelgrade.models.encoder import Encoder, FeatureSet
 from reelgrade.models.examples import Examples
 from reelgrade.models.experiment import Experiment, Target, accuracies
-from reelgrade.models.inference import INTERCEPT, logistic_estimates
+from reelgrade.models.inference import INTERCEPT, ConvergenceError, logistic_estimates
 from reelgrade.models.permutation import accuracy_drops
 from reelgrade.models.tuning import cross_validate
 from reelgrade.operators.rows import small_table
@@ -74,12 +74,12 @@ class TestEncoder:
 
 
 def test_copies_of_one_example_are_all_kept_and_spread(spark):
-    rows = spark.range(160_500).selectExpr("id % 2 AS label", "array(1D * label * id) AS features")
-    examples = Examples.arrange(rows, n_classes=3)
+    rows = spark.range(160_500).selectExpr("id % 2 AS label", "label * id AS x")
+    examples = Examples.arrange(rows, Encoder({"x": 1}, [], normalized=False), n_classes=3)
     copies = examples.rows.where("label = 0").selectExpr("spark_partition_id() AS part")
     sizes = [size for _, size in copies.groupBy("part").count().collect()]
     assert examples.class_sizes == (80_250, 80_250, 0)
-    assert sum(sizes) == 80_250
+    assert (sum(sizes), len(sizes)) == (80_250, 7)
     assert max(sizes) < sum(sizes) / 3
 
 
@@ -110,13 +110,12 @@ def test_only_scrambling_the_planted_feature_ruins_the_accuracy(planted, predict
     assert drops == pytest.approx(dict.fromkeys(["noise", "kind", "tags"], 0), abs=0.1)
 
 
-def test_groves_add_up_to_one_forest(planted, predictors):
+def test_a_forests_scores_are_the_mean_of_its_trees(planted, predictors):
     forest = predictors[0]
-    trees = [tree for grove in forest.model.groves for tree in grove.trees]
+    trees = forest.model.forest.trees
     row = planted.rows.where("id = 5")
     features = planted.encoder.vectors(row, keep=[]).first().features
     by_tree = np.mean([tree.predictProbability(features) for tree in trees], axis=0)
-    assert [grove.getNumTrees for grove in forest.model.groves] == [10, 11]
     assert len({tree.toDebugString.partition("\n")[2] for tree in trees}) == SMALL_FOREST.trees
     assert forest.predict(row, keep=[]).first().scores == pytest.approx(by_tree)
 
@@ -137,11 +136,27 @@ def test_fits_ignore_layout_and_test_rows(planted, predictors, many_partitions):
         assert after.predict(planted.rows, ["id"]).collect() == expected
 
 
-def test_a_saved_forest_scores_the_same(spark, planted, predictors, tmp_path):
-    forest, vectors = predictors[0].model, planted.encoder.vectors(planted.test, keep=[])
-    forest.save(spark, str(tmp_path))
-    loaded = ForestModel.load(spark, str(tmp_path), forest.n_classes)
-    assert loaded.score(vectors, "s").collect() == forest.score(vectors, "s").collect()
+def test_a_fit_on_many_tasks_repeats(planted):
+    examples = planted.train.selectExpr("0 AS label", *FEATURES.columns)
+    assert Examples.arrange(examples, planted.encoder, 1, 120).rows.rdd.getNumPartitions() >= 8
+    relaid = Experiment(materialize(planted.rows.repartition(3)), planted.encoder)
+    first, second = (
+        planted.held_out(experiment.fit(LEVEL, SMALL_FOREST, OneVsRest(), rows_per_task=120), ["id"])
+        for experiment in (planted, relaid)
+    )
+    assert sorted(first.drop("scores").collect()) == sorted(second.drop("scores").collect())
+    of_forest = "model = 'random_forest'"
+    assert first.where(of_forest).collect() == second.where(of_forest).collect()
+
+
+def test_saved_models_score_the_same(spark, planted, predictors, tmp_path):
+    vectors = planted.encoder.vectors(planted.test, keep=[])
+    for classifier, (model, folder) in zip(
+        (SMALL_FOREST, OneVsRest()), ((p.model, f"{tmp_path}/{p.name}") for p in predictors)
+    ):
+        model.save(folder)
+        loaded = classifier.load(spark, folder, len(LEVEL.classes))
+        assert loaded.score(vectors, "s").collect() == model.score(vectors, "s").collect()
 
 
 def test_cross_validation_prefers_the_model_that_can_learn(planted):
@@ -175,6 +190,17 @@ class TestLogisticEstimates:
         information = x.T @ (x * (chance * (1 - chance))[:, None])
         assert errors == pytest.approx(np.sqrt(np.linalg.inv(information).diagonal()))
 
+    def test_separated_classes_have_infinite_errors(self, spark):
+        rows = spark.range(-5, 5).selectExpr("id AS x", "int(id > 1) AS y")
+        slope, intercept = logistic_estimates(rows, "y", {"x": "x"}).values()
+        assert 1 < -intercept.coefficient / slope.coefficient < 2
+        assert slope.std_error == intercept.std_error == np.inf
+
+    def test_an_unconverged_fit_is_an_error(self, spark):
+        rows = spark.range(50).selectExpr("id AS x", "int(id % 3 = 0 OR id > 30) AS y")
+        with pytest.raises(ConvergenceError):
+            logistic_estimates(rows, "y", {"x": "x"}, max_scans=2)
+
     def test_collinear_predictors_have_no_errors(self, spark):
         rows = spark.range(50).selectExpr("id % 5 AS x", "int(id % 3 = 0) AS y")
         found = logistic_estimates(rows, "y", {"x": "x", "twice": "2 * x"})

@@ -9,11 +9,14 @@ import pytest
 
 from reelgrade.jobs import JOBS
 from reelgrade.models.classifiers import RandomForest
+from reelgrade.models.examples import Examples
 from reelgrade.plans import features_sql, forecasts_sql, grading_sql, preparation_sql
 from reelgrade.plans.features import MOVIE_FEATURES
 from reelgrade.plans.forecasts import BAND_FEATURES, PRERELEASE_FEATURES
-from reelgrade.plans.overview import profit_study
-from reelgrade.plans.studies import tune_classifiers
+from reelgrade.plans.overview import profit_study, run_study
+from reelgrade.plans.preparation import prepare_training
+from reelgrade.plans.scoring import MovieScorer, train_models
+from reelgrade.plans.studies import GRADE_FOREST, tune_classifiers
 from tests import made_up
 from tests.support import assert_same_rows, pairwise_auc, run_side_by_side, run_sql
 
@@ -24,7 +27,9 @@ SAMPLE_JOBS = [
     *PROFIT_JOBS.values(),
     "compare_binary",
     "compare_multiclass",
+    "factor_response",
     "feature_importance",
+    "feature_matrix_study",
     "grade_confusion",
     "grade_profit_ranges",
     "held_out_predictions",
@@ -47,6 +52,9 @@ ROWS_FOR_EMPTY_TABLES = {
     "permutation_importance": 14,
     "prerelease_forecast": 0,
     "profit_calibration": 0,
+    "factor_response": 0,
+    "feature_matrix_study": 18,
+    "score_with_saved_models": 0,
     "stream_score_new_rows": 0,
 }
 
@@ -64,6 +72,21 @@ def results_of_nothing(spark, empty_tables):
     return run_side_by_side(lambda name: JOBS[name](spark, empty_tables).collect(), names)
 
 
+@pytest.fixture(scope="module")
+def earlier_results(spark, sample_tables, tmp_path_factory) -> dict[str, str]:
+    """A stored prepared table and the models that were trained from it."""
+    folder = tmp_path_factory.mktemp("earlier")
+    prepared, models = f"{folder}/prepared", f"{folder}/models"
+    prepare_training(spark, sample_tables).write.parquet(prepared)
+    train_models(spark, {"prepared": prepared}, store=models)
+    return {"prepared": prepared, "models": models}
+
+
+@pytest.fixture
+def without_training(earlier_results, result, monkeypatch):
+    monkeypatch.delattr(Examples, "arrange")
+
+
 @pytest.fixture(scope="module")
 def query(sample_tables):
     return lambda sql: run_sql(sql, sample_tables).df()
@@ -203,6 +226,52 @@ def test_every_submission_is_scored_or_flagged(result, query):
     assert by_grade["A"] > by_grade["E"]
 
 
+def test_saved_models_alone_score_the_submissions(
+    spark, sample_tables, earlier_results, result, without_training
+):
+    models = earlier_results["models"]
+    locations = {"models": models, "submissions": f"{sample_tables}/submissions.parquet"}
+    scores = JOBS["score_with_saved_models"](spark, locations).toArrow().to_pandas()
+    assert scores[~scores.scorable].iloc[:, 2:].isna().all(axis=None)
+    scored, expected = scores[scores.scorable], result("score_new_rows").query("scorable")
+    assert_same_rows(scored.iloc[:, :5].itertuples(False), expected.itertuples(False))
+    assert scored.logistic_profit_probability.corr(scored.forest_profit_probability) > 0.6
+    by_grade = scored.groupby("logistic_grade").logistic_profit_probability.mean()
+    assert by_grade["A"] > by_grade["E"]
+    (grade_forest,) = MovieScorer.load(spark, models, ["grade_forest"]).models.values()
+    assert grade_forest.forest.getNumTrees == 100
+
+
+def test_a_study_from_earlier_results_needs_no_sources(
+    spark, earlier_results, result, without_training
+):
+    figures, predictions = (t.toArrow().to_pandas() for t in run_study(spark, earlier_results))
+    learned = figures.groupby("section").learned_value.agg(list)
+    assert learned["accuracy"] == list(result("compare_multiclass").accuracy)
+    assert learned["auc"] == list(result("compare_binary").auc)
+    test = result("forest_multiclass").query("split == 'test'")[predictions.columns]
+    assert len(predictions) == 5 and {*predictions.itertuples(False)} <= {*test.itertuples(False)}
+
+
+def test_the_study_of_the_scaled_matrix_gives_erased_slots_no_importance(result, query):
+    study = result("feature_matrix_study").set_index(["section", "item"]).value.sort_index()
+    slots = query(features_sql.SCALER_QUARTILES)
+    assert sorted(study["importance"].index) == sorted(slots.feature)
+    assert study["importance"].sum() == pytest.approx(1)
+    assert (study["importance"][slots.feature[slots.erased]] == 0).all()
+    for section, least in {"accuracy": 0.35, "auc": 0.7, "auc_hard": 0.6}.items():
+        assert len(study[section]) == 2 and study[section].min() >= least
+
+
+def test_the_chance_of_a_profit_rises_with_the_votes(result, query):
+    movies, response = query(grading_sql.OUTCOMES), result("factor_response")
+    places = [-(-k * len(movies) // 10) - 1 for k in range(1, 10)]
+    deciles = {(name, v) for name in MOVIE_FEATURES.numeric for v in np.sort(movies[name])[places]}
+    assert sorted(zip(response.feature, response.feature_value)) == sorted(deciles)
+    votes = response.query("feature == 'num_voted_users'").sort_values("feature_value")
+    assert votes.mean_probability.iloc[-1] > votes.mean_probability.iloc[0] + 0.05
+
+
 def test_the_forecast_covers_the_years_after_the_cutoff(result, query):
     movies = query(grading_sql.OUTCOMES)[["movie_id", "release_year", "budget", "profitable"]]
     cutoff = np.quantile(movies.release_year, 0.8, method="inverted_cdf")
@@ -226,6 +295,13 @@ def test_tuning_tries_only_the_best_candidate_on_the_test_rows(spark, sample_tab
     assert blind.cv_accuracy < able.cv_accuracy and able.test_accuracy > 0.35
 
 
+def test_the_default_candidates_include_the_studys_own_models(spark, dirty_tables):
+    rows = tune_classifiers(spark, dirty_tables, folds=2).collect()
+    assert rows[0].settings == repr(GRADE_FOREST)
+    assert {row.model for row in rows} == {*GRADE_JOBS}
+    assert [row.cv_accuracy for row in rows if row.chosen] == [max(r.cv_accuracy for r in rows)]
+
+
 @pytest.mark.parametrize("name", ROWS_FOR_EMPTY_TABLES)
 def test_empty_tables_give_results_without_figures(results_of_nothing, name):
     rows = results_of_nothing[name].result()
