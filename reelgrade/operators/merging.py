@@ -2,30 +2,61 @@
 
 from collections.abc import Iterable, Iterator, Sequence
 
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from reelgrade.operators.joins import find_hot_keys, salted_join
 
 
-def first_deliveries(stream: DataFrame, key: Sequence[str], *, many_copies: bool) -> DataFrame:
+def first_deliveries(stream: DataFrame, key: Sequence[str]) -> DataFrame:
     """Pass on one row per key of a stream in which rows with equal keys are identical.
 
-    Streaming deduplication sends all rows of a key to one task. If one row is known to come in very
-    many copies, they are thinned out where they are read, one Arrow batch at a time.
+    Streaming deduplication sends all rows of a key to one task. In case one row comes in very
+    many copies, they are first thinned out where they are read, one Arrow batch at a time.
     """
 
     def distinct_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield from pa.table(batch).group_by(batch.schema.names).aggregate([]).to_batches()
 
-    thinned = stream.mapInArrow(distinct_rows, stream.schema) if many_copies else stream
-    return thinned.dropDuplicates(list(key))
+    return stream.mapInArrow(distinct_rows, stream.schema).dropDuplicates(list(key))
+
+
+def value_changes(stream: DataFrame, key: str, version: Sequence[str], value: str) -> DataFrame:
+    """Follow the text ``value`` of each non-empty key's newest version, as rows with a ``sign``.
+
+    A newer version gives its value with sign 1, and the one it replaces with sign -1. Others give
+    nothing. The version columns are bigints without nulls. A batch touches only the state of its
+    own keys, and a key's many versions are thinned out before the shuffle.
+    """
+    columns = [*version, value]
+
+    def newest_in_batch(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            in_order = batch.sort_by([(name, "ascending") for name in version])
+            yield in_order.filter(~in_order[key].to_pandas().duplicated(keep="last").to_numpy())
+
+    def changes(_, parts: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        rows = (row for part in parts for row in zip(*(part[name].tolist() for name in columns)))
+        newest = max(rows, key=lambda row: row[:-1])
+        replaced = [tuple(state.get)] if state.exists else []
+        if all(newest[:-1] > known[:-1] for known in replaced):
+            state.update(newest)
+            signed = [(newest[-1], 1), *((known[-1], -1) for known in replaced)]
+            yield pd.DataFrame(signed, columns=[value, "sign"])
+
+    versions = stream.where(f"{key} != ''").select(key, *columns)
+    by_key = versions.mapInArrow(newest_in_batch, versions.schema).groupBy(key)
+    output, state = f"{value} string, sign long", versions.drop(key).schema
+    never = GroupStateTimeout.NoTimeout
+    return by_key.applyInPandasWithState(changes, output, state, "append", timeoutConf=never)
 
 
 def newest_versions(rows: DataFrame, key: str, version: Sequence[str]) -> DataFrame:
-    """The row with the greatest ``version`` for each non-empty key. The rows may be a stream.
+    """The row with the greatest ``version`` for each non-empty key.
 
     This is an aggregate rather than a window, so a key with very many versions shrinks to one row
     per task before the shuffle.

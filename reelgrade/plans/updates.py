@@ -1,12 +1,12 @@
 """Merge new and corrected movie entries, and show what they do to the grades."""
 
-from dataclasses import replace
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelgrade.functions.labels import even_grade_ranks, grade_by_rank
-from reelgrade.operators.merging import upsert
+from reelgrade.operators.merging import newest_versions, upsert
 from reelgrade.operators.ordering import number_rows
 from reelgrade.plans.grading import with_outcomes
 from reelgrade.plans.preparation import TRAINING, Sources
@@ -30,17 +30,50 @@ def merge_updates(movies: DataFrame, updates: DataFrame) -> DataFrame:
     return upsert(movies.to(SCHEMAS["movie_updates"]), updates, "id", UPDATE_ORDER)
 
 
-def upsert_movies(spark: SparkSession, locations: Locations, store: str | None = None) -> DataFrame:
+@dataclass(frozen=True)
+class MovieTable:
+    """The stored movies: a base table, and beside it the winners of each merge since.
+
+    A merge neither reads nor rewrites the base; the two meet when the table is read. Whatever is
+    stopped halfway leaves the earlier table readable, and can be run again.
+    """
+
+    bases: Versions
+
+    def merge(self, updates: DataFrame) -> None:
+        """Store the newest version of each movie among the updates."""
+        winners = newest_versions(updates, "id", UPDATE_ORDER)
+        self._merges(self.bases.latest()).publish(winners)
+
+    def read(self) -> DataFrame:
+        """The table as of the last merge."""
+        base, reader = self.bases.latest(), self.bases.spark.read.schema(SCHEMAS["movie_updates"])
+        stored, merges = reader.parquet(f"{base}/table"), self._merges(base).tables()
+        return merge_updates(stored, reader.parquet(*merges)) if merges else stored
+
+    def compact(self) -> None:
+        """Fold the merges into a new base, which is read without a join."""
+        self.bases.publish(self.read())
+
+    def _merges(self, base: str) -> Versions:
+        return Versions(self.bases.spark, f"{base}/merges")
+
+
+def upsert_movies(
+    spark: SparkSession, locations: Locations, store: str | None = None, compact: bool = False
+) -> DataFrame:
     """Merge the updates into the stored movies table, the newest version of each movie winning.
 
-    The table lives in ``store`` and starts out as the movies source. Each merge writes a new
-    version of it, so a merge that is stopped leaves the earlier one readable and can be run again.
+    The table lives in ``store`` and starts out as the movies source. A merge writes only its
+    winners; pass ``compact`` now and then to write the whole table anew.
     """
-    table = Versions(spark, store or fresh_folder(spark, "movies"))
-    schema = SCHEMAS["movie_updates"]
-    stored = table.read(schema) or read_table(spark, locations, "movies")
-    table.publish(merge_updates(stored, read_table(spark, locations, "movie_updates")))
-    return table.read(schema).select(*MOVIE_COLUMNS, "update_id")
+    table = MovieTable(Versions(spark, store or fresh_folder(spark, "movies")))
+    if table.bases.latest() is None:
+        table.bases.publish(read_table(spark, locations, "movies").select(*MOVIE_COLUMNS))
+    table.merge(read_table(spark, locations, "movie_updates"))
+    if compact:
+        table.compact()
+    return table.read().select(*MOVIE_COLUMNS, "update_id")
 
 
 def regrade_after_updates(spark: SparkSession, locations: Locations) -> DataFrame:

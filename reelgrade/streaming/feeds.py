@@ -1,7 +1,7 @@
 """The jobs that follow the ratings, the submissions and the movie updates."""
 
-from dataclasses import replace
-from functools import reduce
+import json
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,23 +9,33 @@ from pyspark.sql import functions as F
 from reelgrade.functions.labels import revenue_band
 from reelgrade.functions.numbers import total_amount
 from reelgrade.models.encoder import Encoder
-from reelgrade.operators.joins import find_hot_keys
-from reelgrade.operators.merging import first_deliveries, newest_versions
+from reelgrade.operators.joins import plan_grids, with_cells
+from reelgrade.operators.merging import first_deliveries, value_changes
+from reelgrade.operators.rows import small_table
 from reelgrade.plans.features import MOVIE_FEATURES
-from reelgrade.plans.forecasts import MovieScorer, parse_submissions
+from reelgrade.plans.forecasts import parse_submissions
 from reelgrade.plans.parsing import number_field
-from reelgrade.plans.preparation import TRAINING, Sources, prepare_training
+from reelgrade.plans.preparation import TRAINING, Sources, read_prepared
+from reelgrade.plans.scoring import FORESTS, MovieScorer, forests_for
 from reelgrade.plans.updates import UPDATE_ORDER
-from reelgrade.sources.storage import fresh_folder, materialize
-from reelgrade.sources.tables import Locations, read_table, stream_table
+from reelgrade.sources.buckets import bucketed, write_bucketed
+from reelgrade.sources.storage import (
+    fresh_folder,
+    materialize,
+    releases_checkpoints,
+    shuffle_partitions,
+)
+from reelgrade.sources.tables import Locations, stream_table
+from reelgrade.sources.versions import Versions
 from reelgrade.streaming.store import (
     FILES_PER_BATCH,
     append_all,
     append_transformed,
-    keep_summary,
+    keep_totals,
     make_once,
 )
 
+_MATCH_KEYS = ["title", "_cell"]
 _UNKNOWN_BAND = 0
 
 
@@ -37,15 +47,27 @@ def stream_training_rows(
 ) -> DataFrame:
     """Keep the table of ``prepare_training`` growing as ratings arrive.
 
-    Movies and credits are fixed: the first run parses and joins them into the store.
+    Movies and credits are fixed. The first run parses and joins them into the store, in buckets by
+    title, so a batch shuffles only its own rows. That run also settles which titles are hot.
     """
     store = store or fresh_folder(spark, "training-rows")
-    arriving = stream_table(spark, locations, "ratings", files_per_batch)
-    sources = replace(Sources.read(spark, locations), ratings=arriving).cleaned(TRAINING)
-    movies = sources.movies_with_credits()
-    saved = make_once(spark, f"{store}/movies", lambda _: movies)
-    prepared = sources.with_ratings(spark.read.schema(movies.schema).parquet(f"{saved}/table"))
-    return append_all(prepared.selectExpr(*TRAINING.columns), store)
+    saved = make_once(spark, f"{store}/movies", partial(_store_movies, spark, locations))
+    n_buckets, schema, hot_titles = spark.read.parquet(f"{saved}/table").first()
+    grids = {title_hash: tuple(grid) for title_hash, grid in json.loads(hot_titles)}
+    arriving = TRAINING.clean_ratings(stream_table(spark, locations, "ratings", files_per_batch))
+    with bucketed(spark, f"{saved}/buckets", schema, _MATCH_KEYS, n_buckets) as movies:
+        prepared = movies.join(with_cells(arriving, "title", grids, side=1), _MATCH_KEYS)
+        return append_all(prepared.selectExpr(*TRAINING.columns), store)
+
+
+def _store_movies(spark: SparkSession, locations: Locations, folder: str) -> DataFrame:
+    """Write the fixed side of the title match, and describe its layout in one row."""
+    sources = Sources.read(spark, locations).cleaned(TRAINING)
+    grids = plan_grids(spark, sources.hot_movie_titles, sources.hot_rating_titles)
+    movies = with_cells(sources.movies_with_credits(), "title", grids, side=0)
+    write_bucketed(movies, f"{folder}/buckets", _MATCH_KEYS, shuffle_partitions(spark))
+    layout = shuffle_partitions(spark), movies.schema.toDDL(), json.dumps(list(grids.items()))
+    return small_table(spark, [layout], "n_buckets int, schema string, hot_titles string")
 
 
 def stream_score_new_rows(
@@ -59,17 +81,18 @@ def stream_score_new_rows(
     The first run trains the models and saves them in the store. Every run scores with the saved
     ones, so a restart neither trains again nor changes a score.
     """
-
-    def train(folder: str) -> DataFrame:
-        trained = MovieScorer.train(spark, locations)
-        trained.save(spark, folder)
-        return trained.encoder.slots(spark)
-
     store = store or fresh_folder(spark, "scores")
-    scorer = MovieScorer.load(spark, make_once(spark, f"{store}/models", train))
+    models = f"{store}/models"
+    if Versions(spark, models).latest() is None:
+        _save_forests(spark, locations, models)
+    scorer = MovieScorer.load(spark, models, FORESTS)
     arriving = parse_submissions(stream_table(spark, locations, "submissions", files_per_batch))
-    submitted = _once_each(arriving, ["submission_id"], locations)
-    return append_transformed(submitted, scorer.score, store)
+    return append_transformed(first_deliveries(arriving, ["submission_id"]), scorer.score, store)
+
+
+@releases_checkpoints
+def _save_forests(spark: SparkSession, locations: Locations, folder: str) -> DataFrame:
+    return forests_for(spark, locations).save(spark, folder)
 
 
 def stream_unseen_categories(
@@ -84,9 +107,10 @@ def stream_unseen_categories(
     They are dropped before repeats are, so the state holds only the sightings of unseen ones.
     """
 
+    @releases_checkpoints
     def learn_categories(folder: str) -> DataFrame:
         columns = [source.column for source in MOVIE_FEATURES.categorical]
-        prepared = materialize(prepare_training(spark, locations).select(*columns))
+        prepared = materialize(read_prepared(spark, locations).select(*columns))
         learned = Encoder.fit_unscaled(prepared, MOVIE_FEATURES)
         learned.save(spark, folder)
         return learned.slots(spark)
@@ -104,7 +128,7 @@ def stream_unseen_categories(
         for known in encoder.vocabularies
     )
     unseen = reduce(DataFrame.union, by_column)
-    sightings = _once_each(unseen, unseen.columns, locations)
+    sightings = first_deliveries(unseen, unseen.columns)
     return (
         append_all(sightings, store)
         .groupBy("submitted_day", "source_column", "category")
@@ -112,13 +136,6 @@ def stream_unseen_categories(
     )
 
 
-def _once_each(of_submissions: DataFrame, key: list[str], locations: Locations) -> DataFrame:
-    """Drop repeated deliveries, after checking the files at hand for a message that floods them."""
-    at_hand = read_table(of_submissions.sparkSession, locations, "submissions")
-    (flooding,) = find_hot_keys((at_hand, "submission_id"))
-    return first_deliveries(of_submissions, key, many_copies=bool(flooding))
-
-
 def stream_revenue_bands(
     spark: SparkSession,
     locations: Locations,
@@ -127,17 +144,20 @@ def stream_revenue_bands(
 ) -> DataFrame:
     """Keep the number of movies in each revenue band current while corrections stream in.
 
-    The state holds one version and revenue per movie. A batch shuffles and writes only its own
-    movies; the bands are then summed where the state lies. Band 0 is for unreadable revenues.
+    The state holds one version and revenue per movie. A batch looks up only its own movies, and the
+    totals move by what those add and take back. Band 0 is for unreadable revenues.
     """
     updates = stream_table(spark, locations, "movie_updates", files_per_batch)
-    revenues = updates.selectExpr("id", *UPDATE_ORDER, f"{number_field('revenue')} AS revenue")
-    newest = newest_versions(revenues, "id", UPDATE_ORDER).select("revenue")
-    return keep_summary(newest, _band_totals, store or fresh_folder(spark, "revenue-bands"))
+    instant = F.expr("timestampdiff(MICROSECOND, TIMESTAMP_NTZ '1970-01-01', updated_at)")
+    signed = value_changes(updates.withColumn("updated_at", instant), "id", UPDATE_ORDER, "revenue")
+    changes = signed.selectExpr("sign", f"{number_field('revenue')} AS revenue").selectExpr(
+        f"coalesce({revenue_band('revenue')}, {_UNKNOWN_BAND}) AS band",
+        "sign AS n_movies",
+        "int(sign) * CAST(revenue AS decimal(19)) AS total_revenue",
+    )
+    return keep_totals(changes, _band_totals, store or fresh_folder(spark, "revenue-bands"))
 
 
-def _band_totals(movies: DataFrame) -> DataFrame:
-    band = F.expr(f"coalesce({revenue_band('revenue')}, {_UNKNOWN_BAND}) AS band")
-    return movies.groupBy(band).agg(
-        F.expr("count(*) AS n_movies"), F.expr(f"{total_amount('revenue')} AS total_revenue")
-    )
+def _band_totals(changes: DataFrame) -> DataFrame:
+    sums = "sum(n_movies) AS n_movies", f"{total_amount('total_revenue')} AS total_revenue"
+    return changes.groupBy("band").agg(*map(F.expr, sums)).where("n_movies > 0")

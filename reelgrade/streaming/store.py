@@ -51,20 +51,28 @@ def append_transformed(
     return spark.read.parquet(*tables) if tables else transform(_no_rows_of(stream))
 
 
-def keep_summary(
-    state: DataFrame, summarize: Callable[[DataFrame], DataFrame], store: str
+def keep_totals(
+    changes: DataFrame, add_up: Callable[[DataFrame], DataFrame], store: str
 ) -> DataFrame:
-    """After every batch, publish a summary of a streaming aggregate; return the latest summary.
+    """Add each batch of signed changes to stored totals, and return the latest totals.
 
-    A summary depends on the state alone, so a replayed batch publishes the same one again.
+    ``add_up`` gets the changes together with the totals so far, which have the same columns. Each
+    version of the totals bears its batch's number, so a replayed batch is not added again.
     """
-    spark, folder = state.sparkSession, f"{store}/summary"
+    spark, folder = changes.sparkSession, f"{store}/totals"
+    of_nothing = add_up(_no_rows_of(changes))
 
-    def publish(current: DataFrame, _batch_id: int) -> None:
-        Versions(current.sparkSession, folder).publish(summarize(current))
-
-    _consume(state.writeStream.outputMode("complete").foreachBatch(publish), store)
-    of_nothing = summarize(_no_rows_of(state))
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        versions, tag = Versions(batch.sparkSession, folder), f"-batch-{batch_id}"
+        if (versions.latest() or "").endswith(tag):
+            # The stream's own state advances only if the batch is computed.
+            batch.write.format("noop").mode("append").save()
+        else:
+            so_far = versions.read(of_nothing.schema)
+            totals = add_up(batch.unionByName(so_far) if so_far else batch)
+            versions.publish(totals, versions.begin() + tag)
+
+    _consume(changes.writeStream.foreachBatch(publish), store)
     return Versions(spark, folder).read(of_nothing.schema) or of_nothing
 
 

@@ -5,9 +5,10 @@ from datetime import date
 from pathlib import Path
 
 import pytest
+from pyspark.sql.streaming import DataStreamWriter
 
 from reelgrade.plans import updates_sql
-from reelgrade.plans.forecasts import MovieScorer, score_new_rows
+from reelgrade.plans.scoring import MovieScorer, score_new_rows
 from reelgrade.plans.updates import regrade_after_updates, upsert_movies
 from reelgrade.streaming import feeds, feeds_sql
 from tests import made_up
@@ -99,10 +100,33 @@ def test_merging_in_any_batches_gives_one_table(spark, tmp_path, dirty_tables):
             "movies": tmp_path / "movies.parquet",
             "movie_updates": tmp_path / str(number) / "movie_updates.parquet",
         }
-        merged = upsert_movies(spark, locations, f"{tmp_path}/store")
+        merged = upsert_movies(spark, locations, f"{tmp_path}/store", compact=number == 1)
     assert_matches_sql(merged, updates_sql.UPSERT_MOVIES, dirty_tables)
 
 
+def test_a_merge_writes_only_its_winners(spark, tmp_path):
+    write_tables(tmp_path, **made_up.matching_rows(range(50)))
+    store = tmp_path / "store"
+    upsert_movies(spark, tmp_path, str(store))
+    before = set(store.rglob("*.parquet"))
+    add_file(tmp_path, "movie_updates", [update(1, 7), update(2, 7), update(3, 99)])
+    assert upsert_movies(spark, tmp_path, str(store)).count() == 51
+    written = spark.read.parquet(*map(str, set(store.rglob("*.parquet")) - before))
+    assert sorted(row.update_id for row in written.collect()) == [2, 3]
+
+
+def test_a_later_batch_of_ratings_shuffles_only_itself(spark, tmp_path, as_if_large, monkeypatch):
+    write_tables(tmp_path, **made_up.dirty_rows())
+    n_rows = feeds.stream_training_rows(spark, tmp_path, f"{tmp_path}/store").count()
+    queries, start = [], DataStreamWriter.start
+    monkeypatch.setattr(DataStreamWriter, "start", lambda w: queries.append(start(w)) or queries[0])
+    add_file(tmp_path, "ratings", [made_up.rating(1)])
+    only_ratings = {"ratings": tmp_path / "ratings.parquet"}
+    assert feeds.stream_training_rows(spark, only_ratings, f"{tmp_path}/store").count() > n_rows
+    plan = queries[0]._jsq.explainInternal(False).partition("Initial Plan")[0]
+    assert "Bucketed: true" in plan and plan.count("Exchange") == 1
+
+
 def test_no_updates_change_no_grade(spark, tmp_path):
     write_tables(tmp_path, **made_up.matching_rows([5, 5, 5, 4, 3, 3, 1]))
     expected = [("A", "A", 2), ("B", "B", 2), ("C", "C", 1), ("D", "D", 1), ("E", "E", 1)]
