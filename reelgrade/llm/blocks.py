@@ -1,8 +1,8 @@
 """Shuffling billions of small integer records as compressed blocks instead of one row each.
 
 A record belongs to the shard named by the leading bits of a hash. A task sends each shard one block
-per batch, and Spark brings the blocks of a shard together. That takes about a fifth of the disk and
-a tenth of the time that rows would.
+per batch, and Spark brings the blocks of a shard together. A record so takes a few bytes, and the
+JVM never handles it singly.
 """
 
 from collections.abc import Callable, Sequence
@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelgrade.llm.arrays import offsets_of, run_offsets
+from reelgrade.sources.storage import shuffle_partitions
 
 BLOCK_SCHEMA = "shard long, n_records long, block binary"
 
@@ -94,7 +95,7 @@ def reduce_shards(
         return pa.Table.from_batches([reduce(group["shard"][0].as_py(), unpack(group))])
 
     # Blocks are far smaller than the work on them, so adaptive execution must not merge tasks.
-    n_tasks = int(blocks.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_tasks = shuffle_partitions(blocks.sparkSession)
     return blocks.repartition(n_tasks, "shard").groupBy("shard").applyInArrow(reduced, schema)
 
 

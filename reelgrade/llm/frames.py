@@ -4,10 +4,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelgrade.llm.batches import unused_name
-from reelgrade.sources.storage import materialize
+from reelgrade.sources.storage import materialize, shuffle_partitions
 
 BROADCAST_BYTES = 64 * 2**20
 _BYTES_PER_HASHED_ROW = 24
+_SALTS_PER_PARTITION = 4
 
 
 def fits_broadcast(table: DataFrame) -> bool:
@@ -30,9 +31,8 @@ def salted_lookup(rows: DataFrame, table: DataFrame, key: str, spread_by: Column
     The rows of a key are dealt over all tasks by ``spread_by``. Its row of the table is copied only
     to the tasks that hold some, so that a rare key costs one copy. ``rows`` is read twice.
     """
-    n_salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salt = unused_name()
-    salted = rows.withColumn(salt, F.pmod(F.xxhash64(spread_by), F.lit(4 * n_salts)))
+    salt, n_salts = unused_name(), _SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+    salted = rows.withColumn(salt, F.pmod(F.xxhash64(spread_by), F.lit(n_salts)))
     copies = _join(salted.select(key, salt).distinct(), table, [key], "inner")
     return _join(salted, copies, [key, salt], "left").drop(salt)
 

@@ -14,7 +14,7 @@ from reelgrade.llm.arrays import offsets_of, owners, run_offsets
 from reelgrade.llm.batches import map_text_batches
 from reelgrade.llm.frames import broadcast_if_small
 from reelgrade.llm.part_enum import shingle_sets
-from reelgrade.sources.storage import materialize
+from reelgrade.sources.storage import materialize, shuffle_partitions
 
 TILE = ("anchor", "first_block", "second_block")
 _MATRIX_CELLS = 2**22
@@ -46,7 +46,7 @@ def compare_in_tiles(
         for some in batched((summary(members) for _, members in tiles), _TILES_PER_OUTPUT):
             yield pa.record_batch([np.concatenate(parts) for parts in zip(*some)], names=names)
 
-    n_tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_tasks = shuffle_partitions(texts.sparkSession)
     placed = texts.join(broadcast_if_small(materialize(placements)), "doc_id")
     in_order = placed.repartition(n_tasks, *TILE).sortWithinPartitions(*TILE, F.col("doc_id"))
     return map_text_batches(in_order, ", ".join(f"{name} long" for name in names), summaries)

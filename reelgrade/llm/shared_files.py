@@ -14,21 +14,18 @@ from pyarrow import fs
 from pyspark import SparkFiles
 from pyspark.sql import SparkSession
 
-
-def _hadoop(spark: SparkSession, location: str):
-    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(location))
-    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
+from reelgrade.sources.storage import hadoop_path
 
 
 def qualified(spark: SparkSession, location: str) -> str:
     """A location with the scheme and folder that Spark assumes, so that workers find it too."""
-    file_system, path = _hadoop(spark, location)
+    file_system, path = hadoop_path(spark, location)
     return file_system.makeQualified(path).toString()
 
 
 def create_file(spark: SparkSession, location: str, content: bytes) -> None:
     """Write a small file that does not exist yet."""
-    file_system, path = _hadoop(spark, location)
+    file_system, path = hadoop_path(spark, location)
     stream = file_system.create(path, False)
     try:
         stream.write(content)
