@@ -9,13 +9,16 @@ tokens. Rows that share an id become one when duplicates are dropped. Other colu
 along, null or not, and no documents give no rows.
 """
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelgrade.llm import bpe, decontamination, quality, secret_scan
 from reelgrade.llm.jaccard_join import JaccardJoin
 from reelgrade.llm.reports import TOKENIZER_FILE, read_corpus_table
-from reelgrade.sources.storage import fresh_folder
+from reelgrade.sources.storage import fresh_folder, releases_checkpoints
 from reelgrade.sources.versions import Versions
 
 
@@ -24,6 +27,7 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     return quality.keep_quality_documents(docs)
 
 
+@releases_checkpoints
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest id of each group whose 5-word shingles are at least 80% alike."""
     return JaccardJoin(docs, width=5, threshold=0.8).survivors()
@@ -34,6 +38,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     return decontamination.decontaminate(docs, read_corpus_table(spark, sf_dir, "benchmark"))
 
 
+@releases_checkpoints
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace credentials by a placeholder, with formats learned from these documents."""
     formats = secret_scan.learn_formats(secret_scan.label_by_patterns(docs))
@@ -68,8 +73,12 @@ def run(spark: SparkSession, sf_dir: str, store: str | None = None) -> DataFrame
     store = store or fresh_folder(spark, "corpus")
     docs = read_corpus_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        results = Versions(spark, f"{store}/{name}")
-        if results.latest() is None:
-            results.publish(stage(spark, docs, sf_dir))
-        docs = spark.read.parquet(f"{results.latest()}/table")
+        docs = _stored(Versions(spark, f"{store}/{name}"), partial(stage, spark, docs, sf_dir))
     return docs
+
+
+@releases_checkpoints
+def _stored(results: Versions, run_stage: Callable[[], DataFrame]) -> DataFrame:
+    if results.latest() is None:
+        results.publish(run_stage())
+    return results.spark.read.parquet(f"{results.latest()}/table")
