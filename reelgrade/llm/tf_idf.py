@@ -63,11 +63,15 @@ def _term_counts(texts: pa.Array, vocabulary: np.ndarray) -> SparseRows:
     return SparseRows(offsets, cells & (2**32 - 1), counts)
 
 
-def telling_words(examples: DataFrame, max_words: int, min_evidence: float) -> np.ndarray:
+def telling_words(
+    examples: DataFrame, max_words: int, min_evidence: float, min_lift: float
+) -> np.ndarray:
     """The sorted hashes of the words that most go with ``label`` 1, among rows with a ``text``.
 
-    A word's evidence is the G statistic of its presence against the label. Pass each text once, or
-    every word of a much copied one will seem telling.
+    A word's evidence is the G statistic of its presence against the label. With enough examples
+    the faintest leaning of a common word has evidence, so a word must also be ``min_lift`` times as
+    frequent with label 1 as without. Pass each text once, or every word of a much copied one will
+    seem telling.
     """
     counts = _presence_counts(examples).groupBy("word").sum("positive", "negative")
     counts = counts.toDF("word", "positive", "negative")
@@ -79,7 +83,7 @@ def telling_words(examples: DataFrame, max_words: int, min_evidence: float) -> n
         + _log_likelihood(n_positive - positive, n_negative - negative)
         - _log_likelihood(F.lit(n_positive), F.lit(n_negative))
     )
-    telling = counts.where(positive * n_negative > negative * n_positive)
+    telling = counts.where(positive * n_negative > min_lift * negative * n_positive)
     telling = telling.where(evidence >= min_evidence).orderBy(evidence.desc(), "word")
     words = [row.word for row in telling.limit(max_words).collect()]
     return np.sort(np.array(words, np.int64).view(np.uint64))

@@ -45,6 +45,8 @@ class Settings:
     max_words: int = 4096
     # The G statistic that a word reaches by chance once in a thousand times.
     min_evidence: float = 10.83
+    # How many times as frequent a word must be in toxic texts as in harmless ones.
+    min_lift: float = 5.0
     # One example in this many is not used to choose the words, so that it can calibrate the votes.
     calibration_folds: int = 5
     seed: int = 42
@@ -73,7 +75,9 @@ class ToxicityModel:
         sample = _sample(named, labels, settings)
         examples = named.join(broadcast_if_small(sample), "doc_id")
         choosing = examples.where(~F.col("calibrates"))
-        words = telling_words(choosing, settings.max_words, settings.min_evidence)
+        words = telling_words(
+            choosing, settings.max_words, settings.min_evidence, settings.min_lift
+        )
         tf_idf = TfIdf.fit(texts.select("text"), words)
         table, vectors = _collect_vectors(examples, tf_idf, settings.max_postings)
         ids, truth, calibrates = (table[c].to_numpy() for c in ("doc_id", "label", "calibrates"))

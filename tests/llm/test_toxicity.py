@@ -73,6 +73,12 @@ def test_unlabelled_documents_are_told_apart_with_evidence(spark, texts):
     assert [e.similarity for e in evidence] == pytest.approx([cosines[e.doc_id] for e in evidence])
 
 
+def test_a_common_word_that_only_leans_toxic_is_left_out(spark, texts):
+    leaning = [f"{text} you" if n % 4 < 2 else text for n, text in enumerate(texts)]
+    model = ToxicityModel.fit(documents(spark, leaning), labels(spark))
+    assert len(model.tf_idf.vectors(pa.array(["you"])).terms) == 0
+
+
 def test_the_fit_keeps_to_its_bounds(spark, texts):
     docs = documents(spark, texts)
     model = ToxicityModel.fit(docs, labels(spark), Settings(max_words=3, max_postings=20))
