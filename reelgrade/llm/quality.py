@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelgrade.llm.batches import text_of, unused_name
-from reelgrade.llm.frames import lookup
+from reelgrade.llm.frames import broadcast_if_small, lookup
 from reelgrade.sources.storage import materialize
 
 MEASURES = (
@@ -189,5 +189,13 @@ def judge_documents(
 def keep_quality_documents(
     docs: DataFrame, rules: Rules = Rules(), text: str = "text", origin: str = "source"
 ) -> DataFrame:
-    """The documents that ``judge_documents`` keeps, unchanged."""
-    return _judged(docs, F.struct("*"), rules, text, origin).where("kept").select("row.*")
+    """The documents that ``judge_documents`` keeps, unchanged.
+
+    No text is stored on the way. Verdicts find their documents again by a 96-bit hash of what they
+    rest on, so ids may be null or repeated.
+    """
+    grounds = text_of(text), text_of(origin)
+    fingerprint = F.struct(F.xxhash64(*grounds).alias("high"), F.hash(*grounds).alias("low"))
+    judged, key = _judged(docs, fingerprint, rules, text, origin), unused_name()
+    rejected = materialize(judged.where("NOT kept").select(F.col("row").alias(key)).distinct())
+    return docs.join(broadcast_if_small(rejected), fingerprint == F.col(key), "left_anti")
