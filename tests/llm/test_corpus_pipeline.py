@@ -35,7 +35,7 @@ def test_each_stage_takes_effect_and_a_second_run_resumes(spark, folder, tmp_pat
     ids = bpe.load_tokenizer(reports.TOKENIZER_FILE).encode(pa.array(kept.values())).to_pylist()
     assert {n: row.token_ids for n, row in rows.items()} == dict(zip(kept, ids))
 
-    monkeypatch.setattr(corpus_pipeline, "STAGES", [(name, None) for name in STAGES])
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [(name, pytest.fail) for name in STAGES])
     assert by_id(corpus_pipeline.run(spark, folder, store=str(tmp_path))) == rows
 
 
