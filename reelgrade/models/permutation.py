@@ -41,7 +41,7 @@ def accuracy_drops(
 def mean_responses(
     predictor: Predictor, rows: DataFrame, values: Mapping[str, Sequence[int]]
 ) -> DataFrame:
-    """The ``mean_probability`` of class 1 with a ``feature`` set to one ``feature_value`` at a time.
+    """The ``mean_probability`` of class 1 with each ``feature`` set to each ``feature_value``.
 
     One pass scores all variants where the rows lie. The sums are decimal, so their order is of no
     account.

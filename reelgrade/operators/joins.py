@@ -44,14 +44,15 @@ def find_hot_keys(*keys: tuple[DataFrame, str]) -> list[HotKeys]:
     samples, counts = [], []
     for source, (scan, key) in enumerate(keys):
         fraction = min(1.0, sample_bytes / max(stored_bytes(scan), 1))
-        samples.append(scan.sample(fraction, 0).selectExpr(f"xxhash64({key}) AS key", f"{source} s"))
-        counts.append(f"count_if(s = {source}) / {literal(fraction)}")
+        sampled = scan.sample(fraction, seed=0)
+        samples.append(sampled.selectExpr(f"xxhash64({key}) AS key", f"{source} AS source"))
+        counts.append(f"count_if(source = {source}) / {literal(fraction)}")
     estimates = F.expr(f"array({', '.join(counts)}) AS n"), F.expr("count(*) AS sightings")
     by_key = reduce(DataFrame.union, samples).groupBy("key").agg(*estimates)
     may_need_cutting = f"array_max(n) > {min(ROWS_PER_CELL, math.isqrt(PAIRS_PER_CELL))}"
     hot = by_key.where(f"sightings >= {_MIN_SIGHTINGS} AND {may_need_cutting}")
     rows = hot.orderBy(F.array_max("n").desc(), "key").take(MAX_HOT_KEYS)
-    return [{row.key: row.n[source] for row in rows if row.n[source]} for source in range(len(keys))]
+    return [{key: n[source] for key, n, _ in rows if n[source]} for source in range(len(keys))]
 
 
 def inherited_hot_keys(scan: DataFrame, key: str, join_key: str, partner: HotKeys) -> HotKeys:

@@ -76,9 +76,9 @@ def correlations(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 def distribution_distances(old: DataFrame, new: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Compare two tables in each of some whole-number columns without nulls.
 
-    Per ``feature``: ``n_old``, ``n_new``, the greatest ``distance`` between the two shares of values
-    up to any limit, and ``n_outside``, the new values beyond the old range. The last two are null
-    if a table is empty. Only counts of distinct values are shuffled.
+    Per ``feature``: ``n_old``, ``n_new``, the greatest ``distance`` between the two shares of
+    values up to any limit, and ``n_outside``, the new values beyond the old range. The last two are
+    null if a table is empty. Only counts of distinct values are shuffled.
     """
     values = f"posexplode(array({', '.join(f'bigint({c})' for c in columns)})) AS (place, value)"
     both = old.selectExpr(values, "1 AS old", "0 AS new").union(new.selectExpr(values, "0", "1"))

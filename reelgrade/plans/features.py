@@ -107,14 +107,14 @@ def assemble_features(spark: SparkSession, locations: Locations) -> DataFrame:
     ``feature_slots`` gives the name of every slot.
     """
     movies = _stored_columns(spark, locations, *MOVIE_FEATURES.columns)
-    return _assembler(movies).arrays(movies, keep=["movie_id"])
+    return fit_assembler(movies).arrays(movies, keep=["movie_id"])
 
 
 @releases_checkpoints
 def feature_slots(spark: SparkSession, locations: Locations) -> DataFrame:
     """Name every slot of ``assemble_features``, ``feature_matrix`` and ``feature_vectors``."""
     movies = _stored_columns(spark, locations, CONTENT_RATING.column, GENRES.column)
-    return _assembler(movies).slots(spark).drop("n_rows")
+    return fit_assembler(movies).slots(spark).drop("n_rows")
 
 
 @releases_checkpoints
@@ -127,7 +127,7 @@ def scaler_quartiles(spark: SparkSession, locations: Locations) -> DataFrame:
         [(slot, column, *values) for slot, (column, values) in enumerate(quartiles.items())],
         "slot int, feature string, lower_quartile bigint, upper_quartile bigint",
     )
-    categories = _assembler(movies).slots(spark).where("n_rows IS NOT NULL")
+    categories = fit_assembler(movies).slots(spark).where("n_rows IS NOT NULL")
     of_indicators = categories.selectExpr("slot", "feature", *indicator_quartiles("n_rows", n_rows))
     return of_numbers.union(of_indicators).selectExpr(
         "*", "upper_quartile - lower_quartile AS spread", "spread = 0 AS erased"
@@ -177,7 +177,8 @@ def feature_vectors(spark: SparkSession, locations: Locations) -> DataFrame:
     return encoder.arrays(graded, keep=_MATRIX_LABELS)
 
 
-def _assembler(movies: DataFrame) -> Encoder:
+def fit_assembler(movies: DataFrame) -> Encoder:
+    """The slots of the feature matrix without any scaling, so with none erased."""
     return Encoder.fit_unscaled(movies, MOVIE_FEATURES).without_implied_slots()
 
 

@@ -11,7 +11,7 @@ from reelgrade.models.experiment import Experiment, accuracies
 from reelgrade.operators.concurrency import concurrently
 from reelgrade.operators.rows import small_table
 from reelgrade.operators.sampling import with_split
-from reelgrade.plans.features import fit_feature_matrix
+from reelgrade.plans.features import fit_assembler, fit_feature_matrix
 from reelgrade.plans.grading import read_outcomes
 from reelgrade.plans.importances import ranked_factors
 from reelgrade.plans.studies import (
@@ -63,7 +63,7 @@ def feature_matrix_study(spark: SparkSession, locations: Locations) -> DataFrame
     sections = {"accuracy": {model.name: scores.get(model.name) for model in of_grades}, **areas}
     figures = [(section, *item) for section, items in sections.items() for item in items.items()]
     shares = small_table(spark, of_grades[0].model.importances().items(), "slot int, share double")
-    by_slot = encoder.slots(spark).join(shares, "slot", "left")
+    by_slot = fit_assembler(graded).slots(spark).join(shares, "slot", "left")
     importances = by_slot.selectExpr("'importance'", "feature", "coalesce(share, 0D)")
     schema = "section string, item string, value double"
     return small_table(spark, figures, schema).union(importances)

@@ -18,7 +18,11 @@ from reelgrade.sources.tables import MODELS, Locations, SourceError, named_locat
 
 FORESTS = ("grade_forest", "profit_forest")
 
-_FOREST_FORECASTS = (GRADE.best_class("grade_forest"), "array_max(grade_forest)", "profit_forest[1]")
+_FOREST_FORECASTS = (
+    GRADE.best_class("grade_forest"),
+    "array_max(grade_forest)",
+    "profit_forest[1]",
+)
 _LOGISTIC_FORECASTS = (GRADE.best_class("grade_logistic"), "profit_logistic[1]")
 
 
@@ -72,7 +76,9 @@ class MovieScorer:
         names = (*of_forests, "logistic_grade", "logistic_profit_probability")
         return self._forecast(parsed, names, _FOREST_FORECASTS + _LOGISTIC_FORECASTS)
 
-    def _forecast(self, parsed: DataFrame, names: Sequence[str], values: Sequence[str]) -> DataFrame:
+    def _forecast(
+        self, parsed: DataFrame, names: Sequence[str], values: Sequence[str]
+    ) -> DataFrame:
         scored = self.encoder.vectors(parsed.fillna(0), keep=["submission_id", "scorable"])
         for name, model in self.models.items():
             scored = model.score(scored, name)

@@ -95,7 +95,7 @@ def _as_stored(spark: SparkSession, path: str, table: str) -> DataFrame:
 
 
 def _renamed(stored: DataFrame, table: str, path: str) -> DataFrame:
-    aliases = {theirs: ours for theirs, ours in COLUMN_ALIASES.items() if ours not in stored.columns}
+    aliases = {old: new for old, new in COLUMN_ALIASES.items() if new not in stored.columns}
     required = {*SCHEMAS[table].names} - {*OPTIONAL_COLUMNS}
     return require_columns(stored.withColumnsRenamed(aliases), required, path)
 

@@ -141,8 +141,8 @@ def test_a_fit_on_many_tasks_repeats(planted):
     assert Examples.arrange(examples, planted.encoder, 1, 120).rows.rdd.getNumPartitions() >= 8
     relaid = Experiment(materialize(planted.rows.repartition(3)), planted.encoder)
     first, second = (
-        planted.held_out(experiment.fit(LEVEL, SMALL_FOREST, OneVsRest(), rows_per_task=120), ["id"])
-        for experiment in (planted, relaid)
+        planted.held_out(layout.fit(LEVEL, SMALL_FOREST, OneVsRest(), rows_per_task=120), ["id"])
+        for layout in (planted, relaid)
     )
     assert sorted(first.drop("scores").collect()) == sorted(second.drop("scores").collect())
     of_forest = "model = 'random_forest'"

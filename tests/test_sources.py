@@ -135,7 +135,8 @@ def test_dropping_and_renaming_keep_every_other_column(spark, sample_tables):
 
 
 def test_jobs_can_ask_for_splittable_csv(spark, tmp_path, configure):
-    (tmp_path / "top_grossing.csv").write_text("title,distributor,world_revenue\n" + "a,b,1\n" * 999)
+    content = "title,distributor,world_revenue\n" + "a,b,1\n" * 999
+    (tmp_path / "top_grossing.csv").write_text(content)
     configure({"spark.sql.files.maxPartitionBytes": "2000", LINE_BREAKS_SETTING: "false"})
     table = read_table(spark, tmp_path, "top_grossing")
     assert (table.rdd.getNumPartitions() > 1, table.count()) == (True, 999)
