@@ -72,7 +72,11 @@ def count_words(texts: DataFrame, vocabulary: HashTable) -> tuple[int, int]:
     words = map_text_batches(texts, blocks.BLOCK_SCHEMA, counted)
     words = blocks.with_every_shard(words, vocabulary.bits, n_columns=2)
     sizes = blocks.reduce_shards(words, "n_tokens long, n_distinct long", stored)
-    return tuple(sizes.agg(F.sum("n_tokens"), F.sum("n_distinct")).first())
+    totals = sizes.agg(F.sum("n_tokens"), F.sum("n_distinct")).rdd
+    ((n_tokens, n_distinct),) = totals.collect()
+    # The vocabulary is stored now. Its shuffle files would otherwise stay beside the n-grams' own.
+    totals.cleanShuffleDependencies(blocking=True)
+    return n_tokens, n_distinct
 
 
 def count_ngrams(texts: DataFrame, vocabulary: HashTable, tables: list[HashTable]) -> None:
