@@ -2,7 +2,6 @@
 
 import io
 import threading
-import uuid
 import weakref
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
@@ -16,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelgrade.llm.arrays import offsets_of, run_offsets
+from reelgrade.llm.columns import text_of, unused_name
 from reelgrade.llm.shared_files import create_file, qualified
 from reelgrade.sources.storage import fresh_folder
 
@@ -43,16 +43,6 @@ def ship_library(spark: SparkSession) -> None:
         _supplied_contexts.add(spark.sparkContext)
 
 
-def text_of(column: str) -> Column:
-    """A column as valid UTF-8 text, with null as the empty text."""
-    return F.coalesce(F.make_valid_utf8(F.col(column).cast("string")), F.lit(""))
-
-
-def unused_name() -> str:
-    """A name for a working column that no table has."""
-    return f"_{uuid.uuid4().hex}"
-
-
 def slices_by_weight(weights: np.ndarray, limit: int) -> Iterator[slice]:
     """Cut items into even, consecutive slices that exceed the limit by one item at most."""
     before = offsets_of(weights + 1)

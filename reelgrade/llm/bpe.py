@@ -15,14 +15,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelgrade.llm.arrays import structs
-from reelgrade.llm.batches import (
-    BATCH_BYTES,
-    slices_by_weight,
-    text_of,
-    text_slices,
-    with_computed_columns,
-)
+from reelgrade.llm.batches import BATCH_BYTES, slices_by_weight, text_slices, with_computed_columns
 from reelgrade.llm.bpe_tokenizer import BpeTokenizer
+from reelgrade.llm.columns import text_of
 
 
 def load_tokenizer(file_name: str, folder: str | os.PathLike | None = None) -> BpeTokenizer:

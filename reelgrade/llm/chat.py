@@ -14,8 +14,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelgrade.llm.arrays import offsets_of, segment_sums, structs
-from reelgrade.llm.batches import BATCH_BYTES, slices_by_weight, text_of, with_computed_columns
+from reelgrade.llm.batches import BATCH_BYTES, slices_by_weight, with_computed_columns
 from reelgrade.llm.chat_templates import INVALID, ChatTemplate, RoleMachine, Segment
+from reelgrade.llm.columns import text_of
 from reelgrade.llm.frames import lookup
 from reelgrade.operators.ordering import number_rows
 from reelgrade.sources.storage import materialize

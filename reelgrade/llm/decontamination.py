@@ -20,13 +20,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelgrade.llm.arrays import lists_by_row, owners, ranges, segment_sums, structs
-from reelgrade.llm.batches import (
-    BATCH_BYTES,
-    text_of,
-    text_slices,
-    unused_name,
-    with_computed_columns,
-)
+from reelgrade.llm.batches import BATCH_BYTES, text_slices, with_computed_columns
+from reelgrade.llm.columns import text_of, unused_name
 from reelgrade.llm.fm_index import FmIndex
 from reelgrade.llm.frames import fits_broadcast
 from reelgrade.llm.shared_files import map_file

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelgrade.llm.batches import unused_name
+from reelgrade.llm.columns import unused_name
 from reelgrade.sources.storage import materialize, shuffle_partitions
 
 BROADCAST_BYTES = 64 * 2**20

@@ -18,7 +18,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelgrade.llm.arrays import mix, segment_sums, structs
-from reelgrade.llm.batches import text_of, with_computed_columns
+from reelgrade.llm.batches import with_computed_columns
+from reelgrade.llm.columns import text_of
 from reelgrade.llm.components import connected_components
 from reelgrade.llm.frames import broadcast_if_small, one_row_per_id, salted_lookup
 from reelgrade.llm.jaccard_candidates import neighbourhoods

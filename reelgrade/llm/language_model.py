@@ -19,8 +19,9 @@ from pyspark.sql import functions as F
 
 from reelgrade.llm import ngram_counts
 from reelgrade.llm.arrays import combine, segment_sums, structs
-from reelgrade.llm.batches import text_of, with_computed_columns
+from reelgrade.llm.batches import with_computed_columns
 from reelgrade.llm.blocks import shard_bits
+from reelgrade.llm.columns import text_of
 from reelgrade.llm.hash_arrays import HashTable
 from reelgrade.llm.shared_files import create_file, qualified
 from reelgrade.sources.storage import any_path_matches, fresh_folder

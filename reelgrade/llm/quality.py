@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelgrade.llm.batches import text_of, unused_name
+from reelgrade.llm.columns import text_of, unused_name
 from reelgrade.llm.frames import broadcast_if_small, lookup
 from reelgrade.sources.storage import materialize
 

@@ -23,7 +23,8 @@ from pyspark.sql import functions as F
 
 from reelgrade.llm.arrays import lists_by_row, offsets_of, structs
 from reelgrade.llm.automata import Automaton, infer_automaton
-from reelgrade.llm.batches import map_text_batches, text_of, unused_name, with_computed_columns
+from reelgrade.llm.batches import map_text_batches, with_computed_columns
+from reelgrade.llm.columns import text_of, unused_name
 from reelgrade.llm.spans import apply_rewrites, rewritten_texts
 from reelgrade.llm.words import TextBytes, Words, byte_class
 from reelgrade.sources.storage import materialize

@@ -12,7 +12,7 @@ no rows, and with fewer rows than shards the last shards stay empty.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelgrade.llm.batches import unused_name
+from reelgrade.llm.columns import unused_name
 from reelgrade.llm.frames import lookup
 from reelgrade.operators.ordering import number_rows
 from reelgrade.sources.storage import materialize

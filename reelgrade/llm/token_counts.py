@@ -15,9 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from reelgrade.llm.batches import text_of
 from reelgrade.llm.bpe import count_tokens
 from reelgrade.llm.bpe_tokenizer import BpeTokenizer
+from reelgrade.llm.columns import text_of
 from reelgrade.sources.storage import any_path_matches
 from reelgrade.sources.versions import Versions
 

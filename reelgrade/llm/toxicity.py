@@ -17,8 +17,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelgrade.llm.arrays import lists_by_row, offsets_of, owners, structs
-from reelgrade.llm.batches import text_of, with_computed_columns
+from reelgrade.llm.batches import with_computed_columns
 from reelgrade.llm.block_max import BlockMaxIndex, SparseRows
+from reelgrade.llm.columns import text_of
 from reelgrade.llm.frames import broadcast_if_small, one_row_per_id
 from reelgrade.llm.tf_idf import TfIdf, telling_words
 from reelgrade.sources.storage import materialize
