@@ -2,14 +2,15 @@
 
 Rounds of the large-star and small-star steps of Kiveris and others, "Connected components in
 MapReduce and beyond" (2014), turn each component into a star around its smallest node. A node's
-edges are never gathered: its smallest neighbour is an aggregate, and the joins are between stored
-tables, in which adaptive execution splits a hub's edges over tasks.
+edges are never gathered: its smallest neighbour is an aggregate, and the joins are salted, so a
+hub's edges are dealt over all tasks.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelgrade.sources.storage import materialize
+from reelgrade.llm.checkpoints import materialize_measured, materialize_without_shuffles
+from reelgrade.llm.frames import salted_lookup
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -19,21 +20,18 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     a, b = map(F.col, edges.columns)
     downward = F.greatest(a, b).alias("node"), F.least(a, b).alias("root")
-    edges = materialize(edges.where(a != b).select(*downward).distinct())
+    edges = materialize_without_shuffles(edges.where(a != b).select(*downward).distinct())
     while True:
         # Large star: an edge to a node moves on to that node's smallest neighbour.
-        onward = edges.join(_smallest_neighbours(edges).toDF("root", "next"), "root", "left")
+        nexts = edges.groupBy("node").agg(F.min("root")).toDF("root", "next")
+        onward = salted_lookup(edges, nexts, "root", spread_by=F.col("node"))
         hops = onward.groupBy("node", F.coalesce("next", "root").alias("root"))
-        edges = materialize(hops.agg((F.count("next") > 0).alias("moved")))
+        edges = materialize_measured(hops.agg((F.count("next") > 0).alias("moved")))
         settled = (F.count("*") == 1) & ~F.max("moved")
         nodes = edges.groupBy("node").agg(F.min("root").alias("smallest"), settled.alias("settled"))
-        nodes = materialize(nodes)
         if nodes.where("NOT settled").isEmpty():
             return edges.drop("moved")
         # Small star: a node's other smaller neighbours are tied to its smallest one instead.
         tied = ("IF(root = smallest, node, root) AS node", "smallest AS root")
-        edges = materialize(edges.join(nodes, "node").selectExpr(*tied))
-
-
-def _smallest_neighbours(edges: DataFrame) -> DataFrame:
-    return materialize(edges.groupBy("node").agg(F.min("root")))
+        informed = salted_lookup(edges, nodes.drop("settled"), "node", spread_by=F.col("root"))
+        edges = materialize_without_shuffles(informed.selectExpr(*tied))

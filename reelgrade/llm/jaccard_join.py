@@ -114,15 +114,21 @@ class JaccardJoin:
         weight = F.greatest("n_shingles", F.lit(BLOCK_SHINGLES // _SETS_PER_BLOCK))
         weight = F.least(weight, F.lit(BLOCK_SHINGLES)).alias("weight")
         found = neighbourhoods(texts, self._width, self._scheme, n_shingles)
-        weighted = materialize(found.join(representatives.select("doc_id", weight), "doc_id"))
+        weighted = found.join(representatives.select("doc_id", weight), "doc_id")
+        weighted = materialize(weighted)
         totals = weighted.groupBy("anchor").agg(F.sum("weight").alias("total_weight"))
-        return weighted.join(materialize(totals), "anchor").where("total_weight > weight")
+        return _by_anchor(weighted, totals).where("total_weight > weight")
 
     def _compare(self, placements: DataFrame, summarize: Summary, names: list[str]) -> DataFrame:
         threshold = self._scheme.threshold
         return compare_in_tiles(self._texts, placements, self._width, threshold, summarize, names)
 
 
+def _by_anchor(members: DataFrame, facts: DataFrame) -> DataFrame:
+    """Give each set the facts of its neighbourhood, which may hold much of the corpus."""
+    return salted_lookup(members, facts, "anchor", spread_by=F.col("doc_id"))
+
+
 def _n_blocks(weight: str) -> Column:
     return F.ceil(F.col(weight) / BLOCK_SHINGLES)
 
@@ -156,15 +162,15 @@ def _mark_settled(members: DataFrame, roots: DataFrame) -> DataFrame:
     rooted = members.join(roots.toDF("doc_id", "root"), "doc_id", "left")
     rooted = materialize(rooted.withColumn("root", F.coalesce("root", "doc_id")))
     sizes = rooted.groupBy("anchor", "root").count().groupBy("anchor")
-    mains = materialize(sizes.agg(F.max(F.struct("count", "root"))["root"].alias("main")))
-    return materialize(rooted.join(mains, "anchor").selectExpr("*", "root = main AS settled"))
+    mains = sizes.agg(F.max(F.struct("count", "root"))["root"].alias("main"))
+    return materialize(_by_anchor(rooted, mains).selectExpr("*", "root = main AS settled"))
 
 
 def _tiles_with_open_blocks(members: DataFrame) -> DataFrame:
     """Every pair of blocks, except those in which both hold only ``settled`` sets."""
     open_weight = F.sum(F.when(~F.col("settled"), F.col("weight"))).alias("open_weight")
-    unsettled = materialize(members.groupBy("anchor").agg(open_weight).where("open_weight > 0"))
-    members = members.join(unsettled, "anchor")
+    unsettled = members.groupBy("anchor").agg(open_weight)
+    members = _by_anchor(members, unsettled).where("open_weight > 0")
     members = members.selectExpr("*", "total_weight - open_weight AS settled_weight")
     n_open, n_settled = _n_blocks("open_weight"), _n_blocks("settled_weight")
     is_settled = F.col("settled")

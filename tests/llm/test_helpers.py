@@ -1,3 +1,5 @@
+from pathlib import Path
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -9,6 +11,7 @@ from pyspark.sql import functions as F
 from reelgrade.llm import blocks, frames, shared_files
 from reelgrade.llm.arrays import mix
 from reelgrade.llm.batches import slices_by_weight
+from reelgrade.llm.checkpoints import materialize_without_shuffles
 from reelgrade.llm.hash_arrays import HashTable
 from reelgrade.llm.words import NON_SPACE, lower_case_words
 from tests.llm.corpus import documents, lower_words
@@ -81,3 +84,17 @@ def test_rows_that_share_an_id_become_one(spark):
     docs = documents(spark, ["a", "b", None, "c", "c", "d", "d"], ids=[1, 1, 1, 2, 2, None, None])
     kept = frames.one_row_per_id(docs.select("text", "doc_id"))
     assert sorted(kept.collect(), key=str) == [("b", 1), ("c", 2), ("d", None), ("d", None)]
+
+
+def test_a_checkpoint_outlives_the_shuffle_files_that_made_it(spark):
+    disks = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+
+    def shuffle_files() -> set[Path]:
+        return {file for top in disks.localDirsString() for file in Path(top).glob("*/shuffle_*")}
+
+    rows = spark.range(1000).repartition(4).groupBy(F.col("id") % 2).count()
+    before = shuffle_files()
+    stored = materialize_without_shuffles(rows)
+    assert shuffle_files() <= before
+    assert sorted(stored.collect()) == sorted(rows.collect()) == [(0, 500), (1, 500)]
+    assert shuffle_files() - before

@@ -13,6 +13,7 @@ from reelgrade.llm.arrays import mix
 from reelgrade.llm.components import connected_components
 from reelgrade.llm.jaccard_join import JaccardJoin
 from reelgrade.llm.part_enum import PartEnum, ShingleSets
+from reelgrade.sources.storage import stored_bytes
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, lower_words, prose, with_clashing_columns
 
 
@@ -128,6 +129,8 @@ def test_long_chains_and_hubs_are_resolved(spark):
     roots = smallest_reachable({node for edge in edges for node in edge}, edges)
     found = connected_components(spark.createDataFrame([*edges, (1, None)], "a long, b long"))
     assert sorted(found.collect()) == sorted((n, root) for n, root in roots.items() if n != root)
+    # An estimate that is handed from pass to pass has thousands of digits by now.
+    assert stored_bytes(found).bit_length() < 30
 
 
 def test_the_report_equals_brute_force(spark, sample_tables, sample_texts):
