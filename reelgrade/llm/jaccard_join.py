@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from reelgrade.llm.arrays import mix, segment_sums, structs
 from reelgrade.llm.batches import with_computed_columns
+from reelgrade.llm.checkpoints import materialize_without_shuffles
 from reelgrade.llm.columns import text_of
 from reelgrade.llm.components import connected_components
 from reelgrade.llm.frames import broadcast_if_small, one_row_per_id, salted_lookup
@@ -115,7 +116,7 @@ class JaccardJoin:
         weight = F.least(weight, F.lit(BLOCK_SHINGLES)).alias("weight")
         found = neighbourhoods(texts, self._width, self._scheme, n_shingles)
         weighted = found.join(representatives.select("doc_id", weight), "doc_id")
-        weighted = materialize(weighted)
+        weighted = materialize_without_shuffles(weighted)
         totals = weighted.groupBy("anchor").agg(F.sum("weight").alias("total_weight"))
         return _by_anchor(weighted, totals).where("total_weight > weight")
 
