@@ -1,8 +1,8 @@
 """Reading formatted conversations back, to prove that turns and loss flags survived formatting."""
 
 import hashlib
-from collections.abc import Iterator
-from itertools import batched, groupby
+from collections.abc import Iterable, Iterator
+from itertools import batched, chain, groupby
 from operator import itemgetter
 
 import pyarrow as pa
@@ -25,24 +25,38 @@ def audit_conversations(formatted: DataFrame, template: ChatTemplate) -> DataFra
 
     ``turns_sha256`` covers the role and text of each turn that is parsed from the formatted text,
     each followed by a line break. ``loss_chars`` and ``loss_sha256`` cover the unescaped text under
-    the loss flags. A digest is sequential, so the parts of a long conversation stream through it.
+    the loss flags.
+
+    A conversation of one part is digested where it lies, and its text is not shuffled. A digest is
+    sequential, so the parts of a longer one are brought together and stream through it.
     """
-    schema = StructType([formatted.schema["conv_id"], *StructType.fromDDL(_DIGESTS)])
-    arrow_schema = to_arrow_schema(schema)
+    mask = "transform(segments, s -> struct(length(s.text) AS n_chars, s.loss)) AS mask"
+    parts = formatted.selectExpr("conv_id", "part", "n_parts", "status", "text", mask)
+    final = StructType([parts.schema["conv_id"], *StructType.fromDDL(_DIGESTS)])
+    part_or_final = StructType([*final, *parts.select("part", "text", "mask").schema.toNullable()])
+    final_schema, mixed_schema = map(to_arrow_schema, (final, part_or_final))
 
-    def digested(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = (part for batch in batches for part in batch.to_pylist())
-        digests = (_digest(group, template) for _, group in groupby(parts, itemgetter("conv_id")))
-        for rows in batched(digests, _ROWS_PER_OUTPUT):
-            yield pa.RecordBatch.from_pylist(rows, arrow_schema)
+    def digest_short(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = [_digest([p], template) if p["n_parts"] == 1 else p for p in batch.to_pylist()]
+            yield pa.RecordBatch.from_pylist(rows, mixed_schema)
 
-    mask = "transform(segments, s -> struct(length(s.text) AS n_chars, s.loss)) AS mask"
-    parts = formatted.selectExpr("conv_id", "part", "status", "text", mask)
-    in_order = parts.repartition("conv_id").sortWithinPartitions("conv_id", "part")
-    return map_text_batches(in_order, schema, digested)
+    def finished(rows: Iterator[dict]) -> dict:
+        first = next(rows)
+        return first if first["part"] is None else _digest(chain([first], rows), template)
+
+    def digest_long(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in batch.to_pylist())
+        digests = (finished(group) for _, group in groupby(rows, itemgetter("conv_id")))
+        for some in batched(digests, _ROWS_PER_OUTPUT):
+            yield pa.RecordBatch.from_pylist(some, final_schema)
+
+    mixed = map_text_batches(parts, part_or_final, digest_short)
+    in_order = mixed.repartition("conv_id").sortWithinPartitions("conv_id", "part")
+    return map_text_batches(in_order, final, digest_long)
 
 
-def _digest(parts: Iterator[dict], template: ChatTemplate) -> dict:
+def _digest(parts: Iterable[dict], template: ChatTemplate) -> dict:
     turns, loss = hashlib.sha256(), hashlib.sha256()
     n_turns = loss_chars = formatted_chars = 0
     for part in parts:
