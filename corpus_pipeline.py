@@ -9,7 +9,8 @@ tokens. Rows that share an id become one when duplicates are dropped. Other colu
 along, null or not, and no documents give no rows.
 """
 
-from collections.abc import Callable
+import argparse
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -82,3 +83,20 @@ def _stored(results: Versions, run_stage: Callable[[], DataFrame]) -> DataFrame:
     if results.latest() is None:
         results.publish(run_stage())
     return results.spark.read.parquet(f"{results.latest()}/table")
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run or resume the pipeline, and print how many documents each stage left, and where."""
+    parser = argparse.ArgumentParser(description=__doc__.partition("\n")[0])
+    parser.add_argument("--data", required=True, help="holds documents.parquet, benchmark.parquet")
+    parser.add_argument("--store", required=True, help="folder for the result of every stage")
+    arguments = parser.parse_args(argv)
+    spark = SparkSession.builder.appName("corpus").config("spark.ui.enabled", False).getOrCreate()
+    run(spark, arguments.data, arguments.store)
+    for name, _ in STAGES:
+        table = f"{Versions(spark, f'{arguments.store}/{name}').latest()}/table"
+        print(name, spark.read.parquet(table).count(), table, sep="\t")
+
+
+if __name__ == "__main__":
+    main()

@@ -53,3 +53,14 @@ def test_no_documents_give_no_rows(spark, folder, no_documents, tmp_path):
     benchmark = reports.read_corpus_table(spark, folder, "benchmark")
     benchmark.write.parquet(f"{tmp_path}/benchmark.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
+
+
+def test_the_command_line_reports_what_each_stage_left(
+    spark, sample_tables, tmp_path, monkeypatch, capsys
+):
+    stages = [(f"keep_{n}", lambda _, docs, __, n=n: docs.limit(n)) for n in (5, 2)]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
+    corpus_pipeline.main(["--data", sample_tables, "--store", str(tmp_path)])
+    first, last = (line.split("\t") for line in capsys.readouterr().out.splitlines())
+    assert (first[:2], last[:2]) == (["keep_5", "5"], ["keep_2", "2"])
+    assert spark.read.parquet(last[2]).count() == 2
