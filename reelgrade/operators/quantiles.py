@@ -6,18 +6,16 @@ from collections.abc import Callable, Sequence
 from fractions import Fraction
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+import numpy as np
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from reelgrade.sources.storage import materialize
-
 QUARTILES = (Fraction(1, 4), Fraction(3, 4))
 
 # Buckets that widen by 3% each cover all bigints with fewer than 3,000 of them.
 _LOG_BUCKET = "signum(value) * ceil(32 * log1p(abs(double(value))))"
 _LINEAR_BUCKETS = 4096
-# One task merges the partial sketches, so their number must not grow with the data.
-_MAX_SKETCHES = 4096
+_SKETCH_MERGERS = 64
 
 
 class Quantiles(NamedTuple):
@@ -121,12 +119,32 @@ def sketched_quantiles(
 ) -> Quantiles:
     """Thousands of quantiles at once, within ``rank_error * n`` positions and a double's precision.
 
-    Here nulls are allowed: they are left out, as is a column that holds nothing else. The columns
-    are stored first, so that the limit on sketches does not narrow the stages that make them.
+    Here nulls are allowed: they are left out, as is a column that holds nothing else. One scan
+    fills a sketch per partition. A fixed number of tasks merge those, and their evenly spaced
+    quantiles are merged in turn, so nothing receives all sketches. Each step has half the error.
     """
-    wanted = ", ".join(f"{float(share)}D" for share in shares)
-    accuracy = math.ceil(1 / rank_error)
-    sketches = [f"percentile_approx({column}, array({wanted}), {accuracy})" for column in columns]
-    stored = materialize(rows.select(*columns)).coalesce(_MAX_SKETCHES)
-    n_rows, *values = stored.selectExpr("count(*)", *sketches).collect()[0]
-    return Quantiles(n_rows, {name: found for name, found in zip(columns, values) if found})
+    n_points = math.ceil(2 / rank_error)
+    evenly = ", ".join(f"{(point + 0.5) / n_points}D" for point in range(n_points))
+    values = rows.selectExpr(
+        f"spark_partition_id() % {_SKETCH_MERGERS} AS merger",
+        f"posexplode(array({', '.join(columns)})) AS (source, value)",
+    )
+    merged = values.groupBy("source", "merger").agg(
+        F.expr("count(*) AS n_rows"),
+        F.expr("count(value) AS n_values"),
+        F.expr(f"percentile_approx(value, array({evenly}), {n_points}) AS points"),
+    )
+    n_rows, summaries = 0, defaultdict(list)
+    for summary in merged.collect():
+        n_rows += summary.n_rows
+        if summary.n_values:
+            summaries[columns[summary.source]].append(summary)
+    found = {name: _weighted_quantiles(own, shares) for name, own in summaries.items()}
+    return Quantiles(n_rows // len(columns), found)
+
+
+def _weighted_quantiles(summaries: Sequence[Row], shares: Sequence[float]) -> list[int]:
+    """Quantiles of several groups together, each given as equally many ``points`` and its size."""
+    points = np.array([summary.points for summary in summaries])
+    weights = np.repeat([float(summary.n_values) for summary in summaries], points.shape[1])
+    return np.quantile(points.ravel(), shares, weights=weights, method="inverted_cdf").tolist()

@@ -6,7 +6,7 @@ from itertools import combinations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelgrade.functions.literals import literal, literal_list
+from reelgrade.functions.literals import literal
 from reelgrade.operators.ordering import running_totals
 from reelgrade.operators.rows import small_table
 
@@ -49,28 +49,20 @@ def estimate_distinct(rows: DataFrame, fields: Mapping[str, str]) -> DataFrame:
 def correlations(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """``feature_a``, ``feature_b`` and Pearson's ``correlation`` for every two of the columns.
 
-    The correlation is null if either column is constant. One scan updates six running moments per
-    pair of columns, and only those are shuffled.
+    The columns hold no nulls. The correlation is null if either is constant. One aggregate keeps
+    the running moments of every column and pair, so each task sends a single row.
     """
-    names = sorted(columns)
-    pairs = list(combinations(range(len(names)), 2))
-    observations = (
-        rows.selectExpr(f"array({', '.join(f'double({name})' for name in names)}) AS numbers")
-        .selectExpr("numbers", f"inline(array({', '.join(f'struct{p}' for p in pairs)})) AS (a, b)")
-        .selectExpr("a", "b", "numbers[a] AS x", "numbers[b] AS y")
-    )
-    every_pair = small_table(
-        rows.sparkSession, [(*p, None, None) for p in pairs], "a int, b int, x double, y double"
-    )
-    pearson = "try_divide(covar_pop(x, y), stddev_pop(x) * stddev_pop(y))"
-    varies = "min(x) < max(x) AND min(y) < max(y)"
-    name_at = f"array({literal_list(names)})"
-    return (
-        observations.union(every_pair)
-        .groupBy("a", "b")
-        .agg(F.expr(f"if({varies}, greatest(-1, least(1, {pearson})), NULL) AS correlation"))
-        .selectExpr(f"{name_at}[a] AS feature_a", f"{name_at}[b] AS feature_b", "correlation")
+    pairs = list(combinations(sorted(columns), 2))
+    spreads = (f"if(min({c}) < max({c}), stddev_pop({c}), NULL) AS {c}" for c in columns)
+    covariances = ", ".join(f"covar_pop({a}, {b})" for a, b in pairs)
+    numbers = rows.selectExpr(*(f"double({name}) AS {name}" for name in columns))
+    moments = numbers.selectExpr(*spreads, f"array({covariances}) AS _covariances")
+    each_pair = ", ".join(
+        f"'{a}', '{b}', try_divide(_covariances[{place}], {a} * {b})"
+        for place, (a, b) in enumerate(pairs)
     )
+    listed = moments.selectExpr(f"stack({len(pairs)}, {each_pair}) AS (feature_a, feature_b, r)")
+    return listed.selectExpr("feature_a", "feature_b", "if(abs(r) > 1, sign(r), r) AS correlation")
 
 
 def distribution_distances(old: DataFrame, new: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -14,7 +14,13 @@ from reelgrade.operators.concurrency import concurrently
 from reelgrade.operators.joins import find_hot_keys, plan_grids, salted_join, with_cells
 from reelgrade.operators.metrics import ABOVE_MEDIAN, accuracy, roc_areas
 from reelgrade.operators.ordering import number_rows, running_totals
-from reelgrade.operators.quantiles import QUARTILES, estimated_quantiles, exact_quantiles, values_at
+from reelgrade.operators.quantiles import (
+    QUARTILES,
+    estimated_quantiles,
+    exact_quantiles,
+    sketched_quantiles,
+    values_at,
+)
 from reelgrade.operators.rows import complete_rows, small_table
 from reelgrade.operators.sampling import shuffle, with_split
 from reelgrade.operators.statistics import (
@@ -237,6 +243,18 @@ class TestMetrics:
         assert sorted(roc_areas(rows, "model").collect()) == expected
 
 
+def test_sketches_of_many_uneven_partitions_keep_their_rank_error(spark):
+    rows = spark.range(0, 200_000, numPartitions=100).selectExpr(
+        "if(id < 30000 OR id % 50 = 0, id, NULL) AS thinned", "bigint(NULL) AS absent"
+    )
+    values = np.array([n for n in range(200_000) if n < 30_000 or n % 50 == 0])
+    shares = np.linspace(0, 1, 101)
+    n_rows, found = sketched_quantiles(rows, rows.columns, shares, rank_error=0.005)
+    assert n_rows == 200_000 and list(found) == ["thinned"]
+    assert np.isin(found["thinned"], values).all()
+    assert abs(np.searchsorted(values, found["thinned"]) / len(values) - shares).max() <= 0.005
+
+
 class TestStatistics:
     def test_correlations_stay_precise_far_from_zero(self, spark):
         rows = spark.range(0, 999, numPartitions=7).selectExpr(
