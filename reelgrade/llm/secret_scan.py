@@ -25,6 +25,7 @@ from reelgrade.llm.arrays import lists_by_row, offsets_of, structs
 from reelgrade.llm.automata import Automaton, infer_automaton
 from reelgrade.llm.batches import map_text_batches, with_computed_columns
 from reelgrade.llm.columns import text_of, unused_name
+from reelgrade.llm.samples import lowest_draws
 from reelgrade.llm.spans import apply_rewrites, rewritten_texts
 from reelgrade.llm.words import TextBytes, Words, byte_class
 from reelgrade.sources.storage import materialize
@@ -122,7 +123,7 @@ def _sample(examples: DataFrame, per_label: int) -> DataFrame:
     if len(labels) > _MAX_LABELS:
         raise ValueError(f"examples may have {_MAX_LABELS} labels at most")
     by_label = (distinct.where(F.col("label") == row.label) for row in labels)
-    samples = (rows.orderBy("hash", "value").limit(per_label) for rows in by_label)
+    samples = (lowest_draws(rows, per_label, "hash", "value") for rows in by_label)
     return reduce(DataFrame.union, samples, distinct.limit(0))
 
 

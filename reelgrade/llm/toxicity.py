@@ -21,6 +21,7 @@ from reelgrade.llm.batches import with_computed_columns
 from reelgrade.llm.block_max import BlockMaxIndex, SparseRows
 from reelgrade.llm.columns import text_of
 from reelgrade.llm.frames import broadcast_if_small, one_row_per_id
+from reelgrade.llm.samples import lowest_draws
 from reelgrade.llm.tf_idf import TfIdf, telling_words
 from reelgrade.sources.storage import materialize
 
@@ -126,10 +127,10 @@ def _sample(texts: DataFrame, labels: DataFrame, settings: Settings) -> DataFram
     marks = marks.where("label IN (0, 1)").groupBy("doc_id").agg(F.max("label").alias("label"))
     draws = texts.select("doc_id", F.xxhash64(F.lit(settings.seed), "text").alias("draw"))
     distinct = draws.join(marks, "doc_id").groupBy("draw", "label")
-    distinct = distinct.agg(F.min("doc_id").alias("doc_id"))
+    distinct = materialize(distinct.agg(F.min("doc_id").alias("doc_id")))
     calibrates = F.pmod("draw", F.lit(settings.calibration_folds)) == 0
-    chosen = distinct.withColumn("calibrates", calibrates).orderBy("draw", "label")
-    return materialize(chosen.limit(settings.max_examples))
+    chosen = lowest_draws(distinct, settings.max_examples, "draw", "label")
+    return materialize(chosen.withColumn("calibrates", calibrates))
 
 
 def _collect_vectors(
