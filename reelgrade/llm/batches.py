@@ -43,6 +43,15 @@ def ship_library(spark: SparkSession) -> None:
         _supplied_contexts.add(spark.sparkContext)
 
 
+def return_freed_memory() -> None:
+    """Give the memory that Arrow and NumPy have freed back to the operating system.
+
+    Spark keeps idle workers for later tasks, and each would hold on to the most it ever needed.
+    """
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def slices_by_weight(weights: np.ndarray, limit: int) -> Iterator[slice]:
     """Cut items into even, consecutive slices that exceed the limit by one item at most."""
     before = offsets_of(weights + 1)
@@ -73,6 +82,8 @@ def with_computed_columns(
         for values in batches:
             for part in cut(values):
                 yield compute(values[part])
+            del values
+            return_freed_memory()
 
     ship_library(rows.sparkSession)
     result = unused_name()
@@ -94,6 +105,7 @@ def map_text_batches(
         yield from transform(
             batch[part] for batch in batches for part in text_slices(batch["text"], batch_bytes)
         )
+        return_freed_memory()
 
     ship_library(rows.sparkSession)
     return rows.withColumn("text", text_of("text")).mapInArrow(transformed, schema)

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelgrade.llm.arrays import offsets_of, run_offsets
+from reelgrade.llm.batches import return_freed_memory
 from reelgrade.sources.storage import shuffle_partitions
 
 BLOCK_SCHEMA = "shard long, n_records long, block binary"
@@ -92,7 +93,9 @@ def reduce_shards(
     """Call ``reduce`` with each shard that has records, and their columns in no fixed order."""
 
     def reduced(group: pa.Table) -> pa.Table:
-        return pa.Table.from_batches([reduce(group["shard"][0].as_py(), unpack(group))])
+        result = reduce(group["shard"][0].as_py(), unpack(group))
+        return_freed_memory()
+        return pa.Table.from_batches([result])
 
     # Blocks are far smaller than the work on them, so adaptive execution must not merge tasks.
     n_tasks = shuffle_partitions(blocks.sparkSession)
