@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelgrade.llm import bpe, decontamination, quality, secret_scan
+from reelgrade.llm.batches import limit_transfers
 from reelgrade.llm.jaccard_join import JaccardJoin
 from reelgrade.llm.reports import TOKENIZER_FILE, read_corpus_table
 from reelgrade.sources.storage import fresh_folder, releases_checkpoints
@@ -31,23 +32,27 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 @releases_checkpoints
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest id of each group whose 5-word shingles are at least 80% alike."""
+    limit_transfers(spark)
     return JaccardJoin(docs, width=5, threshold=0.8).survivors()
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that hold ten consecutive words of a benchmark item, or a shorter item."""
+    limit_transfers(spark)
     return decontamination.decontaminate(docs, read_corpus_table(spark, sf_dir, "benchmark"))
 
 
 @releases_checkpoints
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace credentials by a placeholder, with formats learned from these documents."""
+    limit_transfers(spark)
     formats = secret_scan.learn_formats(secret_scan.label_by_patterns(docs))
     return secret_scan.redact_secrets(docs, formats)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace the text by its token ids, with digests of them and of what they decode to."""
+    limit_transfers(spark)
     encoded = bpe.encode_and_decode(docs, bpe.load_tokenizer(TOKENIZER_FILE))
     summaries = {
         "n_tokens": F.size("token_ids").cast("long"),

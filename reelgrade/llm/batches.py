@@ -21,6 +21,7 @@ from reelgrade.sources.storage import fresh_folder
 
 # A worker needs some thirty times this much memory. A longer text makes a batch of its own.
 BATCH_BYTES = 4 * 2**20
+_TRANSFER_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 _supplied_contexts = weakref.WeakSet()
 _supplying = threading.Lock()
@@ -43,6 +44,15 @@ def ship_library(spark: SparkSession) -> None:
         _supplied_contexts.add(spark.sparkContext)
 
 
+def limit_transfers(spark: SparkSession) -> None:
+    """Have the session send workers nearly one batch at a time, unless it names its own size.
+
+    Both the JVM and the worker buffer a whole transfer, which by default may hold many batches.
+    """
+    if spark.conf.get(_TRANSFER_SETTING, None) is None:
+        spark.conf.set(_TRANSFER_SETTING, BATCH_BYTES * 7 // 8)
+
+
 def return_freed_memory() -> None:
     """Give the memory that Arrow and NumPy have freed back to the operating system.
 
