@@ -17,12 +17,15 @@ class MergeTable:
         # The extra entry answers place -1, a pair that is never merged.
         self._ranks = np.append(by_key, _NO_MERGE).astype(np.int32)
         self._merged = merges[:, 2].astype(np.int32)
+        self._reach = _reach(merges)
 
     def apply(self, symbols: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Merge non-empty words as far as they go; return their tokens and new offsets.
 
-        In a round, every word merges each occurrence of its own lowest-ranked pair. Only the pairs
-        beside a merge are looked up again, and finished words leave the working arrays.
+        In a round, every word merges each occurrence of its own lowest-ranked pair. A word that is
+        longer than any token also merges the pairs that no lower-ranked one is near enough to
+        affect, so its rounds hardly grow with its length. Only the pairs beside a merge are looked
+        up again, and finished words leave the working arrays.
         """
         tokens = np.full(len(symbols), -1, np.int32)
         symbols, origins = symbols.astype(np.int32), np.arange(len(symbols))
@@ -36,7 +39,11 @@ class MergeTable:
             finished = np.flatnonzero(~stays)
             tokens[origins[finished]] = symbols[finished]
 
-            left = _without_overlaps(np.flatnonzero(stays & (ranks == lowest)))
+            if np.diff(limits).max() > self._reach:
+                due = _lowest_within_reach(ranks, limits, self._reach)
+            else:
+                due = np.flatnonzero(stays & (ranks == lowest))
+            left = _without_overlaps(due)
             symbols[left] = self._merged[ranks[left]]
             ends_word[left] = ends_word[left + 1]
             ranks[left] = -1
@@ -61,6 +68,39 @@ class MergeTable:
         return ranks
 
 
+def _reach(merges: np.ndarray) -> int:
+    """Over how many symbols a merge can affect a later one: the length of the longest token.
+
+    That holds if every token is made before it is used. Otherwise there is no limit.
+    """
+    ranks = np.arange(len(merges))
+    made_at = np.full(merges.max(initial=0) + 1, -1)
+    np.maximum.at(made_at, merges[:, 2], ranks)
+    if (made_at[merges[:, :2]] >= ranks[:, None]).any():
+        return np.iinfo(np.int64).max
+    lengths = [1] * len(made_at)
+    for left, right, merged in zip(*merges.T.tolist()):
+        lengths[merged] = max(lengths[merged], lengths[left] + lengths[right])
+    return max(lengths)
+
+
+def _lowest_within_reach(ranks: np.ndarray, limits: np.ndarray, reach: int) -> np.ndarray:
+    """The places of the pairs that rank lowest in their block of a word and the two beside it."""
+    n_blocks = -(-np.diff(limits) // reach)
+    nth = ranges(0, n_blocks)
+    starts = np.repeat(limits[:-1], n_blocks) + nth * reach
+    own, later = np.minimum.reduceat(ranks, starts), np.flatnonzero(nth)
+    nearby = own.copy()
+    nearby[later] = np.minimum(nearby[later], own[later - 1])
+    nearby[later - 1] = np.minimum(nearby[later - 1], own[later])
+    lowest = np.repeat(nearby, np.diff(starts, append=len(ranks)))
+    places = np.flatnonzero((ranks == lowest) & (ranks != _NO_MERGE))
+    # A run such as ``aaaa`` is paired off from its start, so its later parts wait for that.
+    runs = run_offsets(places - np.arange(len(places)))
+    firsts = places[runs[:-1]]
+    return places[np.repeat(ranks[firsts - 1] != ranks[firsts], np.diff(runs))]
+
+
 def _pair_keys(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return left.astype(np.int64) << 32 | right
 

@@ -1,17 +1,21 @@
 import hashlib
 import json
 import os
+import random
+import string
 import struct
 from functools import cache
+from itertools import pairwise
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from reelgrade.llm import bpe, bpe_tokenizer, reports
+from reelgrade.llm import bpe, bpe_merges, bpe_tokenizer, reports
 from tests.llm.corpus import ODD_TEXTS, by_id, prose, sha256, with_clashing_columns
 from tests.support import executed_plan
 
@@ -45,6 +49,46 @@ def test_any_text_is_encoded_and_decoded_as_by_the_tokenizers_library(file_name,
     assert found == [expected(file_name, text) for text in texts]
 
 
+def merged_one_by_one(word: list[int], merges: list[tuple[int, int, int]]) -> list[int]:
+    ranks = {merge[:2]: rank for rank, merge in enumerate(merges)}
+    while due := [(ranks[pair], at) for at, pair in enumerate(pairwise(word)) if pair in ranks]:
+        rank, at = min(due)
+        word = [*word[:at], merges[rank][2], *word[at + 2 :]]
+    return word
+
+
+@settings(deadline=None, max_examples=300)
+@given(seed=st.integers(0), n_letters=st.integers(1, 4), n_draws=st.integers(1, 12))
+def test_words_longer_than_any_token_merge_as_if_one_pair_at_a_time(seed, n_letters, n_draws):
+    draw, made = random.Random(seed), {}
+    for _ in range(n_draws):
+        n_tokens = n_letters + len(made)
+        made.setdefault((draw.randrange(n_tokens), draw.randrange(n_tokens)), n_tokens)
+    merges = [(*pair, token) for pair, token in made.items()]
+
+    def word(n_runs: int) -> list[int]:
+        lengths = draw.choices([1, 2, 3, 20, 21], [9, 3, 2, 1, 1], k=n_runs)
+        return np.repeat(draw.choices(range(n_letters), k=n_runs), lengths).tolist()
+
+    words = [word(n_runs) for n_runs in (30, 1, 3, 30)]
+    table = bpe_merges.MergeTable(np.array(merges))
+    tokens, offsets = table.apply(np.concatenate(words), np.cumsum([0, *map(len, words)]))
+    found = [tokens[start:end].tolist() for start, end in pairwise(offsets)]
+    assert found == [merged_one_by_one(word, merges) for word in words]
+
+
+def test_a_token_used_before_it_is_made_lets_merges_reach_any_distance():
+    assert bpe_merges._reach(np.array([(0, 1, 2), (2, 0, 3)])) == 3
+    assert bpe_merges._reach(np.array([(2, 0, 3), (0, 1, 2)])) > 2**32
+
+
+@pytest.mark.parametrize("file_name", FILES)
+@pytest.mark.parametrize("letters", [string.ascii_lowercase, "acgt", "aaaaaaaab", "=======-.", "日本語"])
+def test_a_very_long_word_is_encoded_as_by_the_tokenizers_library(file_name, letters):
+    text = "".join(random.Random(0).choices(letters, k=20_000))
+    assert both(file_name)[0].encode(pa.array([text])).to_pylist() == [expected(file_name, text)[0]]
+
+
 def test_a_full_memory_of_words_changes_nothing(monkeypatch):
     monkeypatch.setattr(bpe_tokenizer, "_REMEMBERED_CHUNKS", 50)
     tokenizer = bpe.load_tokenizer(FILES[0])
