@@ -9,6 +9,7 @@ import string
 from collections import Counter
 from collections.abc import Iterable
 from dataclasses import dataclass, field
+from itertools import accumulate
 
 import numpy as np
 
@@ -21,6 +22,9 @@ _KIND_OF = [
     for byte in range(256)
 ]
 _END = 256
+# A step in NumPy costs about as much as this many in plain Python.
+_SLICES_WORTH_A_STEP = 32
+_BYTES_PER_WALK = 2**16
 
 
 @dataclass(frozen=True)
@@ -34,19 +38,37 @@ class Automaton:
     log_chances: np.ndarray
 
     def log_likelihoods(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        """Log2 of the chance of each slice of ``data``; all slices take their steps together."""
+        """Log2 of the chance of each slice of ``data``.
+
+        The slices take their steps together. The longest few, such as embedded files, walk the rest
+        of their way alone, which adds up the same terms in the same order.
+        """
         by_length = np.argsort(ends - starts)
         starts, lengths = starts[by_length], (ends - starts)[by_length]
         states, totals = np.zeros(len(starts), np.int64), np.zeros(len(starts))
-        n_ended = np.searchsorted(lengths, np.arange(lengths.max(initial=0)), side="right")
+        n_steps = lengths[:-_SLICES_WORTH_A_STEP].max(initial=0)
+        n_ended = np.searchsorted(lengths, np.arange(n_steps), side="right")
         for step, first in enumerate(n_ended):
             cells = states[first:] * (_END + 1) + data[starts[first:] + step]
             totals[first:] += self.log_chances.take(cells)
             states[first:] = self.moves.take(cells)
+        for n in np.flatnonzero(lengths > n_steps):
+            rest = data[starts[n] + n_steps : starts[n] + lengths[n]]
+            states[n], totals[n] = self._walk(int(states[n]), totals[n], rest)
         likelihoods = np.empty(len(starts))
         likelihoods[by_length] = totals + self.log_chances[states, _END]
         return likelihoods
 
+    def _walk(self, state: int, total: float, data: np.ndarray) -> tuple[int, float]:
+        """Read on from a state; return the last state, and ``total`` with every step added."""
+        moves = memoryview(self.moves)
+        for start in range(0, len(data), _BYTES_PER_WALK):
+            piece = data[start : start + _BYTES_PER_WALK]
+            path = accumulate(piece.tobytes(), lambda at, byte: moves[at, byte], initial=state)
+            *visited, state = path
+            total = np.append(total, self.log_chances[visited, piece]).cumsum()[-1]
+        return state, total
+
 
 @dataclass(eq=False, slots=True)
 class _State:
