@@ -25,14 +25,20 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
     return F.broadcast(table) if fits_broadcast(table) else table
 
 
+def salt_of(rows: DataFrame, spread_by: Column) -> Column:
+    """A number from a range that is just wide enough to deal one key's rows over all tasks."""
+    n_salts = _SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+    return F.pmod(F.xxhash64(spread_by), F.lit(n_salts))
+
+
 def salted_lookup(rows: DataFrame, table: DataFrame, key: str, spread_by: Column) -> DataFrame:
     """Left-join a table with one row per ``key``, null included, onto rows with hot keys.
 
     The rows of a key are dealt over all tasks by ``spread_by``. Its row of the table is copied only
     to the tasks that hold some, so that a rare key costs one copy. ``rows`` is read twice.
     """
-    salt, n_salts = unused_name(), _SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
-    salted = rows.withColumn(salt, F.pmod(F.xxhash64(spread_by), F.lit(n_salts)))
+    salt = unused_name()
+    salted = rows.withColumn(salt, salt_of(rows, spread_by))
     copies = _join(salted.select(key, salt).distinct(), table, [key], "inner")
     return _join(salted, copies, [key, salt], "left").drop(salt)
 

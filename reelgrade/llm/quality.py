@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelgrade.llm.columns import text_of, unused_name
-from reelgrade.llm.frames import broadcast_if_small, lookup
+from reelgrade.llm.frames import broadcast_if_small, lookup, salt_of
 from reelgrade.sources.storage import materialize
 
 MEASURES = (
@@ -162,7 +162,8 @@ def _judged(docs: DataFrame, row: Column, rules: Rules, text: str, origin: str)
     checked = measured.withColumn("failed_rules", F.array_compact(F.array(*broken)))
     checked = checked.withColumn("failed", F.size("failed_rules") > 0)
     hosts = host_verdicts(checked, rules).select("host", "host_failure_rate", "host_rejected")
-    judged = lookup(checked, hosts, "host", spread_by=F.col("m"))
+    # Copies have equal measures, so the rest of the row must take part in dealing them out.
+    judged = lookup(checked, hosts, "host", spread_by=F.struct("row", "m").cast("string"))
     rejected = F.coalesce("host_rejected", F.lit(False))
     return judged.withColumns({"host_rejected": rejected, "kept": ~(F.col("failed") | rejected)})
 
@@ -192,9 +193,11 @@ def keep_quality_documents(
     """The documents that ``judge_documents`` keeps, unchanged.
 
     No text is stored on the way. Verdicts find their documents again by a 96-bit hash of what they
-    rest on, so ids may be null or repeated.
+    rest on, so ids may be null, repeated or absent. A ``doc_id`` only salts that hash, so that the
+    copies of a text go to many tasks when the verdicts are too many to broadcast.
     """
-    grounds = text_of(text), text_of(origin)
+    doc_id = text_of("doc_id") if "doc_id" in docs.columns else F.lit("")
+    grounds = text_of(text), text_of(origin), salt_of(docs, doc_id)
     fingerprint = F.struct(F.xxhash64(*grounds).alias("high"), F.hash(*grounds).alias("low"))
     judged, key = _judged(docs, fingerprint, rules, text, origin), unused_name()
     rejected = materialize(judged.where("NOT kept").select(F.col("row").alias(key)).distinct())

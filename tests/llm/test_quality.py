@@ -89,3 +89,18 @@ def test_the_report_is_exact_and_agrees_with_the_labels(spark, sample_tables, sa
     labels = pq.read_table(f"{sample_tables}/labels.parquet").to_pylist()
     judged = [(rows[label["doc_id"]], label["quality"]) for label in labels]
     assert np.mean([row.kept == good for row, good in judged if not row.base_failed]) > 0.98
+
+
+@pytest.mark.parametrize("operator", [quality.judge_documents, quality.keep_quality_documents])
+def test_copies_from_one_host_are_dealt_over_tasks(spark, monkeypatch, many_partitions, operator):
+    monkeypatch.setattr(frames, "BROADCAST_BYTES", 0)
+    docs = documents(spark, [prose(0, 60)] * 1000 + ["short"] * 50, sources=["a"] * 1050)
+    rows = operator(docs).select("doc_id", F.spark_partition_id().alias("task")).collect()
+    n_expected = 1050 if operator is quality.judge_documents else 1000
+    assert sorted(row.doc_id for row in rows) == list(range(n_expected))
+    assert max(Counter(row.task for row in rows).values()) < 400
+
+
+def test_documents_need_no_ids_to_be_filtered(spark):
+    docs = documents(spark, [prose(0, 60), "short", None]).drop("doc_id")
+    assert [row.text for row in quality.keep_quality_documents(docs).collect()] == [prose(0, 60)]
