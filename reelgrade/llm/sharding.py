@@ -62,12 +62,17 @@ def write_shards(
 ) -> None:
     """Write the documents to a new folder as Parquet, under ``shard=<n>`` and in slot order.
 
-    Only keys and sources are ranked; rows that agree in both share a slot. A large shard is written
-    by several tasks, whose files follow each other in the order of their names.
+    Every row lies where ``assign_shards`` puts it. If key and source tell all rows apart, only
+    those two are ranked. Otherwise whole rows are, so that null or repeated keys neither share a
+    slot nor meet in one task. A large shard is written by several tasks, whose files follow each
+    other in the order of their names.
     """
-    identity = unused_name()
-    identified = F.struct(key, source).alias(identity)
-    slots = assign_shards(docs.select(key, source).distinct(), n_shards, source, key, seed)
-    rows = docs.drop("shard", "slot").select("*", identified)
-    placed = rows.join(slots.select(identified, "shard", "slot"), identity).drop(identity)
+    rows, keys = docs.drop("shard", "slot"), docs.select(key, source)
+    if keys.groupBy(key, source).agg(F.count("*").alias("_n")).where("_n > 1").isEmpty():
+        identity = unused_name()
+        identified = F.struct(key, source).alias(identity)
+        slots = assign_shards(keys, n_shards, source, key, seed).select(identified, "shard", "slot")
+        placed = rows.select("*", identified).join(slots, identity).drop(identity)
+    else:
+        placed = assign_shards(rows, n_shards, source, key, seed)
     placed.orderBy("shard", "slot").write.partitionBy("shard").parquet(folder)

@@ -58,6 +58,16 @@ def test_written_shards_are_in_slot_order(mixed, many_partitions, tmp_path):
     assert sorted(ids) == list(range(len(SOURCES)))
 
 
+@pytest.mark.parametrize("ids", [range(90), [None] * 30 + [1] * 30 + list(range(30))])
+def test_every_row_is_written_to_its_own_assigned_slot(spark, tmp_path, ids):
+    docs = documents(spark, [f"text {n % 7}" for n in range(90)], ids=ids)
+    write_shards(docs, str(tmp_path / "shards"), 4)
+    assigned = assign_shards(docs, 4)
+    written = spark.read.parquet(str(tmp_path / "shards")).select(assigned.columns).collect()
+    assert_even_and_gapless(written, 4)
+    assert len(written) == 90 and set(written) == set(assigned.collect())
+
+
 def test_the_manifest_lists_sizes_and_checksums(spark, odd_documents, tmp_path):
     odd_documents.write.parquet(f"{tmp_path}/documents.parquet")
     rows = by_id(reports.shard_manifest(spark, str(tmp_path)))
