@@ -2,6 +2,7 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from reelgrade.llm.columns import unused_name
 from reelgrade.sources.storage import materialize, shuffle_partitions
@@ -12,14 +13,30 @@ _SALTS_PER_PARTITION = 4
 
 
 def fits_broadcast(table: DataFrame) -> bool:
-    """Measure a stored table of numbers and strings against ``BROADCAST_BYTES``."""
-    row_bytes = F.lit(_BYTES_PER_HASHED_ROW + 8 * len(table.columns)).cast("long")
-    for name, kind in table.dtypes:
-        if kind in ("string", "binary"):
-            row_bytes += F.coalesce(F.octet_length(name), F.lit(0))
+    """Measure a stored table, nested values included, against ``BROADCAST_BYTES``."""
+    cells = (_bytes_of(table[field.name], field.dataType) for field in table.schema)
+    row_bytes = sum(cells, F.lit(_BYTES_PER_HASHED_ROW))
     return (table.agg(F.sum(row_bytes)).first()[0] or 0) <= BROADCAST_BYTES
 
 
+def _bytes_of(value: Column, kind: DataType) -> Column:
+    """About what a value takes in a row of Spark's: one word, and what that may point to."""
+    word = F.lit(8).cast("long")
+    match kind:
+        case StringType() | BinaryType():
+            content = F.octet_length(value)
+        case StructType():
+            content = sum((_bytes_of(value[field.name], field.dataType) for field in kind), word)
+        case ArrayType():
+            content = F.aggregate(value, word, lambda n, x: n + _bytes_of(x, kind.elementType))
+        case MapType():
+            content = _bytes_of(F.map_keys(value), ArrayType(kind.keyType))
+            content += _bytes_of(F.map_values(value), ArrayType(kind.valueType))
+        case _:
+            return word
+    return word + F.coalesce(content, F.lit(0))
+
+
 def broadcast_if_small(table: DataFrame) -> DataFrame:
     """A stored table, marked for broadcast if it fits, so that a join need not move the texts."""
     return F.broadcast(table) if fits_broadcast(table) else table

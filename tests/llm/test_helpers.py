@@ -80,6 +80,15 @@ def test_a_table_too_large_to_broadcast_is_joined_with_its_hot_key_spread(
     assert max(n for _, n in large.groupBy(F.spark_partition_id()).count().collect()) < 1500
 
 
+@pytest.mark.parametrize("cell", ["word", "struct(id, word)", "array(word, NULL)", "map(1, word)"])
+def test_nested_values_count_towards_a_broadcast(spark, monkeypatch, cell):
+    table = spark.range(10).selectExpr("id", "repeat('x', 1000) AS word")
+    table = table.selectExpr(f"IF(id > 0, {cell}, NULL) AS cell")
+    for limit, fits in ((9_000, False), (11_000, True)):
+        monkeypatch.setattr(frames, "BROADCAST_BYTES", limit)
+        assert frames.fits_broadcast(table) == fits
+
+
 def test_rows_that_share_an_id_become_one(spark):
     docs = documents(spark, ["a", "b", None, "c", "c", "d", "d"], ids=[1, 1, 1, 2, 2, None, None])
     kept = frames.one_row_per_id(docs.select("text", "doc_id"))
