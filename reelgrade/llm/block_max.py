@@ -35,8 +35,8 @@ class BlockMaxIndex:
     """The postings of some examples. A run is the postings of one term in one block."""
 
     def __init__(self, examples: SparseRows, n_terms: int, block_size: int = 64):
-        self._block_size = block_size
-        self._n_blocks = -(-(len(examples.offsets) - 1) // block_size)
+        self._block_size, self._n_examples = block_size, len(examples.offsets) - 1
+        self._n_blocks = -(-self._n_examples // block_size)
         by_term = np.argsort(examples.terms, kind="stable")
         terms = examples.terms[by_term]
         blocks, slots = np.divmod(owners(examples.offsets)[by_term], block_size)
@@ -47,6 +47,14 @@ class BlockMaxIndex:
         self._run_maxima = np.maximum.reduceat(self._weights, firsts)
         self._term_offsets = np.searchsorted(terms[firsts], np.arange(n_terms + 1))
 
+    def examples(self) -> SparseRows:
+        """The indexed vectors, each with its terms in ascending order."""
+        runs = owners(self._run_offsets)
+        rows = self._run_blocks[runs] * self._block_size + self._slots
+        by_row = np.argsort(rows, kind="stable")
+        offsets = np.searchsorted(rows[by_row], np.arange(self._n_examples + 1))
+        return SparseRows(offsets, owners(self._term_offsets)[runs[by_row]], self._weights[by_row])
+
     def nearest(self, queries: SparseRows, k: int) -> tuple[np.ndarray, np.ndarray]:
         """Each query's ``k`` best examples and their scores; on a tie the earlier comes first.
 

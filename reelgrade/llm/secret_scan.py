@@ -18,13 +18,14 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelgrade.llm.arrays import lists_by_row, offsets_of, structs
 from reelgrade.llm.automata import Automaton, infer_automaton
 from reelgrade.llm.batches import map_text_batches, with_computed_columns
 from reelgrade.llm.columns import text_of, unused_name
+from reelgrade.llm.model_files import load_arrays, save_arrays
 from reelgrade.llm.samples import lowest_draws
 from reelgrade.llm.spans import apply_rewrites, rewritten_texts
 from reelgrade.llm.words import TextBytes, Words, byte_class
@@ -65,6 +66,30 @@ class Formats:
     credentials: dict[str, Automaton]
     alternatives: tuple[Automaton, ...]
 
+    def save(self, spark: SparkSession, location: str) -> None:
+        """Write the formats to a new file, so that later deliveries are scanned alike.
+
+        A format with few examples can spell them out: guard the file as you would the examples.
+        """
+        automata = (*self.credentials.values(), *self.alternatives)
+        save_arrays(
+            spark,
+            location,
+            labels=np.array(list(self.credentials), str),
+            n_states=[len(automaton.moves) for automaton in automata],
+            moves=np.concatenate([automaton.moves for automaton in automata]),
+            log_chances=np.concatenate([automaton.log_chances for automaton in automata]),
+        )
+
+    @classmethod
+    def load(cls, spark: SparkSession, location: str) -> "Formats":
+        """Read the formats that ``save`` wrote."""
+        saved = load_arrays(spark, location)
+        labels, cuts = saved["labels"].tolist(), saved["n_states"].cumsum()[:-1]
+        tables = (np.split(saved[name], cuts) for name in ("moves", "log_chances"))
+        automata = tuple(map(Automaton, *tables))
+        return cls(dict(zip(labels, automata)), automata[len(labels) :])
+
     def judge(self, data: bytes, starts: np.ndarray, ends: np.ndarray):
         """Each slice's likeliest label, and log2 of its odds against the best alternative."""
         if not self.credentials:

@@ -13,7 +13,7 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelgrade.llm.arrays import lists_by_row, offsets_of, owners, structs
@@ -21,6 +21,7 @@ from reelgrade.llm.batches import with_computed_columns
 from reelgrade.llm.block_max import BlockMaxIndex, SparseRows
 from reelgrade.llm.columns import text_of
 from reelgrade.llm.frames import broadcast_if_small, one_row_per_id
+from reelgrade.llm.model_files import load_arrays, save_arrays
 from reelgrade.llm.samples import lowest_draws
 from reelgrade.llm.tf_idf import TfIdf, telling_words
 from reelgrade.sources.storage import materialize
@@ -91,6 +92,34 @@ class ToxicityModel:
         votes = model._votes_of_others(vectors.take(unseen), ids[unseen])
         return replace(model, curve=_fit_curve(votes, truth[unseen]))
 
+    def save(self, spark: SparkSession, location: str) -> None:
+        """Write the model to a new file, with which to score without the corpus or its labels."""
+        save_arrays(
+            spark,
+            location,
+            vocabulary=self.tf_idf.vocabulary,
+            idf=self.tf_idf.idf,
+            ids=self.ids,
+            labels=self.labels,
+            n_neighbours=self.n_neighbours,
+            curve=self.curve,
+            **self.index.examples()._asdict(),
+        )
+
+    @classmethod
+    def load(cls, spark: SparkSession, location: str) -> "ToxicityModel":
+        """Read the model that ``save`` wrote, and index its examples again."""
+        saved = load_arrays(spark, location)
+        examples = SparseRows(*(saved[name] for name in SparseRows._fields))
+        return cls(
+            TfIdf(saved["vocabulary"], saved["idf"]),
+            BlockMaxIndex(examples, len(saved["vocabulary"])),
+            saved["ids"],
+            saved["labels"],
+            int(saved["n_neighbours"]),
+            tuple(saved["curve"].tolist()),
+        )
+
     def score(self, docs: DataFrame, text: str = "text") -> DataFrame:
         """Add ``score``, the chance of being toxic, and ``evidence``, the neighbours in order."""
         shared = docs.sparkSession.sparkContext.broadcast(self)

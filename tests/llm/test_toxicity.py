@@ -41,6 +41,7 @@ def test_the_search_equals_brute_force_ties_included(block_size):
     vectors = draw.integers(1, 4, (380, 30)) * (draw.random((380, 30)) < 0.1)
     examples, queries = vectors[:300], vectors[300:]
     index = BlockMaxIndex(sparse(examples / 4), 30, block_size)
+    assert all(map(np.array_equal, index.examples(), sparse(examples / 4)))
     found, scores = index.nearest(sparse(queries / 4), k=7)
     products = queries @ examples.T / 16
     best = np.argsort(-products, axis=1, kind="stable")[:, :7]
@@ -79,6 +80,15 @@ def test_a_common_word_that_only_leans_toxic_is_left_out(spark, texts):
     assert len(model.tf_idf.vectors(pa.array(["you"])).terms) == 0
 
 
+@pytest.mark.parametrize("n_labels", [0, 400])
+def test_a_saved_model_gives_the_same_scores_and_evidence(spark, texts, tmp_path, n_labels):
+    docs = documents(spark, [*texts, None, ""], partitions=1)
+    model = ToxicityModel.fit(docs, labels(spark).limit(n_labels))
+    model.save(spark, f"{tmp_path}/model.npz")
+    loaded = ToxicityModel.load(spark, f"{tmp_path}/model.npz")
+    assert by_id(loaded.score(docs)) == by_id(model.score(docs))
+
+
 def test_the_fit_keeps_to_its_bounds(spark, texts):
     docs = documents(spark, texts)
     model = ToxicityModel.fit(docs, labels(spark), Settings(max_words=3, max_postings=20))
