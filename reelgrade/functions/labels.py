@@ -3,6 +3,8 @@
 from collections.abc import Mapping, Sequence
 from itertools import pairwise
 
+from reelgrade.functions.numbers import overflow_error
+
 GRADES = ("A", "B", "C", "D", "E")
 
 # The lowest profit of grades A to D in dollars, as recorded from a first study of 3,810 movies.
@@ -13,12 +15,11 @@ BAND_START = 81_000_000
 BAND_WIDTH = 200_000_000
 BAND_COUNT = 10
 
-_LOWEST_BIGINT = f"{-(2**63)}L"
-
 
 def profit(revenue: str = "revenue", budget: str = "budget") -> str:
-    """Revenue minus a positive budget. A loss beyond 64 bits is held at the lowest bigint."""
-    return f"if({revenue} < {_LOWEST_BIGINT} + {budget}, {_LOWEST_BIGINT}, {revenue} - {budget})"
+    """Revenue minus a positive budget. A loss beyond 64 bits fails the job, and is named."""
+    failure = overflow_error("profit", f"CAST({revenue} AS decimal(19)) - {budget}")
+    return f"if({revenue} < {-(2**63)}L + {budget}, {failure}, {revenue} - {budget})"
 
 
 def profitable(revenue: str = "revenue", budget: str = "budget") -> str:

@@ -41,9 +41,13 @@ def wide_sum(amount: str) -> str:
 
 def checked_bigint(total: str) -> str:
     """A decimal total as a bigint. One that needs more than 64 bits fails the job, and is named."""
-    problem = f"'the total ' || string({total}) || ' needs more than 64 bits'"
     overflows = f"{total} NOT BETWEEN {-(2**63)}BD AND {2**63 - 1}BD"
-    return f"if({overflows}, raise_error({problem}), try_cast({total} AS bigint))"
+    return f"if({overflows}, {overflow_error('total', total)}, try_cast({total} AS bigint))"
+
+
+def overflow_error(name: str, amount: str) -> str:
+    """Fail the job, saying which amount no bigint can hold."""
+    return f"raise_error('the {name} ' || string({amount}) || ' needs more than 64 bits')"
 
 
 def total_amount(amount: str) -> str:

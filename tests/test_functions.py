@@ -185,9 +185,11 @@ def test_revenue_bands_are_open_ended(spark):
     assert_maps(spark, labels.revenue_band("cell", 0, 50, 3), {49: 1, 50: 2, 900: 3}, "bigint")
 
 
-def test_an_absurd_loss_does_not_overflow(spark):
-    cases = {7: 2, -(2**63): -(2**63), None: None}
+def test_a_profit_is_exact_or_reported_as_too_large(spark):
+    cases = {7: 2, 5 - 2**63: -(2**63), 2**63 - 1: 2**63 - 6, None: None}
     assert_maps(spark, labels.profit("cell", "5L"), cases, "bigint")
+    with pytest.raises(PySparkException, match=f"profit {-(2**63) - 1} needs more than 64 bits"):
+        evaluate(spark, labels.profit("cell", "5L"), [4 - 2**63], "bigint")
 
 
 def test_recorded_limits_belong_to_the_better_grade(spark):
