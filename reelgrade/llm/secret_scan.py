@@ -56,7 +56,8 @@ _CANDIDATE_BYTES = byte_class(rb"[A-Za-z0-9+/_-]")
 _MIN_CANDIDATE_LENGTH = 12
 _MAX_EXAMPLE_LENGTH = 512
 _MAX_LABELS = 64
-_SPAN = "struct<kind: string, start: long, end: long, format: string, bits: double>"
+_SPAN = """struct<kind: string, start: long, end: long, format: string, bits: double,
+    match_start: long>"""
 
 
 @dataclass(frozen=True)
@@ -114,7 +115,7 @@ def label_by_patterns(docs: DataFrame, per_label: int = 2000, text: str = "text"
     def examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         chosen = {}
         for batch in batches:
-            for label, words in _labelled_words(batch["text"]):
+            for label, words, _ in _labelled_words(batch["text"]):
                 hashes, values = words.hashes().view(np.int64), words.strings().cast(pa.binary())
                 found = pa.table({"hash": hashes, "value": values})
                 found = found.filter(words.ends - words.starts <= _MAX_EXAMPLE_LENGTH)
@@ -160,6 +161,9 @@ def find_secrets(
     Each pattern's matches are leftmost and do not overlap. A candidate outside them is added, as
     kind ``LEARNED``, if its ``bits`` reach ``min_bits``: the log2 odds of its likeliest ``format``
     against both an ordinary word and random characters.
+
+    ``start`` is where the secret itself begins, and ``match_start`` where the whole match does.
+    They differ only for an assignment, whose match begins with the name.
     """
     shared = docs.sparkSession.sparkContext.broadcast(formats)
 
@@ -191,24 +195,33 @@ def redact_secrets(
     return apply_rewrites(marked, rewritten, text, length)
 
 
-def _matches(rule: _Rule, content: TextBytes) -> Words:
+class _Finds(NamedTuple):
+    """The values with one label, and the byte at which the whole match of each begins."""
+
+    label: str
+    values: Words
+    match_starts: np.ndarray
+
+
+def _matches(kind: str, rule: _Rule, content: TextBytes) -> _Finds:
     # Arrow's matcher is much the faster, but only tells which texts are worth a closer look.
     worth = pc.match_substring_regex(content.cut(content.offsets), rule.pattern)
     pattern = re.compile(rule.pattern)
     limits = [
-        match.span(1)
+        (match.start(), *match.span(1))
         for row in pc.indices_nonzero(worth).to_pylist()
         for match in pattern.finditer(content.data, *content.offsets[row : row + 2])
         if len(match[1]) >= rule.min_length
     ]
-    starts, ends = np.array(limits, np.int64).reshape(-1, 2).T
-    return Words(content, starts, ends, np.searchsorted(starts, content.offsets))
+    match_starts, starts, ends = np.array(limits, np.int64).reshape(-1, 3).T
+    values = Words(content, starts, ends, np.searchsorted(starts, content.offsets))
+    return _Finds(kind, values, match_starts)
 
 
-def _labelled_words(texts: pa.Array) -> list[tuple[str, Words]]:
+def _labelled_words(texts: pa.Array) -> list[_Finds]:
     """Each pattern's matches, and last the candidates that none of them touches."""
     content = TextBytes.of(texts)
-    matches = {kind: _matches(rule, content) for kind, rule in _RULES.items()}
+    matches = [_matches(kind, rule, content) for kind, rule in _RULES.items()]
     inside = content.matches(_CANDIDATE_BYTES).copy()
     # A dot belongs to a candidate only in its middle, where it ends no sentence.
     is_dot = np.frombuffer(content.data, np.uint8) == ord(".")
@@ -218,16 +231,16 @@ def _labelled_words(texts: pa.Array) -> list[tuple[str, Words]]:
     _, starts, ends, offsets = content.runs(inside)
 
     is_candidate = ends - starts >= _MIN_CANDIDATE_LENGTH
-    for found in matches.values():
+    for _, found, _ in matches:
         touched = np.searchsorted(ends, found.starts, "right"), np.searchsorted(starts, found.ends)
         for first, past_last in zip(*touched):
             is_candidate[first:past_last] = False
     rest = starts[is_candidate], ends[is_candidate], offsets_of(is_candidate)[offsets]
-    return [*matches.items(), (ORDINARY, Words(content, *rest))]
+    return [*matches, _Finds(ORDINARY, Words(content, *rest), starts[is_candidate])]
 
 
 def _scan(texts: pa.Array, formats: Formats, min_bits: float) -> pa.ListArray:
-    groups = [words for _, words in _labelled_words(texts)]
+    _, groups, match_starts = zip(*_labelled_words(texts))
     content = groups[0].texts
     kinds = np.repeat(np.arange(len(KINDS)), [len(words.starts) for words in groups])
     limits = np.concatenate([(words.starts, words.ends) for words in groups], axis=1)
@@ -235,12 +248,14 @@ def _scan(texts: pa.Array, formats: Formats, min_bits: float) -> pa.ListArray:
     secrets = np.flatnonzero((kinds != KINDS.index(LEARNED)) | (bits >= min_bits))
     secrets = secrets[np.argsort(limits[0, secrets], kind="stable")]
     rows = content.rows_at(limits[0, secrets])
-    starts, ends = content.code_points(rows, limits[:, secrets])
+    places = np.vstack([limits, np.concatenate(match_starts)])
+    starts, ends, match_starts = content.code_points(rows, places[:, secrets])
     spans = structs(
         kind=pa.array(KINDS).take(kinds[secrets]),
         start=starts,
         end=ends,
         format=labels.take(secrets),
         bits=bits[secrets],
+        match_start=match_starts,
     )
     return lists_by_row(rows, len(texts), spans)
