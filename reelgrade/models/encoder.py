@@ -6,6 +6,7 @@ from dataclasses import astuple, dataclass, replace
 from functools import partial, reduce
 from itertools import accumulate
 
+import numpy as np
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 
@@ -149,6 +150,31 @@ class Encoder:
         entries = f"inline(concat({', '.join([f'array({numbers})', *blocks])}))"
         return self._matched(rows).selectExpr(*keep, entries).where("value != 0")
 
+    def plain_arrays(self, rows: DataFrame) -> DataFrame:
+        """``features`` as they are before normalising, for ``variant`` to finish."""
+        return replace(self, normalized=False).arrays(rows, keep=[])
+
+    def variant(self, column: str, value: int) -> Callable[[np.ndarray], np.ndarray]:
+        """A function that encodes rows as if a numeric column had this value in all of them.
+
+        It takes a matrix with one of the ``plain_arrays`` in each column. The norm's terms are
+        added in the same order as for ``arrays``, so both agree to the last digit.
+        """
+        slot, spread = list(self.spreads).index(column), self.spreads[column]
+        number = float(value) / float(spread) if spread else 0.0
+        n_numbers, normalized = len(self.spreads), self.normalized
+        blocks = [slice(start, start + v.n_slots) for v, start in self._first_slots()]
+
+        def encode(plain: np.ndarray) -> np.ndarray:
+            vectors = plain.copy()
+            vectors[slot] = number
+            if normalized:
+                total = sum([*abs(vectors[:n_numbers]), *(vectors[b].sum(axis=0) for b in blocks)])
+                vectors /= np.where(total == 0, 1, total)
+            return vectors
+
+        return encode
+
     def _numbers(self) -> list[str]:
         return [scaled(column, spread) for column, spread in self.spreads.items()]
 

@@ -1,16 +1,25 @@
 """Measuring what a column means to a model by feeding it other values."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelgrade.functions.literals import literal_list
+from reelgrade.models.classifiers import ForestModel
 from reelgrade.models.experiment import Predictor
+from reelgrade.models.tree_arrays import class_chances
 from reelgrade.operators.metrics import accuracy
 from reelgrade.operators.rows import named
 from reelgrade.operators.sampling import shuffle
 
+_VARIANTS_PER_TASK = 2_000_000
+# A block's vectors stay in the processor's cache, and its chances add up to less than 2**63 units.
+_ROWS_PER_BLOCK = 2**11
+_UNITS_PER_CHANCE = 2**51
+
 
 def accuracy_drops(
     predictor: Predictor, rows: DataFrame, columns: Sequence[str]
@@ -43,9 +52,12 @@ def mean_responses(
 ) -> DataFrame:
     """The ``mean_probability`` of class 1 with each ``feature`` set to each ``feature_value``.
 
-    One pass scores all variants where the rows lie. The sums are decimal, so their order is of no
-    account.
+    One pass scores all variants. The sums are in fixed point, so their order is of no account.
+    ``rows`` are counted first, so should be stored.
     """
+    is_forest = isinstance(predictor.model, ForestModel) and predictor.model.forest is not None
+    if is_forest and values.keys() <= predictor.encoder.spreads.keys():
+        return _forest_responses(predictor, rows, values)
     pairs = (f"('{name}', {value}L)" for name in values for value in sorted({*values[name]}))
     settings = f"CAST(array({', '.join(pairs)}) AS array<struct<name:string,value:bigint>>)"
     variants = rows.selectExpr(
@@ -54,3 +66,41 @@ def mean_responses(
     mean = "double(sum(CAST(scores[1] AS decimal(28, 18)))) / count(*) AS mean_probability"
     setting = ["feature", "feature_value"]
     return predictor.predict(variants, keep=setting).groupBy(*setting).agg(F.expr(mean))
+
+
+def _forest_responses(
+    predictor: Predictor, rows: DataFrame, values: Mapping[str, Sequence[int]]
+) -> DataFrame:
+    """Encode each row once. A task varies and scores its rows in blocks, and returns their sums."""
+    spark, encoder = rows.sparkSession, predictor.encoder
+    settings = [(name, value) for name in values for value in sorted({*values[name]})]
+    variants = [encoder.variant(*setting) for setting in settings]
+    chances = class_chances(spark, predictor.model.forest, 1)
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        n_rows, units = 0, [0] * len(settings)
+        for batch in batches:
+            n_rows += len(batch)
+            for start in range(0, len(batch), _ROWS_PER_BLOCK):
+                block = batch["features"].slice(start, _ROWS_PER_BLOCK)
+                plain = block.flatten().to_numpy().reshape(len(block), -1).T.copy()
+                for index, variant in enumerate(variants):
+                    rounded = np.rint(chances(variant(plain)) * _UNITS_PER_CHANCE)
+                    units[index] += int(rounded.astype(np.int64).sum())
+        if n_rows:
+            yield pa.record_batch(
+                {
+                    "feature": pa.array([name for name, _ in settings], pa.string()),
+                    "feature_value": pa.array([value for _, value in settings], pa.int64()),
+                    "units": pa.array(units, pa.decimal128(38)),
+                    "n_rows": pa.repeat(n_rows, len(settings)),
+                }
+            )
+
+    cores = spark.sparkContext.defaultParallelism
+    waves = 1 + rows.count() * len(settings) // (cores * _VARIANTS_PER_TASK)
+    dealt = rows.select(*encoder.columns).repartition(waves * cores)
+    schema = "feature string, feature_value bigint, units decimal(38), n_rows bigint"
+    sums = encoder.plain_arrays(dealt).mapInArrow(add_up, schema)
+    mean = f"double(sum(units)) / {_UNITS_PER_CHANCE}D / sum(n_rows) AS mean_probability"
+    return sums.groupBy("feature", "feature_value").agg(F.expr(mean))

@@ -10,7 +10,7 @@ from reelgrade.models.encoder import Encoder, FeatureSet
 from reelgrade.models.examples import Examples
 from reelgrade.models.experiment import Experiment, Target, accuracies
 from reelgrade.models.inference import INTERCEPT, ConvergenceError, logistic_estimates
-from reelgrade.models.permutation import accuracy_drops
+from reelgrade.models.permutation import accuracy_drops, mean_responses
 from reelgrade.models.tuning import cross_validate
 from reelgrade.operators.rows import small_table
 from reelgrade.operators.sampling import with_split
@@ -59,6 +59,14 @@ class TestEncoder:
         expected = [[[x / 8 for x in (3, -1, 0, 0, 0, 1, 0, 1, 1, 1)]], [[0.0] * 10]]
         assert_same_rows(encoder.arrays(new, keep=[]).collect(), expected)
 
+    def test_a_variant_is_encoded_like_a_changed_row(self, spark, encoder):
+        new = small_table(spark, [(12, -41, 9, "b", "y|new|w|y|x"), (1, 0, 5, "new", "")], SCHEMA)
+        plain = np.array([row.features for row in encoder.plain_arrays(new).collect()]).T
+        for value in (0, -7):
+            changed = encoder.arrays(new.withColumn("signal", F.lit(value)), keep=[]).collect()
+            varied = encoder.variant("signal", value)(plain).T.tolist()
+            assert sorted(varied) == sorted(row.features for row in changed)
+
     def test_names_every_slot(self, spark, encoder):
         slots = sorted(encoder.without_implied_slots().slots(spark).collect())
         names = "signal noise flat kind=z kind=a kind=b tags=w tags=x tags=y".split()
@@ -110,6 +118,25 @@ def test_only_scrambling_the_planted_feature_ruins_the_accuracy(planted, predict
     assert drops == pytest.approx(dict.fromkeys(["noise", "kind", "tags"], 0), abs=0.1)
 
 
+def test_a_forests_responses_are_its_mean_scores_without_a_row_per_variant(planted):
+    rows = planted.rows.selectExpr("*", "int(signal > 20 * int(kind) + id % 40) AS yes")
+    (forest,) = Experiment(rows, planted.encoder).fit(Target("yes", (0, 1)), SMALL_FOREST)
+    values = {"signal": [-3, 45, 45, 80], "noise": [0], "flat": [9]}
+    responses = mean_responses(forest, rows, values)
+    found = {(name, value): mean for name, value, mean in responses.collect()}
+
+    def mean_score(name: str, value: int) -> float:
+        scored = forest.predict(rows.withColumn(name, F.lit(value)), keep=[])
+        return scored.selectExpr("avg(scores[1])").first()[0]
+
+    expected = {(name, v): mean_score(name, v) for name in values for v in {*values[name]}}
+    assert found == pytest.approx(expected, abs=1e-13)
+    assert "Generate inline" not in responses._jdf.queryExecution().optimizedPlan().toString()
+    copies = rows.selectExpr("*", "explode(sequence(1, 32))").repartition(3)
+    assert sorted(mean_responses(forest, copies, values).collect()) == sorted(responses.collect())
+    assert mean_responses(forest, rows.limit(0), values).collect() == []
+
+
 def test_a_forests_scores_are_the_mean_of_its_trees(planted, predictors):
     forest = predictors[0]
     trees = forest.model.forest.trees
