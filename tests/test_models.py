@@ -1,7 +1,10 @@
 """Encoders and classifiers on small tables with a planted signal."""
 
+from dataclasses import replace
+
 import numpy as np
 import pytest
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
@@ -91,6 +94,19 @@ def test_copies_of_one_example_are_all_kept_and_spread(spark):
     assert max(sizes) < sum(sizes) / 3
 
 
+def test_examples_store_no_zeros_and_give_the_models_of_full_vectors(planted):
+    rows = planted.train.withColumns(
+        {"label": F.expr("int(signal > 25 + id % 40)"), "kind": F.expr("string(id % 40)")}
+    )
+    examples = Examples.arrange(rows, Encoder.fit(rows, FEATURES), n_classes=2)
+    stored = [row.features for row in examples.rows.collect()]
+    assert all(len(vector.values) == vector.numNonzeros() for vector in stored)
+    full = examples.rows.withColumn("features", array_to_vector(vector_to_array("features")))
+    for classifier in (SMALL_FOREST, Logistic()):
+        found, expected = (classifier.fit(e) for e in (examples, replace(examples, rows=full)))
+        assert found.score(full, "s").collect() == expected.score(full, "s").collect()
+
+
 def test_models_find_the_signal(planted, predictors):
     scores = accuracies(planted.held_out(predictors))
     assert scores.keys() == {"random_forest", "logistic_one_vs_rest"}
