@@ -87,7 +87,12 @@ def stream_score_new_rows(
         _save_forests(spark, locations, models)
     scorer = MovieScorer.load(spark, models, FORESTS)
     arriving = parse_submissions(stream_table(spark, locations, "submissions", files_per_batch))
-    return append_transformed(first_deliveries(arriving, ["submission_id"]), scorer.score, store)
+
+    def score(batch: DataFrame) -> DataFrame:
+        # A batch has the state's many partitions, and every task unpacks its own forests.
+        return scorer.score(batch.repartition(spark.sparkContext.defaultParallelism))
+
+    return append_transformed(first_deliveries(arriving, ["submission_id"]), score, store)
 
 
 @releases_checkpoints

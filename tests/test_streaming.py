@@ -7,6 +7,8 @@ from pathlib import Path
 import pytest
 from pyspark.sql.streaming import DataStreamWriter
 
+from reelgrade.models.classifiers import ForestModel
+from reelgrade.models.encoder import Encoder
 from reelgrade.plans import updates_sql
 from reelgrade.plans.scoring import MovieScorer, score_new_rows
 from reelgrade.plans.updates import regrade_after_updates, upsert_movies
@@ -71,6 +73,19 @@ def test_scoring_resumes_with_the_saved_models(spark, tmp_path, as_if_large, mon
     assert sorted(resumed.collect()) == in_one_batch
 
 
+def test_a_batch_is_scored_in_one_task_per_core(spark, tmp_path, configure):
+    cores, store = spark.sparkContext.defaultParallelism, f"{tmp_path}/store"
+    write_tables(tmp_path, submissions=[made_up.submission(number) for number in range(40 * cores)])
+    untrained = {"grade_forest": ForestModel(None, 5), "profit_forest": ForestModel(None, 2)}
+    MovieScorer(Encoder({"budget": 1}, [], normalized=False), untrained).save(
+        spark, f"{store}/models"
+    )
+    configure({"spark.sql.shuffle.partitions": str(3 * cores)})
+    scored = feeds.stream_score_new_rows(spark, tmp_path, store)
+    assert sorted(row.submission_id for row in scored.collect()) == list(range(40 * cores))
+    assert len(scored.inputFiles()) <= cores
+
+
 def test_a_flood_of_one_message_counts_once(spark, tmp_path, as_if_large):
     ordinary = [made_up.submission(number, genres="Drama|New|New") for number in range(200)]
     write_tables(tmp_path, submissions=ordinary, **made_up.matching_rows([1]))
