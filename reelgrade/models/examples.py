@@ -14,6 +14,7 @@ ROWS_PER_TASK_SETTING = "spark.reelgrade.training.rowsPerTask"
 # Every task sends full statistics in each pass of a fit, so far fewer rows would not pay.
 _ROWS_PER_TASK = 25_000
 _MIN_TASKS = 4
+_PARTITIONS_PER_LINEAR_TASK = 8
 _COPIES_KEPT_TOGETHER = 1_000
 
 
@@ -64,8 +65,15 @@ class Examples:
         return cls(stored, tuple(sizes.get(number, 0) for number in range(n_classes)))
 
     def one_against_rest(self, number: int) -> DataFrame:
-        """The rows, labelled 1 if they are of the given class and 0 otherwise."""
-        return self.rows.select(_label(f"label = {number}", 2), "features")
+        """The rows, labelled 1 if they are of the given class and 0 otherwise.
+
+        A step of a linear fit spends less time on a partition than it takes to start a task, so
+        where there are many, a task takes several.
+        """
+        n_parts = self.rows.rdd.getNumPartitions()
+        per_task = min(max(n_parts // _MIN_TASKS, 1), _PARTITIONS_PER_LINEAR_TASK)
+        merged = self.rows.coalesce(math.ceil(n_parts / per_task)) if per_task > 1 else self.rows
+        return merged.select(_label(f"label = {number}", 2), "features")
 
 
 def _without_zeros(vectors: DataFrame, n_slots: int) -> DataFrame:

@@ -107,6 +107,14 @@ def test_examples_store_no_zeros_and_give_the_models_of_full_vectors(planted):
         assert found.score(full, "s").collect() == expected.score(full, "s").collect()
 
 
+def test_a_logistic_fit_takes_all_rows_in_fewer_tasks(planted):
+    rows = planted.train.withColumn("label", F.expr("int(signal > 25 + id % 40)"))
+    examples = Examples.arrange(rows, planted.encoder, n_classes=2, rows_per_task=70)
+    merged = examples.one_against_rest(1)
+    assert 4 <= merged.rdd.getNumPartitions() <= examples.rows.rdd.getNumPartitions() / 3
+    assert sorted(merged.collect(), key=repr) == sorted(examples.rows.collect(), key=repr)
+
+
 def test_models_find_the_signal(planted, predictors):
     scores = accuracies(planted.held_out(predictors))
     assert scores.keys() == {"random_forest", "logistic_one_vs_rest"}
