stream_revenue_bands: compare versions in SQL, not per movie in pandas

Symptom: stream_revenue_bands took 94.7 CPU seconds for 91,800 updates (5 MB).
Evidence: 90.1 of them were Python, and 95 of 97 task seconds lay in the stateful pandas step, which builds several frames for every movie.
Fix: Store the versions in Parquet buckets by movie and get the signed changes from one SQL aggregate. A batch still shuffles only its own rows, but scans the stored ones. The job now creates external tables, and existing stores must be started anew.
Effect: at 1 GB of input CPU 1091 -> 214 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.02 -> 0.03 GB, longest task 9 -> 6 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 4625 -> 246 s, shuffle 0.13 -> 0.14 GB, spill 0.00 -> 0.00 GB, read 0.11 -> 0.20 GB, longest task 34 -> 6 s, peak JVM execution memory of a task 68 -> 68 MB; with hot keys, at 1 GB of input CPU 888 -> 200 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.02 -> 0.03 GB, longest task 7 -> 5 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -2,11 +2,9 @@
 
 from collections.abc import Iterable, Iterator, Sequence
 
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from reelgrade.operators.joins import find_hot_keys, salted_join
 
@@ -25,34 +23,38 @@ def first_deliveries(stream: DataFrame, key: Sequence[str]) -> DataFrame:
     return stream.mapInArrow(distinct_rows, stream.schema).dropDuplicates(list(key))
 
 
-def value_changes(stream: DataFrame, key: str, version: Sequence[str], value: str) -> DataFrame:
-    """Follow the text ``value`` of each non-empty key's newest version, as rows with a ``sign``.
+def thin_versions(stream: DataFrame, key: str, version: Sequence[str], value: str) -> DataFrame:
+    """The key, version and value of each non-empty key's newest row in each Arrow batch.
 
-    A newer version gives its value with sign 1, and the one it replaces with sign -1. Others give
-    nothing. The version columns are bigints without nulls. A batch touches only the state of its
-    own keys, and a key's many versions are thinned out before the shuffle.
+    This happens where the rows are read, so few of a key's many versions reach a shuffle.
     """
-    columns = [*version, value]
 
     def newest_in_batch(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             in_order = batch.sort_by([(name, "ascending") for name in version])
             yield in_order.filter(~in_order[key].to_pandas().duplicated(keep="last").to_numpy())
 
-    def changes(_, parts: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        rows = (row for part in parts for row in zip(*(part[name].tolist() for name in columns)))
-        newest = max(rows, key=lambda row: row[:-1])
-        replaced = [tuple(state.get)] if state.exists else []
-        if all(newest[:-1] > known[:-1] for known in replaced):
-            state.update(newest)
-            signed = [(newest[-1], 1), *((known[-1], -1) for known in replaced)]
-            yield pd.DataFrame(signed, columns=[value, "sign"])
-
-    versions = stream.where(f"{key} != ''").select(key, *columns)
-    by_key = versions.mapInArrow(newest_in_batch, versions.schema).groupBy(key)
-    output, state = f"{value} string, sign long", versions.drop(key).schema
-    never = GroupStateTimeout.NoTimeout
-    return by_key.applyInPandasWithState(changes, output, state, "append", timeoutConf=never)
+    versions = stream.where(f"{key} != ''").select(key, *version, value)
+    return versions.mapInArrow(newest_in_batch, versions.schema)
+
+
+def value_changes(
+    rows: DataFrame, key: str, version: Sequence[str], value: str, known: str
+) -> DataFrame:
+    """How new rows change the ``value`` of each key's newest version, as rows with a ``sign``.
+
+    Rows are new unless they meet the condition ``known``. A newer version gives its value with
+    sign 1, and the one it replaces with sign -1. Others give nothing.
+    """
+    newest = f"max(struct({', '.join(version)}, {value} AS _value))"
+    return (
+        rows.groupBy(key)
+        .agg(F.expr(f"{newest} AS new"), F.expr(f"{newest} FILTER (WHERE {known}) AS old"))
+        .where("new IS DISTINCT FROM old")
+        .selectExpr("stack(2, new, 1L, old, -1L) AS (changed, sign)")
+        .where("changed IS NOT NULL")
+        .selectExpr(f"changed._value AS {value}", "sign")
+    )
 
 
 def newest_versions(rows: DataFrame, key: str, version: Sequence[str]) -> DataFrame:

@@ -10,7 +10,12 @@ from reelgrade.functions.labels import revenue_band
 from reelgrade.functions.numbers import total_amount
 from reelgrade.models.encoder import Encoder
 from reelgrade.operators.joins import plan_grids, with_cells
-from reelgrade.operators.merging import first_deliveries, value_changes
+from reelgrade.operators.merging import (
+    first_deliveries,
+    newest_versions,
+    thin_versions,
+    value_changes,
+)
 from reelgrade.operators.rows import small_table
 from reelgrade.plans.features import MOVIE_FEATURES
 from reelgrade.plans.forecasts import parse_submissions
@@ -27,6 +32,7 @@ from reelgrade.sources.storage import (
 )
 from reelgrade.sources.tables import Locations, stream_table
 from reelgrade.sources.versions import Versions
+from reelgrade.streaming.history import BATCH, History
 from reelgrade.streaming.store import (
     FILES_PER_BATCH,
     append_all,
@@ -37,6 +43,8 @@ from reelgrade.streaming.store import (
 
 _MATCH_KEYS = ["title", "_cell"]
 _UNKNOWN_BAND = 0
+# Of equal versions the first to arrive stays. No tie is left, so a batch takes back what was added.
+_PRECEDENCE = (*UPDATE_ORDER, f"-{BATCH}", "revenue")
 
 
 def stream_training_rows(
@@ -149,18 +157,26 @@ def stream_revenue_bands(
 ) -> DataFrame:
     """Keep the number of movies in each revenue band current while corrections stream in.
 
-    The state holds one version and revenue per movie. A batch looks up only its own movies, and the
-    totals move by what those add and take back. Band 0 is for unreadable revenues.
+    The store holds versions and revenues in buckets by movie. A batch shuffles only its own rows,
+    and the totals move by what those add and take back. Band 0 is for unreadable revenues.
     """
     updates = stream_table(spark, locations, "movie_updates", files_per_batch)
     instant = F.expr("timestampdiff(MICROSECOND, TIMESTAMP_NTZ '1970-01-01', updated_at)")
-    signed = value_changes(updates.withColumn("updated_at", instant), "id", UPDATE_ORDER, "revenue")
-    changes = signed.selectExpr("sign", f"{number_field('revenue')} AS revenue").selectExpr(
+    arriving = thin_versions(
+        updates.withColumn("updated_at", instant), "id", UPDATE_ORDER, "revenue"
+    )
+    store = store or fresh_folder(spark, "revenue-bands")
+    seen = History(f"{store}/seen", ["id"], lambda rows: newest_versions(rows, "id", _PRECEDENCE))
+    return keep_totals(arriving, seen, _band_changes, _band_totals, store)
+
+
+def _band_changes(seen: DataFrame, batch_id: int) -> DataFrame:
+    signed = value_changes(seen, "id", _PRECEDENCE, "revenue", known=f"{BATCH} < {batch_id}")
+    return signed.selectExpr("sign", f"{number_field('revenue')} AS revenue").selectExpr(
         f"coalesce({revenue_band('revenue')}, {_UNKNOWN_BAND}) AS band",
         "sign AS n_movies",
         "int(sign) * CAST(revenue AS decimal(19)) AS total_revenue",
     )
-    return keep_totals(changes, _band_totals, store or fresh_folder(spark, "revenue-bands"))
 
 
 def _band_totals(changes: DataFrame) -> DataFrame:

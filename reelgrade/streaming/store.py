@@ -7,6 +7,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from reelgrade.operators.rows import small_table
 from reelgrade.sources.versions import Versions, latest_versions
+from reelgrade.streaming.history import History, with_batch_id
 
 # Bounds the work that a crash can undo when a large backlog is consumed.
 FILES_PER_BATCH = 10_000
@@ -52,27 +53,31 @@ def append_transformed(
 
 
 def keep_totals(
-    changes: DataFrame, add_up: Callable[[DataFrame], DataFrame], store: str
+    stream: DataFrame,
+    history: History,
+    changes_in: Callable[[DataFrame, int], DataFrame],
+    add_up: Callable[[DataFrame], DataFrame],
+    store: str,
 ) -> DataFrame:
-    """Add each batch of signed changes to stored totals, and return the latest totals.
+    """Add each batch's signed changes to stored totals, and return the latest totals.
 
-    ``add_up`` gets the changes together with the totals so far, which have the same columns. Each
-    version of the totals bears its batch's number, so a replayed batch is not added again.
+    ``changes_in`` gets the history's rows for a batch, and the batch's number. ``add_up`` gets the
+    changes together with the totals so far, which have the same columns. Each version of the totals
+    bears its batch's number, so a replayed batch is not added again.
     """
-    spark, folder = changes.sparkSession, f"{store}/totals"
-    of_nothing = add_up(_no_rows_of(changes))
+    spark, folder = stream.sparkSession, f"{store}/totals"
+    of_nothing = add_up(changes_in(with_batch_id(_no_rows_of(stream), 0), 0))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         versions, tag = Versions(batch.sparkSession, folder), f"-batch-{batch_id}"
         if (versions.latest() or "").endswith(tag):
-            # The stream's own state advances only if the batch is computed.
-            batch.write.format("noop").mode("append").save()
-        else:
-            so_far = versions.read(of_nothing.schema)
-            totals = add_up(batch.unionByName(so_far) if so_far else batch)
+            return
+        with history.add(batch, batch_id) as rows:
+            changes, so_far = changes_in(rows, batch_id), versions.read(of_nothing.schema)
+            totals = add_up(changes.unionByName(so_far) if so_far else changes)
             versions.publish(totals, versions.begin() + tag)
 
-    _consume(changes.writeStream.foreachBatch(publish), store)
+    _consume(stream.writeStream.foreachBatch(publish), store)
     return Versions(spark, folder).read(of_nothing.schema) or of_nothing
 
 

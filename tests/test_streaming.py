@@ -1,5 +1,6 @@
 """Streams and merges give the same result however their input is cut up, ordered and replayed."""
 
+import os
 import random
 from datetime import date
 from pathlib import Path
@@ -12,10 +13,11 @@ from reelgrade.models.encoder import Encoder
 from reelgrade.plans import updates_sql
 from reelgrade.plans.scoring import MovieScorer, score_new_rows
 from reelgrade.plans.updates import regrade_after_updates, upsert_movies
-from reelgrade.streaming import feeds, feeds_sql
+from reelgrade.sources.versions import Versions
+from reelgrade.streaming import feeds, feeds_sql, history
 from tests import made_up
 from tests.made_up import add_file, update, write_tables
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, executed_plan
 
 
 def in_deliveries(folder: Path, table: str) -> list[list[dict]]:
@@ -107,6 +109,77 @@ def test_a_corrected_movie_leaves_its_band_and_a_late_version_changes_nothing(sp
     assert bands_after(update(5, 7, day=1, revenue="5"), update(6, "", day=9)) == corrected
 
 
+def test_bands_cope_with_missing_cells_repeats_and_empty_deliveries(spark, tmp_path):
+    def bands_after(*updates):
+        add_file(tmp_path, "movie_updates", updates)
+        return sorted(feeds.stream_revenue_bands(spark, tmp_path, f"{tmp_path}/store").collect())
+
+    # These faulty messages are made up for the test.
+    assert bands_after(update(1, 1, id=None), update(2, 1, id="")) == []
+    twice = [update(3, 7, revenue=None), update(4, 7, id=" 7", revenue="5")] * 2
+    assert bands_after(*twice) == [(0, 1, None), (1, 1, 5)]
+    assert bands_after() == [(0, 1, None), (1, 1, 5)]
+    equal_versions = update(3, 7, revenue="9"), update(4, 7, id=" 7", revenue="9")
+    assert bands_after(*equal_versions) == [(0, 1, None), (1, 1, 5)]
+    newer = update(5, 7, revenue="-2"), update(6, 7, id=" 7", revenue="")
+    assert bands_after(*newer) == [(0, 1, None), (1, 1, -2)]
+
+
+def test_a_later_batch_of_updates_meets_only_its_movies_and_needs_no_call_for_each(
+    spark, tmp_path, as_if_large, monkeypatch
+):
+    add_file(tmp_path, "movie_updates", [update(n, n, revenue="1") for n in range(50)])
+    feeds.stream_revenue_bands(spark, tmp_path, f"{tmp_path}/store")
+    met, plans, value_changes = [], [], feeds.value_changes
+
+    def observed(rows, *args, **kwargs):
+        changes = value_changes(rows, *args, **kwargs)
+        assert "Pandas" not in changes._jdf.queryExecution().analyzed().toString()
+        met.append(sorted(row.update_id for row in rows.collect()))
+        plans.append(executed_plan(changes))
+        return changes
+
+    monkeypatch.setattr(feeds, "value_changes", observed)
+    add_file(tmp_path, "movie_updates", [update(n, 7, revenue="3") for n in range(50, 5_000)])
+    bands = feeds.stream_revenue_bands(spark, tmp_path, f"{tmp_path}/store")
+    assert bands.collect() == [(1, 50, 52)]
+    assert met[-1] == [7, 4_999]
+    assert "Exchange" not in plans[-1] and plans[-1].count("Sort [") == 1
+
+
+@pytest.mark.parametrize("lookup_bytes", [0, 2**20], ids=["large_batches", "small_batches"])
+def test_bands_survive_folds_and_stops_before_the_totals(
+    spark, tmp_path, configure, monkeypatch, lookup_bytes
+):
+    monkeypatch.setattr(history, "BATCHES_PER_VERSION", 2)
+    monkeypatch.setattr(history, "LOOKUP_BYTES_PER_BUCKET", lookup_bytes)
+    data, store, publish = tmp_path / "data", os.path.relpath(tmp_path / "store"), Versions.publish
+
+    def stop_before_totals(versions, *args):
+        if versions.folder.endswith("totals"):
+            raise RuntimeError("stopped on purpose")
+        publish(versions, *args)
+
+    for number, delivery in enumerate(in_deliveries(data, "movie_updates")):
+        add_file(data, "movie_updates", delivery)
+        configure({"spark.sql.shuffle.partitions": str(2 + number)})
+        with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped on purpose"):
+            patch.setattr(Versions, "publish", stop_before_totals)
+            feeds.stream_revenue_bands(spark, data, store)
+        bands = feeds.stream_revenue_bands(spark, data, store)
+        assert_matches_sql(bands, feeds_sql.STREAM_REVENUE_BANDS, data)
+
+    folded = spark.read.parquet(f"{Versions(spark, f'{store}/seen').latest()}/rows/folded")
+    assert folded.count() == folded.select("id").distinct().count()
+    assert len(folded.inputFiles()) == 4
+
+
+def test_a_history_without_its_earlier_batches_is_refused(spark, tmp_path):
+    lost = history.History(f"{tmp_path}/seen", ["id"], lambda rows: rows)
+    with pytest.raises(RuntimeError, match="start a new store"), lost.add(spark.range(1), 3):
+        pass
+
+
 def test_merging_in_any_batches_gives_one_table(spark, tmp_path, dirty_tables):
     deliveries = in_deliveries(tmp_path, "movie_updates")
     for number, delivery in enumerate([*deliveries, deliveries[0]]):
